@@ -28,7 +28,8 @@ def rejected_id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_tweet_ids(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Seeded repeatable sample of the valid ID lines."""
-    return ids.sample_tweet_ids(inputs.valid_ids(spark, data_dir), fraction, seed)
+    sampled = ids.sample_tweet_ids(inputs.valid_ids(spark, data_dir), fraction, seed)
+    return sampled.select("tweet_id", "source_file", "line_no")
 
 
 def tweet_id_times(spark: SparkSession, data_dir: str) -> DataFrame:
