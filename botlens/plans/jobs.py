@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botlens.operators import enrich, ids, lookups, report
+from botlens.operators import enrich, export, ids, lookups, report
 from botlens.plans import inputs
 from botlens.session import use_utc
 from botlens.sources import tables
@@ -195,3 +195,34 @@ def sampled_daily_bot_report(
     sampled = ids.sample_tweet_ids(inputs.valid_ids(spark, data_dir), fraction, seed)
     scored = enrich.scored_tweets(sampled, inputs.english(spark, data_dir), inputs.scores(spark, data_dir))
     return report.daily_bot_report(enrich.clean_tweets(scored))
+
+
+# ------------------------------------------------------------------ old store export
+
+
+def clean_export(spark: SparkSession, data_dir: str, month_offset: int = 1) -> DataFrame:
+    """Validated, typed lines of the old store's export, dates shifted back into place."""
+    use_utc(spark)
+    return export.clean_export(tables.export_lines(spark, data_dir), month_offset)
+
+
+def export_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines the cleaning drops, each with the first reason it fails."""
+    use_utc(spark)
+    return export.export_rejections(tables.export_lines(spark, data_dir))
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old store's export against a fresh computation, tweet by tweet."""
+    return export.export_reconciliation(clean_export(spark, data_dir, 1), inputs.scored(spark, data_dir))
+
+
+def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after merging a fresh run into the cleaned export (not written)."""
+    target = clean_export(spark, data_dir, 1).select("tweet_id", "screen_name", "is_retweet", "date", "bot_score")
+    return export.merge_scored(target, inputs.scored(spark, data_dir))
+
+
+def report_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bot report over the cleaned export (months shifted back by one)."""
+    return report.daily_bot_report(clean_export(spark, data_dir, 1))

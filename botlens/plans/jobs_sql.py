@@ -413,3 +413,93 @@ SAMPLED_DAILY_BOT_REPORT_SQL = (
 )
 
 REPORT_FROM_LOOKUPS_SQL = DAILY_BOT_REPORT_SQL
+
+# ------------------------------------------------------------------ old store export
+
+_EXPORT_CHECKED = r"""
+export_split AS (
+  SELECT source_file, line_no, line, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM export_lines WHERE line_no > 1
+),
+export_typed AS (
+  SELECT source_file, line_no, line, len(f) AS n,
+         CASE WHEN f[1] IN ('', '\N') THEN NULL ELSE f[1] END AS tweet_id,
+         CASE WHEN f[2] IN ('', '\N') THEN NULL ELSE f[2] END AS screen_name,
+         CASE WHEN f[3] IN ('', '\N') THEN NULL ELSE f[3] END AS retweet,
+         CASE WHEN f[4] IN ('', '\N') THEN NULL ELSE f[4] END AS date_text,
+         CASE WHEN f[5] IN ('', '\N') THEN NULL ELSE f[5] END AS score_text
+  FROM export_split
+),
+export_parsed AS (
+  SELECT *,
+         CAST(coalesce(try_strptime(date_text, '%Y-%m-%d %H:%M:%S'), try_strptime(date_text, '%Y-%m-%d')) AS DATE) AS day,
+         CASE WHEN regexp_full_match(score_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(score_text AS DOUBLE) END AS score
+  FROM export_typed
+),
+export_checked AS (
+  SELECT *,
+         CASE WHEN n <> 5 THEN 'field_count'
+              WHEN screen_name IS NULL THEN 'no_name'
+              WHEN date_text IS NULL THEN 'no_date'
+              WHEN day IS NULL THEN 'bad_date'
+              WHEN day < DATE '2020-01-01' THEN 'before_2020'
+              WHEN score_text IS NULL OR lower(score_text) = 'nan' THEN 'no_score'
+              WHEN score IS NULL OR isnan(score) THEN 'bad_score' END AS reason
+  FROM export_parsed
+),
+clean_export AS (
+  SELECT source_file, line_no, tweet_id, screen_name, retweet IS NOT NULL AS is_retweet,
+         CAST(day + INTERVAL 1 MONTH AS DATE) AS date, score AS bot_score
+  FROM export_checked WHERE reason IS NULL
+)"""
+
+CLEAN_EXPORT_SQL = _with(_EXPORT_CHECKED) + " SELECT * FROM clean_export"
+
+EXPORT_REJECTIONS_SQL = (
+    _with(_EXPORT_CHECKED) + " SELECT source_file, line_no, line, reason FROM export_checked WHERE reason IS NOT NULL"
+)
+
+REPORT_FROM_EXPORT_SQL = (
+    _with(_EXPORT_CHECKED)
+    + f""" , d AS (SELECT date, count(*) AS n, count(*) FILTER (WHERE bot_score >= 0.43) AS b,
+                  count(*) FILTER (WHERE bot_score >= 0.43 AND is_retweet) AS r FROM clean_export GROUP BY date)
+  SELECT date, {_pct('b', 'n')} AS percent_bots, {_pct('r', 'b')} AS bot_retweet_pcnt FROM d ORDER BY date"""
+)
+
+_STORE_PICK = """
+store_pick AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id
+                                 ORDER BY bot_score DESC NULLS LAST, date DESC NULLS LAST, screen_name ASC NULLS LAST) AS rk
+    FROM clean_export WHERE tweet_id IS NOT NULL) WHERE rk = 1
+),
+run AS (
+  SELECT tweet_id, any_value(CAST(posted_at AS DATE)) AS run_date, any_value(screen_name) AS run_name,
+         any_value(bot_score) AS run_score
+  FROM scored GROUP BY tweet_id
+)"""
+
+_EXPORT_AND_CHAIN = _with(_TWEET_IDS, _LOOKUP_SUMMARY, _PARSED, _SCORES, _SCORED, _EXPORT_CHECKED, _STORE_PICK)
+
+EXPORT_RECONCILIATION_SQL = (
+    _EXPORT_AND_CHAIN
+    + """ SELECT s.tweet_id, s.date AS store_date, s.screen_name AS store_name, s.bot_score AS store_score,
+       r.tweet_id IS NOT NULL AS in_run, r.run_date, r.run_name, r.run_score,
+       s.date = r.run_date AS date_match, s.screen_name = r.run_name AS name_match,
+       s.bot_score - r.run_score AS score_diff
+  FROM store_pick s LEFT JOIN run r ON r.tweet_id = s.tweet_id"""
+)
+
+UPSERT_PREVIEW_SQL = (
+    _EXPORT_AND_CHAIN
+    + """ , upd AS (
+    SELECT tweet_id, any_value(screen_name) AS screen_name, any_value(is_retweet) AS is_retweet,
+           any_value(CAST(posted_at AS DATE)) AS date, any_value(bot_score) AS bot_score
+    FROM scored WHERE screen_name IS NOT NULL AND bot_score IS NOT NULL AND posted_at IS NOT NULL
+    GROUP BY tweet_id)
+  SELECT tweet_id, screen_name, is_retweet, date, bot_score, 'run' AS origin FROM upd
+  UNION ALL
+  SELECT tweet_id, screen_name, is_retweet, date, bot_score, 'store' FROM store_pick
+  WHERE tweet_id NOT IN (SELECT tweet_id FROM upd)"""
+)
