@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botlens.operators import enrich, export, ids, lookups, report
+from botlens.operators import accounts, approx, enrich, export, graph, ids, lookups, report
 from botlens.plans import inputs
 from botlens.session import use_utc
 from botlens.sources import tables
@@ -226,3 +226,104 @@ def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bot report over the cleaned export (months shifted back by one)."""
     return report.daily_bot_report(clean_export(spark, data_dir, 1))
+
+
+# ------------------------------------------------------------------ accounts
+
+
+def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account summary of English tweeting activity with its score."""
+    return accounts.account_activity(inputs.scored(spark, data_dir))
+
+
+def top_bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty likely-bot accounts with the most clean tweets."""
+    return accounts.top_bot_accounts(inputs.clean(spark, data_dir))
+
+
+def daily_distinct_bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of active accounts that are likely bots."""
+    return accounts.daily_distinct_bot_accounts(inputs.clean(spark, data_dir))
+
+
+def hot_account_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how concentrated posting is in the most active accounts."""
+    return accounts.hot_account_share(inputs.clean(spark, data_dir))
+
+
+def account_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of five or more tweets by one account with gaps of at most a minute."""
+    return accounts.account_bursts(inputs.scored(spark, data_dir), inputs.scores(spark, data_dir))
+
+
+def account_profiles_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest known profile of each posting account."""
+    return accounts.account_profiles_latest(inputs.parsed(spark, data_dir))
+
+
+def screen_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen names each account used, with first and last sighting."""
+    return accounts.screen_name_history(inputs.parsed(spark, data_dir))
+
+
+def bot_share_by_account_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of likely-bot accounts by account creation year."""
+    return accounts.bot_share_by_account_age(inputs.parsed(spark, data_dir), inputs.scores(spark, data_dir))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per automation-score bin of width 0.05."""
+    return accounts.score_histogram(inputs.scores(spark, data_dir))
+
+
+def hourly_activity_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-of-day profile of likely bots versus other accounts."""
+    return accounts.hourly_activity_by_class(inputs.scored(spark, data_dir))
+
+
+def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting day, the share of found tweets in each language."""
+    return accounts.language_mix_daily(inputs.parsed(spark, data_dir))
+
+
+def bot_share_by_source_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot share of English tweets by posting client."""
+    return accounts.bot_share_by_source_client(inputs.parsed(spark, data_dir), inputs.scores(spark, data_dir))
+
+
+def top_hashtags_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most used hashtags of likely bots and of other accounts."""
+    return accounts.top_hashtags_by_class(inputs.english(spark, data_dir), inputs.scores(spark, data_dir))
+
+
+def top_retweeted_sources_by_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose posts likely bots retweeted most."""
+    return accounts.top_retweeted_sources_by_bots(inputs.english(spark, data_dir), inputs.scores(spark, data_dir))
+
+
+def pending_score_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English-tweet authors that still lack an automation score."""
+    return accounts.pending_score_lookups(inputs.scored(spark, data_dir), tables.score_lookups(spark, data_dir))
+
+
+def coordinated_retweet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts linked by retweeting the same source within the same minute."""
+    return graph.coordinated_retweet_clusters(inputs.english(spark, data_dir))
+
+
+# ------------------------------------------------------------------ approximate
+
+
+def approx_daily_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of distinct active and bot accounts per day."""
+    return approx.approx_daily_distinct_accounts(inputs.clean(spark, data_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of the median and 90th percentile score per day."""
+    return approx.approx_score_quantiles(inputs.clean(spark, data_dir))
+
+
+def approx_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that wrote at least one percent of the English tweets."""
+    return approx.approx_top_accounts(inputs.scored(spark, data_dir))

@@ -503,3 +503,180 @@ UPSERT_PREVIEW_SQL = (
   SELECT tweet_id, screen_name, is_retweet, date, bot_score, 'store' FROM store_pick
   WHERE tweet_id NOT IN (SELECT tweet_id FROM upd)"""
 )
+
+# ------------------------------------------------------------------ accounts
+
+_NAME_KEY = "translate(screen_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+ACCOUNT_ACTIVITY_SQL = (
+    _CHAIN
+    + f""" SELECT {_NAME_KEY} AS name_key, CAST(count(DISTINCT tweet_id) AS BIGINT) AS tweets,
+       CAST(count(DISTINCT tweet_id) FILTER (WHERE is_retweet) AS BIGINT) AS retweets,
+       CAST(count(DISTINCT CAST(posted_at AS DATE)) AS BIGINT) AS active_days,
+       min(posted_at) AS first_posted, max(posted_at) AS last_posted, max(bot_score) AS bot_score,
+       max(bot_score) >= 0.43 AS is_bot
+  FROM scored WHERE screen_name IS NOT NULL GROUP BY 1"""
+)
+
+TOP_BOT_ACCOUNTS_SQL = (
+    _CHAIN
+    + f""" , per AS (SELECT {_NAME_KEY} AS name_key, CAST(count(*) AS BIGINT) AS tweets,
+                    CAST(count(*) FILTER (WHERE is_retweet) AS BIGINT) AS retweets,
+                    CAST(count(DISTINCT date) AS BIGINT) AS active_days, max(bot_score) AS bot_score
+             FROM clean WHERE bot_score >= 0.43 GROUP BY 1)
+  SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY tweets DESC, name_key) AS INTEGER) AS rank,
+                        name_key, tweets, retweets, active_days, bot_score FROM per) WHERE rank <= 20"""
+)
+
+DAILY_DISTINCT_BOT_ACCOUNTS_SQL = (
+    _CHAIN
+    + f""" , d AS (SELECT date, count(DISTINCT {_NAME_KEY}) AS accounts,
+                  count(DISTINCT {_NAME_KEY}) FILTER (WHERE bot_score >= 0.43) AS bot_accounts FROM clean GROUP BY date)
+  SELECT date, CAST(accounts AS BIGINT) AS accounts, CAST(bot_accounts AS BIGINT) AS bot_accounts,
+         {_pct('bot_accounts', 'accounts')} AS percent_bot_accounts FROM d"""
+)
+
+HOT_ACCOUNT_SHARE_SQL = (
+    _CHAIN
+    + f""" , per AS (SELECT date, {_NAME_KEY} AS name_key, count(*) AS n FROM clean GROUP BY 1, 2),
+  r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY n DESC, name_key) AS rk FROM per),
+  d AS (SELECT date, sum(n) AS tweets, max(name_key) FILTER (WHERE rk = 1) AS top_account,
+               sum(n) FILTER (WHERE rk = 1) AS top1, sum(n) FILTER (WHERE rk <= 10) AS top10 FROM r GROUP BY date)
+  SELECT date, CAST(tweets AS BIGINT) AS tweets, top_account, {_pct('top1', 'tweets')} AS top_share,
+         {_pct('top10', 'tweets')} AS top10_share FROM d"""
+)
+
+ACCOUNT_BURSTS_SQL = (
+    _CHAIN
+    + f""" , t AS (SELECT DISTINCT {_NAME_KEY} AS name_key, tweet_id, posted_at FROM scored
+             WHERE screen_name IS NOT NULL AND posted_at IS NOT NULL),
+  g AS (SELECT *, CASE WHEN lag(posted_at) OVER w IS NULL
+                         OR epoch(posted_at) - epoch(lag(posted_at) OVER w) > 60 THEN 1 ELSE 0 END AS s
+        FROM t WINDOW w AS (PARTITION BY name_key ORDER BY posted_at, tweet_id)),
+  b AS (SELECT *, sum(s) OVER (PARTITION BY name_key ORDER BY posted_at, tweet_id ROWS UNBOUNDED PRECEDING) AS burst FROM g),
+  bursts AS (SELECT name_key, min(posted_at) AS burst_start, max(posted_at) AS burst_end, CAST(count(*) AS BIGINT) AS tweets
+             FROM b GROUP BY name_key, burst HAVING count(*) >= 5)
+  SELECT b.name_key, burst_start, burst_end, tweets, s.english_score AS bot_score
+  FROM bursts b LEFT JOIN account_scores s ON s.name_key = b.name_key"""
+)
+
+_PARSED_CHAIN = _with(_LOOKUP_SUMMARY, _PARSED, _SCORES)
+
+ACCOUNT_PROFILES_LATEST_SQL = (
+    _PARSED_CHAIN
+    + """ SELECT user_id, screen_name, followers_count, friends_count, statuses_count, verified, created_at AS last_tweet_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, CAST(tweet_id AS HUGEINT) DESC) AS rk
+        FROM parsed WHERE payload_form = 'json' AND user_id IS NOT NULL AND created_at IS NOT NULL) WHERE rk = 1"""
+)
+
+SCREEN_NAME_HISTORY_SQL = (
+    _PARSED_CHAIN
+    + """ , rows AS (SELECT * FROM parsed WHERE user_id IS NOT NULL AND screen_name IS NOT NULL AND created_at IS NOT NULL),
+  pairs AS (SELECT user_id, screen_name, CAST(count(DISTINCT tweet_id) AS BIGINT) AS tweets,
+                   min(created_at) AS first_seen, max(created_at) AS last_seen FROM rows GROUP BY 1, 2)
+  SELECT p.*, (SELECT CAST(count(DISTINCT r.screen_name) AS BIGINT) FROM rows r WHERE r.user_id = p.user_id) AS names_used
+  FROM pairs p"""
+)
+
+BOT_SHARE_BY_ACCOUNT_AGE_SQL = (
+    _PARSED_CHAIN
+    + f""" , acc AS (SELECT {_NAME_KEY} AS name_key, min(user_created_at) AS created FROM parsed
+             WHERE lang = 'en' AND user_created_at IS NOT NULL GROUP BY 1),
+  j AS (SELECT CAST(year(a.created) AS INTEGER) AS created_year, s.english_score FROM acc a
+        JOIN account_scores s ON s.name_key = a.name_key WHERE s.english_score IS NOT NULL)
+  SELECT created_year, CAST(count(*) AS BIGINT) AS accounts,
+         CAST(count(*) FILTER (WHERE english_score >= 0.43) AS BIGINT) AS bot_accounts,
+         {_pct('count(*) FILTER (WHERE english_score >= 0.43)', 'count(*)')} AS percent_bot_accounts
+  FROM j GROUP BY 1"""
+)
+
+SCORE_HISTOGRAM_SQL = (
+    _with(_SCORES)
+    + """ , b AS (SELECT CAST(least(floor(english_score * 20), 19) AS INTEGER) AS bin FROM account_scores
+           WHERE english_score IS NOT NULL AND english_score BETWEEN 0 AND 1)
+  SELECT CAST(i AS INTEGER) AS bin, i / 20.0 AS lower, (i + 1) / 20.0 AS upper,
+         (SELECT CAST(count(*) AS BIGINT) FROM b WHERE b.bin = i) AS accounts
+  FROM range(20) t(i) ORDER BY 1"""
+)
+
+HOURLY_ACTIVITY_BY_CLASS_SQL = (
+    _CHAIN
+    + f""" , per AS (SELECT CASE WHEN bot_score >= 0.43 THEN 'bot' ELSE 'human' END AS class,
+                    CAST(hour(posted_at) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS tweets
+             FROM scored WHERE bot_score IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1, 2)
+  SELECT class, hour, tweets, {_pct('tweets', 'sum(tweets) OVER (PARTITION BY class)')} AS percent_of_class FROM per"""
+)
+
+LANGUAGE_MIX_DAILY_SQL = (
+    _PARSED_CHAIN
+    + f""" , per AS (SELECT CAST(created_at AS DATE) AS date, lang, CAST(count(*) AS BIGINT) AS tweets FROM parsed
+             WHERE created_at IS NOT NULL AND lang IS NOT NULL GROUP BY 1, 2)
+  SELECT date, lang, tweets, {_pct('tweets', 'sum(tweets) OVER (PARTITION BY date)')} AS percent FROM per"""
+)
+
+BOT_SHARE_BY_SOURCE_CLIENT_SQL = (
+    _PARSED_CHAIN
+    + f""" , j AS (SELECT p.tweet_id, p.source, s.english_score FROM parsed p
+             LEFT JOIN account_scores s ON s.name_key = {_NAME_KEY.replace('screen_name', 'p.screen_name')}
+             WHERE p.lang = 'en' AND p.source IS NOT NULL)
+  SELECT source, CAST(count(DISTINCT tweet_id) AS BIGINT) AS tweets,
+         CAST(count(DISTINCT tweet_id) FILTER (WHERE english_score IS NOT NULL) AS BIGINT) AS scored,
+         CAST(count(DISTINCT tweet_id) FILTER (WHERE english_score >= 0.43) AS BIGINT) AS bot_tweets,
+         {_pct('count(DISTINCT tweet_id) FILTER (WHERE english_score >= 0.43)', 'count(DISTINCT tweet_id) FILTER (WHERE english_score IS NOT NULL)')} AS percent_bots
+  FROM j GROUP BY source"""
+)
+
+_ENGLISH_SCORED = f"""
+english_scored AS (
+  SELECT DISTINCT ON (e.tweet_id) e.tweet_id, e.text, s.name_key, s.english_score
+  FROM english e JOIN account_scores s ON s.name_key = {_NAME_KEY.replace('screen_name', 'e.screen_name')}
+  WHERE s.english_score IS NOT NULL
+)"""
+
+TOP_HASHTAGS_BY_CLASS_SQL = (
+    _with(_LOOKUP_SUMMARY, _PARSED, _SCORES, _ENGLISH_SCORED)
+    + """ , tags AS (SELECT CASE WHEN english_score >= 0.43 THEN 'bot' ELSE 'human' END AS class, tweet_id,
+                     unnest(list_distinct(list_transform(regexp_extract_all(text, '#([A-Za-z0-9_]+)', 1), lambda x: lower(x)))) AS hashtag
+              FROM english_scored),
+  per AS (SELECT class, hashtag, CAST(count(*) AS BIGINT) AS tweets FROM tags GROUP BY 1, 2)
+  SELECT class, rank, hashtag, tweets FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY class ORDER BY tweets DESC, hashtag) AS INTEGER) AS rank FROM per)
+  WHERE rank <= 10"""
+)
+
+TOP_RETWEETED_SOURCES_BY_BOTS_SQL = (
+    _with(_LOOKUP_SUMMARY, _PARSED, _SCORES, _ENGLISH_SCORED)
+    + """ , src AS (SELECT tweet_id, name_key, lower(regexp_extract(text, '^RT @([A-Za-z0-9_]{1,15}):', 1)) AS source_key
+             FROM english_scored WHERE english_score >= 0.43 AND regexp_matches(text, '^RT @([A-Za-z0-9_]{1,15}):')),
+  per AS (SELECT source_key, CAST(count(*) AS BIGINT) AS retweets, CAST(count(DISTINCT name_key) AS BIGINT) AS bot_accounts
+          FROM src GROUP BY 1)
+  SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY retweets DESC, source_key) AS INTEGER) AS rank,
+                        source_key, retweets, bot_accounts FROM per) WHERE rank <= 20"""
+)
+
+PENDING_SCORE_LOOKUPS_SQL = (
+    _CHAIN
+    + f""" , u AS (SELECT {_NAME_KEY} AS name_key, CAST(count(*) AS BIGINT) AS tweets FROM scored
+           WHERE screen_name IS NOT NULL AND bot_score IS NULL GROUP BY 1)
+  SELECT u.name_key, u.tweets, (SELECT CAST(count(*) AS BIGINT) FROM score_rows r WHERE r.name_key = u.name_key) AS requests
+  FROM u"""
+)
+
+COORDINATED_RETWEET_CLUSTERS_SQL = (
+    _with(_LOOKUP_SUMMARY, _PARSED)
+    + f""" , e AS (SELECT DISTINCT {_NAME_KEY} AS name_key,
+                  lower(regexp_extract(text, '^RT @([A-Za-z0-9_]{{1,15}}):', 1)) || '|' ||
+                  CAST(CAST(floor(epoch(created_at) / 60) AS BIGINT) AS VARCHAR) AS grp
+           FROM english WHERE screen_name IS NOT NULL AND created_at IS NOT NULL
+             AND regexp_matches(text, '^RT @([A-Za-z0-9_]{{1,15}}):')),
+  g AS (SELECT grp FROM e GROUP BY grp HAVING count(*) >= 2),
+  pairs AS (SELECT a.name_key AS a, b.name_key AS b FROM e a JOIN e b ON a.grp = b.grp WHERE a.grp IN (SELECT grp FROM g)),
+  cc AS (SELECT a AS node, min(b) AS label FROM pairs GROUP BY a)
+  SELECT node AS name_key, label AS cluster, CAST(count(*) OVER (PARTITION BY label) AS BIGINT) AS cluster_size
+  FROM (SELECT node, min(label) AS label FROM (
+          WITH RECURSIVE reach(node, other) AS (
+            SELECT a, b FROM pairs
+            UNION
+            SELECT r.node, p.b FROM reach r JOIN pairs p ON p.a = r.other)
+          SELECT node, other AS label FROM reach) GROUP BY node)"""
+)
