@@ -183,11 +183,6 @@ def bot_share_by_retweet_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.bot_share_by_retweet_flag(inputs.clean(spark, data_dir))
 
 
-def report_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end daily report from ID lines and stored lookups, no sample."""
-    return daily_bot_report(spark, data_dir)
-
-
 def sampled_daily_bot_report(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
@@ -217,16 +212,12 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_reconciliation(clean_export(spark, data_dir, 1), inputs.scored(spark, data_dir))
 
 
-def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_store_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging a fresh run into the cleaned export (not written)."""
     target = clean_export(spark, data_dir, 1).select("tweet_id", "screen_name", "is_retweet", "date", "bot_score")
     return export.merge_scored(target, inputs.scored(spark, data_dir))
 
 
-def report_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bot report over the cleaned export (months shifted back by one)."""
-    return report.daily_bot_report(clean_export(spark, data_dir, 1))
-
 
 # ------------------------------------------------------------------ accounts
 

@@ -414,6 +414,18 @@ SAMPLED_DAILY_BOT_REPORT_SQL = (
 
 REPORT_FROM_LOOKUPS_SQL = DAILY_BOT_REPORT_SQL
 
+INGEST_SCORED_TWEETS_SQL = (
+    _CHAIN
+    + """ SELECT tweet_id, screen_name, CASE WHEN is_retweet THEN 'RT' ELSE '' END AS retweet,
+       posted_at AS date, CAST(bot_score AS FLOAT) AS score FROM scored"""
+)
+
+RESUME_INGEST_AFTER_STOP_SQL = (
+    _CHAIN
+    + """ SELECT source_file, line_no, tweet_id, screen_name, CASE WHEN is_retweet THEN 'RT' ELSE '' END AS retweet,
+       posted_at AS date, CAST(bot_score AS FLOAT) AS score FROM scored"""
+)
+
 # ------------------------------------------------------------------ old store export
 
 _EXPORT_CHECKED = r"""
@@ -491,7 +503,7 @@ EXPORT_RECONCILIATION_SQL = (
   FROM store_pick s LEFT JOIN run r ON r.tweet_id = s.tweet_id"""
 )
 
-UPSERT_PREVIEW_SQL = (
+UPSERT_SCORED_TWEETS_SQL = (
     _EXPORT_AND_CHAIN
     + """ , upd AS (
     SELECT tweet_id, any_value(screen_name) AS screen_name, any_value(is_retweet) AS is_retweet,
