@@ -692,3 +692,23 @@ COORDINATED_RETWEET_CLUSTERS_SQL = (
             SELECT r.node, p.b FROM reach r JOIN pairs p ON p.a = r.other)
           SELECT node, other AS label FROM reach) GROUP BY node)"""
 )
+
+# ------------------------------------------------------------------ streams (final state equals the batch result)
+
+STREAM_INGEST_ID_FILES_SQL = TWEET_IDS_SQL
+
+STREAM_SCORE_UPSERTS_SQL = ACCOUNT_SCORES_SQL
+
+STREAM_DAILY_BOT_REPORT_SQL = DAILY_BOT_REPORT_SQL
+
+STREAM_LOOKUP_MONITOR_SQL = """
+SELECT time_bucket(INTERVAL 10 MINUTE, timezone('UTC', requested_at)) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, timezone('UTC', requested_at)) + INTERVAL 10 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE http_status = 200) AS BIGINT) AS found,
+       CAST(count(*) FILTER (WHERE http_status = 404) AS BIGINT) AS gone,
+       CAST(count(*) FILTER (WHERE http_status = 403) AS BIGINT) AS forbidden,
+       CAST(count(*) FILTER (WHERE http_status = 429) AS BIGINT) AS rate_limited,
+       CAST(count(*) FILTER (WHERE http_status = 503) AS BIGINT) AS over_capacity,
+       CAST(count(*) FILTER (WHERE http_status IS NULL) AS BIGINT) AS no_response
+FROM status_lookups GROUP BY 1, 2"""
