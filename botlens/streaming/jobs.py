@@ -13,6 +13,7 @@ latest batch (upsert tables and report snapshots).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -273,8 +274,16 @@ def hourly_bot_share_watermarked(
     return _run(hourly.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
 
 
+HOURLY_SHARE = "hour_start timestamp, hour_end timestamp, tweets bigint, bot_tweets bigint, percent_bots double"
+
+
 def read_hourly_bot_share(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/hourly_bot_share").orderBy("hour_start")
+    """Closed hours so far; empty until the watermark has closed the first hour."""
+    path = f"{out_dir}/hourly_bot_share"
+    try:
+        return read_appended(spark, path).orderBy("hour_start")
+    except AnalysisException:
+        return spark.createDataFrame([], HOURLY_SHARE)
 
 
 # ---------------------------------------------------------------- score upserts

@@ -51,3 +51,14 @@ def duck_rows(con, sql: str) -> list[tuple]:
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     sa, sb = set(a), set(b)
     return f"only left {sorted(sa - sb, key=str)[:limit]} only right {sorted(sb - sa, key=str)[:limit]}"
+
+
+def write_line_files(lines_df, text_col: str, folder: str) -> None:
+    """Write each source_file's lines (in line_no order) as a text file; test data only."""
+    os.makedirs(folder, exist_ok=True)
+    files: dict = {}
+    for r in lines_df.orderBy("source_file", "line_no").collect():
+        files.setdefault(r["source_file"], []).append(r[text_col])
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
