@@ -72,29 +72,35 @@ def hydrated_ids(ids: DataFrame, finals: DataFrame) -> DataFrame:
     )
 
 
-def parse_statuses(finals: DataFrame) -> DataFrame:
-    """Found tweets parsed into typed fields, JSON or dump.
+def parse_payloads(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parse the ``payload`` of each row (JSON or dump) into typed tweet fields.
+
+    Returns ``tweet_id``, the columns in ``keep``, the columns of
+    ``PARSED_COLUMNS`` and the author's profile counters (followers_count,
+    friends_count, statuses_count, verified), which only JSON payloads carry.
 
-    Returns the columns of ``PARSED_COLUMNS`` plus the author's profile
-    counters (followers_count, friends_count, statuses_count, verified), which
-    only JSON payloads carry.
+    The fields come out of a one-row generator. Catalyst cannot push a later
+    filter on a parsed field below a generator, so filters such as
+    ``lang = 'en'`` run after parsing instead of being rewritten into a second
+    copy of the regular expressions beneath it.
     """
-    found = finals.where(F.col("outcome") == "found").select("tweet_id", "payload")
+    keep = list(keep or [])
     is_json = F.col("payload_form") == "json"
     step = (
-        found.withColumn("payload_form", P.payload_form("payload"))
+        rows.withColumn("payload_form", P.payload_form("payload"))
         .withColumn("_j", F.when(is_json, P.parse_json_status("payload")))
         .withColumn("_o", F.when(~is_json, P.dump_outer(F.col("payload"))))
         .withColumn("_u", F.when(~is_json, P.dump_user(F.col("payload"))))
+        .withColumn("_oc", P.dump_entry(F.col("_o"), "created_at"))
+        .withColumn("_uc", P.dump_entry(F.col("_u"), "created_at"))
     )
-    dump_text = P.dump_entry(F.col("_o"), "text")
-    dump_created = P.calendar_time(P.dump_entry(F.col("_o"), "created_at"))
-    dump_user_created = P.calendar_time(P.dump_entry(F.col("_u"), "created_at"))
-    parsed = step.select(
-        "tweet_id",
-        "payload_form",
+    text = F.when(is_json, F.coalesce(F.col("_j.full_text"), F.col("_j.text"))).otherwise(
+        P.dump_entry(F.col("_o"), "text")
+    )
+    fields = F.struct(
+        F.col("payload_form").alias("payload_form"),
         F.when(is_json, F.col("_j.lang")).otherwise(P.dump_entry(F.col("_o"), "lang")).alias("lang"),
-        F.when(is_json, F.coalesce(F.col("_j.full_text"), F.col("_j.text"))).otherwise(dump_text).alias("text"),
+        text.alias("text"),
         F.when(is_json, F.col("_j.source")).alias("source"),
         F.when(is_json, F.col("_j.user.screen_name"))
         .otherwise(P.dump_entry(F.col("_u"), "screen_name"))
@@ -102,16 +108,22 @@ def parse_statuses(finals: DataFrame) -> DataFrame:
         F.when(is_json, F.col("_j.user.id"))
         .otherwise(P.dump_entry(F.col("_u"), "id").try_cast("bigint"))
         .alias("user_id"),
-        F.when(is_json, P.twitter_time(F.col("_j.created_at"))).otherwise(dump_created).alias("created_at"),
+        F.when(is_json, P.twitter_time(F.col("_j.created_at"))).otherwise(P.calendar_time(F.col("_oc"))).alias("created_at"),
         F.when(is_json, P.twitter_time(F.col("_j.user.created_at")))
-        .otherwise(dump_user_created)
+        .otherwise(P.calendar_time(F.col("_uc")))
         .alias("user_created_at"),
+        P.starts_retweet(text).alias("is_retweet"),
         F.when(is_json, F.col("_j.user.followers_count")).alias("followers_count"),
         F.when(is_json, F.col("_j.user.friends_count")).alias("friends_count"),
         F.when(is_json, F.col("_j.user.statuses_count")).alias("statuses_count"),
         F.when(is_json, F.col("_j.user.verified")).alias("verified"),
     )
-    return parsed.withColumn("is_retweet", P.starts_retweet(F.col("text")))
+    return step.select("tweet_id", *keep, F.inline(F.array(fields)))
+
+
+def parse_statuses(finals: DataFrame) -> DataFrame:
+    """Found tweets parsed into typed fields (see ``parse_payloads``)."""
+    return parse_payloads(finals.where(F.col("outcome") == "found").select("tweet_id", "payload"))
 
 
 def parsed_statuses(finals: DataFrame) -> DataFrame:

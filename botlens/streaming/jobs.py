@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botlens.functions import payloads as P
 from botlens.functions.common import BOT_THRESHOLD, count_where, is_bot, name_key, percent
 from botlens.operators import enrich, ids, lookups, report
 from botlens.schemas import SCORE_LOOKUPS, STATUS_LOOKUPS
@@ -162,30 +161,9 @@ def daily_report_stream(
     use_utc(spark)
     raw = _status_stream(spark, landing, files_per_trigger)
     found = F.coalesce((F.col("http_status") == 200) & F.col("payload").isNotNull(), F.lit(False))
-    form = P.payload_form("payload")
-    is_json = form == "json"
-    j = P.parse_json_status("payload")
-    outer = P.dump_outer(F.col("payload"))
-    user = P.dump_user(F.col("payload"))
-    rows = raw.select(
-        "tweet_id",
-        "requested_at",
-        found.alias("_found"),
-        F.when(found, F.when(is_json, j["lang"]).otherwise(P.dump_entry(outer, "lang"))).alias("lang"),
-        F.when(found, F.when(is_json, j["user"]["screen_name"]).otherwise(P.dump_entry(user, "screen_name"))).alias(
-            "screen_name"
-        ),
-        F.when(
-            found,
-            F.when(is_json, F.coalesce(j["full_text"], j["text"])).otherwise(P.dump_entry(outer, "text")),
-        ).alias("_text"),
-        F.when(
-            found,
-            F.when(is_json, P.twitter_time(j["created_at"])).otherwise(
-                P.calendar_time(P.dump_entry(outer, "created_at"))
-            ),
-        ).alias("created_at"),
-    ).withColumn("is_retweet", P.starts_retweet(F.col("_text")))
+    rows = lookups.parse_payloads(
+        raw.select("tweet_id", "requested_at", found.alias("_found"), "payload"), keep=["requested_at", "_found"]
+    )
     state = rows.groupBy("tweet_id").agg(
         F.max_by(
             F.struct("_found", "lang", "screen_name", "is_retweet", "created_at"),
@@ -232,20 +210,8 @@ def hourly_bot_share_watermarked(
     use_utc(spark)
     raw = _status_stream(spark, landing, files_per_trigger)
     found = (F.col("http_status") == 200) & F.col("payload").isNotNull()
-    j = P.parse_json_status("payload")
-    outer = P.dump_outer(F.col("payload"))
-    user = P.dump_user(F.col("payload"))
-    is_json = P.payload_form("payload") == "json"
     tweets = (
-        raw.where(found)
-        .select(
-            "tweet_id",
-            F.when(is_json, j["lang"]).otherwise(P.dump_entry(outer, "lang")).alias("lang"),
-            F.when(is_json, j["user"]["screen_name"]).otherwise(P.dump_entry(user, "screen_name")).alias("screen_name"),
-            F.when(is_json, P.twitter_time(j["created_at"]))
-            .otherwise(P.calendar_time(P.dump_entry(outer, "created_at")))
-            .alias("created_at"),
-        )
+        lookups.parse_payloads(raw.where(found).select("tweet_id", "payload"))
         .where((F.col("lang") == "en") & F.col("created_at").isNotNull() & F.col("screen_name").isNotNull())
         .withWatermark("created_at", lateness)
         .dropDuplicatesWithinWatermark(["tweet_id"])
