@@ -74,30 +74,37 @@ def top_bot_accounts(clean: DataFrame, n: int = 20, threshold: float = BOT_THRES
 
 
 def daily_distinct_bot_accounts(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
-    """Per date, distinct active accounts and how many of them are likely bots."""
-    keyed = clean.withColumn("name_key", name_key("screen_name"))
+    """Per date, distinct active accounts and how many of them are likely bots.
+
+    Rows collapse to one per (date, account) first, map-side for hot accounts,
+    and the second aggregation counts those few rows per date.
+    """
+    per_account = clean.groupBy("date", name_key("screen_name").alias("name_key")).agg(
+        F.max(is_bot("bot_score", threshold)).alias("_bot")
+    )
     return (
-        keyed.groupBy("date")
-        .agg(
-            F.countDistinct("name_key").cast("bigint").alias("accounts"),
-            F.countDistinct(F.when(is_bot("bot_score", threshold), F.col("name_key"))).cast("bigint").alias("bot_accounts"),
-        )
+        per_account.groupBy("date")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("accounts"), count_where(F.col("_bot")).alias("bot_accounts"))
         .withColumn("percent_bot_accounts", percent(F.col("bot_accounts"), F.col("accounts")))
     )
 
 
 def hot_account_share(clean: DataFrame, top_n: int = 10) -> DataFrame:
-    """Per date, the share of rows from the most active account and the top ``top_n``."""
+    """Per date, the share of rows from the most active account and the top ``top_n``.
+
+    The rank filter directly follows the window, so Spark keeps only the top
+    ``top_n`` accounts of each day within every partition before shuffling.
+    """
     per = clean.groupBy("date", name_key("screen_name").alias("name_key")).agg(F.count(F.lit(1)).alias("n"))
+    totals = per.groupBy("date").agg(F.sum("n").cast("bigint").alias("tweets"))
     w = Window.partitionBy("date").orderBy(F.col("n").desc(), F.col("name_key").asc())
-    ranked = per.withColumn("_rk", F.row_number().over(w))
-    agg = ranked.groupBy("date").agg(
-        F.sum("n").cast("bigint").alias("tweets"),
+    top = per.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= top_n)
+    agg = top.groupBy("date").agg(
         F.max(F.when(F.col("_rk") == 1, F.col("name_key"))).alias("top_account"),
         F.sum(F.when(F.col("_rk") == 1, F.col("n"))).alias("_top1"),
-        F.sum(F.when(F.col("_rk") <= top_n, F.col("n"))).alias("_topn"),
+        F.sum("n").alias("_topn"),
     )
-    return agg.select(
+    return agg.join(totals, "date").select(
         "date",
         "tweets",
         "top_account",
@@ -128,27 +135,33 @@ def account_bursts(
         .withColumn("_s", F.unix_seconds("posted_at"))
         .withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_seconds)))
     )
+    # Within a bucket: a tweet after the first starts a burst when its gap exceeds the limit.
     in_bucket = Window.partitionBy("name_key", "_b").orderBy("_s", "tweet_id")
-    tweets = tweets.withColumn("_prev", F.lag("_s").over(in_bucket))
-
-    buckets = tweets.groupBy("name_key", "_b").agg(F.max("_s").alias("_last"))
-    by_bucket = Window.partitionBy("name_key").orderBy("_b")
-    buckets = buckets.withColumn("_prev_bucket_last", F.lag("_last").over(by_bucket))
-
-    gap = F.col("_s") - F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
-    marked = tweets.join(buckets.select("name_key", "_b", "_prev_bucket_last"), ["name_key", "_b"]).withColumn(
-        "_start", F.when(gap.isNull() | (gap > F.lit(gap_seconds)), F.lit(1)).otherwise(F.lit(0))
+    gap = F.col("_s") - F.lag("_s").over(in_bucket)
+    tweets = tweets.withColumn("_starts", F.when(gap > F.lit(gap_seconds), F.lit(1)).otherwise(F.lit(0)))
+    tweets = tweets.withColumn(
+        "_local", F.sum("_starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    # Across buckets (one row per account and hour): does the bucket's first tweet start a
+    # burst, and how many bursts began in the account's earlier buckets?
+    buckets = tweets.groupBy("name_key", "_b").agg(
+        F.min("_s").alias("_first"), F.max("_s").alias("_last"), F.sum("_starts").alias("_inner")
     )
-    marked = marked.withColumn(
-        "_local", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_bucket = Window.partitionBy("name_key").orderBy("_b")
+    prev_last = F.lag("_last").over(by_bucket)
+    buckets = buckets.withColumn(
+        "_first_starts",
+        F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_seconds)), F.lit(1)).otherwise(F.lit(0)),
     )
-    starts = marked.groupBy("name_key", "_b").agg(F.sum("_start").alias("_starts"))
-    starts = starts.withColumn(
+    buckets = buckets.withColumn(
         "_before",
-        F.coalesce(F.sum("_starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        F.coalesce(
+            F.sum(F.col("_first_starts") + F.col("_inner")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
     )
-    numbered = marked.join(starts.select("name_key", "_b", "_before"), ["name_key", "_b"]).withColumn(
-        "_burst", F.col("_before") + F.col("_local")
+    numbered = tweets.join(buckets.select("name_key", "_b", "_before", "_first_starts"), ["name_key", "_b"]).withColumn(
+        "_burst", F.col("_before") + F.col("_first_starts") + F.col("_local")
     )
     bursts = (
         numbered.groupBy("name_key", "_burst")
