@@ -44,17 +44,22 @@ def _split(export_lines: DataFrame, header: bool) -> DataFrame:
 
 def _checked(export_lines: DataFrame, header: bool) -> DataFrame:
     """Every non-header line with its typed fields and the first check it fails."""
-    df = _split(export_lines, header)
-    df = (
-        df.withColumn("_n", F.size("_fields"))
-        .withColumn("tweet_id", _field(0))
-        .withColumn("screen_name", _field(1))
-        .withColumn("_retweet", _field(2))
-        .withColumn("_date", _field(3))
-        .withColumn("_score", _field(4))
-        .withColumn("_day", _export_day(F.col("_date")))
-        .withColumn("_score_nan", F.lower(F.col("_score")) == F.lit("nan"))
-        .withColumn("_score_val", F.when(F.col("_score").rlike(_DECIMAL), F.col("_score").try_cast("double")))
+    df = _split(export_lines, header).withColumns(
+        {
+            "_n": F.size("_fields"),
+            "tweet_id": _field(0),
+            "screen_name": _field(1),
+            "_retweet": _field(2),
+            "_date": _field(3),
+            "_score": _field(4),
+        }
+    )
+    df = df.withColumns(
+        {
+            "_day": _export_day(F.col("_date")),
+            "_score_nan": F.lower(F.col("_score")) == F.lit("nan"),
+            "_score_val": F.when(F.col("_score").rlike(_DECIMAL), F.col("_score").try_cast("double")),
+        }
     )
     reason = (
         F.when(F.col("_n") != 5, F.lit("field_count"))

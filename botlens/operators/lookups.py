@@ -87,15 +87,21 @@ def parse_payloads(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     copy of the regular expressions beneath it.
     """
     keep = list(keep or [])
-    is_json = F.col("payload_form") == "json"
-    step = (
-        rows.withColumn("payload_form", P.payload_form("payload"))
-        .withColumn("_j", F.when(is_json, P.parse_json_status("payload")))
-        .withColumn("_o", F.when(~is_json, P.dump_outer(F.col("payload"))))
-        .withColumn("_u", F.when(~is_json, P.dump_user(F.col("payload"))))
-        .withColumn("_oc", P.dump_entry(F.col("_o"), "created_at"))
-        .withColumn("_uc", P.dump_entry(F.col("_u"), "created_at"))
+    payload = F.col("payload")
+    json_form = payload.startswith('{"')
+    outer = F.when(~json_form, P.dump_outer(payload))
+    user = F.when(~json_form, P.dump_user(payload))
+    step = rows.select(
+        "tweet_id",
+        *keep,
+        P.payload_form(payload).alias("payload_form"),
+        F.when(json_form, P.parse_json_status(payload)).alias("_j"),
+        outer.alias("_o"),
+        user.alias("_u"),
+    ).withColumns(
+        {"_oc": P.dump_entry(F.col("_o"), "created_at"), "_uc": P.dump_entry(F.col("_u"), "created_at")}
     )
+    is_json = F.col("payload_form") == "json"
     text = F.when(is_json, F.coalesce(F.col("_j.full_text"), F.col("_j.text"))).otherwise(
         P.dump_entry(F.col("_o"), "text")
     )
