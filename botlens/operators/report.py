@@ -82,6 +82,14 @@ def daily_bot_report(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> Data
     return _shares(daily_counts(clean, threshold)).select("date", "percent_bots", "bot_retweet_pcnt").orderBy("date")
 
 
+def combine_daily(bots: DataFrame, retweets: DataFrame) -> DataFrame:
+    """Put a daily bot share and a daily bot-retweet share side by side, aligned by date.
+
+    Every day of ``bots`` is kept; a day without bot tweets has no retweet share (null).
+    """
+    return bots.join(retweets, "date", "left").select("date", "percent_bots", "bot_retweet_pcnt").orderBy("date")
+
+
 def filter_date_range(report: DataFrame, start: str, end: str) -> DataFrame:
     """Rows of a daily report between two dates, both inclusive, ascending."""
     d = F.col("date")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botlens.sources.text_files import read_numbered_lines
-from botlens.sources.store import STORE_COLUMNS
+from botlens.sources.store import STORE_COLUMNS, read_jdbc_store
 
 EXPORT_HEADER = ("tweet_id", "screen_name", "retweet", "date", "bot_score")
 NULL_MARK = "\\N"
@@ -48,3 +48,10 @@ def read_tsv_fields(spark: SparkSession, path: str) -> DataFrame:
     lines = read_numbered_lines(spark, f"{path.rstrip('/')}/*.csv", "line").where(F.col("line_no") > 1)
     fields = F.split(F.col("line"), "\t", -1)
     return lines.select(*[F.get(fields, i).alias(name) for i, name in enumerate(EXPORT_HEADER)])
+
+
+def export_jdbc_table(
+    spark: SparkSession, url: str, table: str, path: str, properties: dict[str, str] | None = None
+) -> None:
+    """Copy a result store kept in a database table to TSV files the report job reads."""
+    write_tsv(read_jdbc_store(spark, url, table, properties), path)

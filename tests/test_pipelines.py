@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from botlens.operators import enrich, export, report
 from botlens.plans import inputs, jobs, pipelines
 from botlens.sources import store as stores
-from botlens.sources import tables
+from botlens.sources import tables, tsv
 from botlens.sources.text_files import read_export_files, read_id_files
 from helpers import spark_rows, write_line_files
 
@@ -137,3 +137,21 @@ def test_jdbc_store_on_embedded_derby(spark, sf):
     # The embedded database stores strings as CLOBs, which it cannot compare, so no pushdown.
     one_run = stores.read_jdbc_store(spark, url, "tweets", props, run, push_down=False)
     assert spark_rows(one_run) == spark_rows(rows)
+    out = tempfile.mkdtemp(prefix="jdbc-export-", dir="/tmp") + "/tsv"
+    tsv.export_jdbc_table(spark, url, "tweets", out, props)
+    assert tsv.read_tsv_fields(spark, out).count() == 400
+
+
+def test_combined_series_equal_the_fused_report(spark, sf):
+    clean = inputs.clean(spark, sf)
+    combined = report.combine_daily(report.daily_bot_percent(clean), report.daily_bot_retweet_percent(clean))
+    assert spark_rows(combined) == spark_rows(report.daily_bot_report(clean))
+
+
+def test_cached_lines_are_unchanged(spark, data_root):
+    from botlens.sources.text_files import cache_ids
+
+    lines = tables.id_lines(spark, os.path.join(data_root, "odd"))
+    cached = cache_ids(lines)
+    assert spark_rows(cached) == spark_rows(lines)
+    cached.unpersist()
