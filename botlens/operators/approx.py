@@ -44,7 +44,7 @@ def approx_top_accounts(scored: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per account is a hash aggregate with a map-side partial step, so
     each task ships at most one row per account it saw; the counts are exact,
-    which the approximate contract allows. The total is a one-row aggregate,
+    which is within any approximation bound. The total is a one-row aggregate,
     broadcast to compare against.
     """
     rows = scored.where(F.col("screen_name").isNotNull()).select(name_key("screen_name").alias("name_key"))

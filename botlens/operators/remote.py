@@ -6,7 +6,7 @@ that number bounds the concurrent requests. Answers come back as rows in the
 layout of the stored lookup tables (``status_lookups`` and ``score_lookups``),
 so they can be appended to them and reduced by the same jobs as before.
 
-Client contract (any object with these methods):
+Client interface (any object with these methods):
 
 * ``get_status(tweet_id) -> (http_status, payload)``; raise ``NoResponse``
   when no answer came, which is stored as a row with null status and payload.
