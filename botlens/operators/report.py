@@ -17,6 +17,16 @@ from botlens.functions.common import BOT_THRESHOLD, count_where, is_bot, percent
 SWEEP_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.43, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 
+def by_period(df: DataFrame, col: str = "date") -> DataFrame:
+    """Order a per-period result (one row per day or week) inside a single partition.
+
+    Such a result has at most a few hundred rows whatever the input size, so
+    one task sorts it; a global ``orderBy`` would add a sampling pass to
+    range-partition it first.
+    """
+    return df.coalesce(1).sortWithinPartitions(col)
+
+
 def _counts(threshold: float) -> list[Column]:
     bot = is_bot("bot_score", threshold)
     return [
@@ -38,32 +48,29 @@ def daily_counts(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFram
 
 
 def daily_tweet_count(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("date").agg(F.count(F.lit(1)).cast("bigint").alias("tweets")).orderBy("date")
+    return by_period(clean.groupBy("date").agg(F.count(F.lit(1)).cast("bigint").alias("tweets")))
 
 
 def daily_bot_count(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
     """Per date with data, the rows from likely bots (0 when none that day)."""
-    return clean.groupBy("date").agg(count_where(is_bot("bot_score", threshold)).alias("bot_tweets")).orderBy("date")
+    return by_period(clean.groupBy("date").agg(count_where(is_bot("bot_score", threshold)).alias("bot_tweets")))
 
 
 def daily_bot_percent(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
-    return (
-        daily_counts(clean, threshold)
-        .select("date", percent(F.col("bot_tweets"), F.col("tweets")).alias("percent_bots"))
-        .orderBy("date")
+    return by_period(
+        daily_counts(clean, threshold).select("date", percent(F.col("bot_tweets"), F.col("tweets")).alias("percent_bots"))
     )
 
 
 def daily_bot_retweet_count(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
     """Per date with bot rows: bot_tweets and how many were retweets."""
-    return (
+    return by_period(
         clean.where(is_bot("bot_score", threshold))
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("bot_tweets"),
             count_where(F.col("is_retweet")).alias("bot_retweets"),
         )
-        .orderBy("date")
     )
 
 
@@ -79,7 +86,7 @@ def daily_bot_report(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> Data
     Both shares come from one conditional aggregation; bot_retweet_pcnt is
     null on a day without bot tweets.
     """
-    return _shares(daily_counts(clean, threshold)).select("date", "percent_bots", "bot_retweet_pcnt").orderBy("date")
+    return by_period(_shares(daily_counts(clean, threshold)).select("date", "percent_bots", "bot_retweet_pcnt"))
 
 
 def combine_daily(bots: DataFrame, retweets: DataFrame) -> DataFrame:
@@ -87,13 +94,13 @@ def combine_daily(bots: DataFrame, retweets: DataFrame) -> DataFrame:
 
     Every day of ``bots`` is kept; a day without bot tweets has no retweet share (null).
     """
-    return bots.join(retweets, "date", "left").select("date", "percent_bots", "bot_retweet_pcnt").orderBy("date")
+    return by_period(bots.join(retweets, "date", "left").select("date", "percent_bots", "bot_retweet_pcnt"))
 
 
 def filter_date_range(report: DataFrame, start: str, end: str) -> DataFrame:
     """Rows of a daily report between two dates, both inclusive, ascending."""
     d = F.col("date")
-    return report.where((d >= F.lit(start).cast("date")) & (d <= F.lit(end).cast("date"))).orderBy("date")
+    return by_period(report.where((d >= F.lit(start).cast("date")) & (d <= F.lit(end).cast("date"))))
 
 
 def weekly_bot_report(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
@@ -103,7 +110,7 @@ def weekly_bot_report(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> Dat
     weekly = daily.groupBy(monday.alias("week_start")).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("tweets", "bot_tweets", "bot_retweets")]
     )
-    return _shares(weekly).orderBy("week_start")
+    return by_period(_shares(weekly), "week_start")
 
 
 def bot_report_rollup(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
@@ -190,7 +197,7 @@ def bot_vs_human_retweet_share(clean: DataFrame, threshold: float = BOT_THRESHOL
         "date",
         percent(F.col("_br"), F.col("_b")).alias("bot_retweet_pcnt"),
         percent(F.col("_hr"), F.col("_h")).alias("human_retweet_pcnt"),
-    ).orderBy("date")
+    )
 
 
 def bot_share_by_retweet_flag(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:

@@ -186,7 +186,7 @@ def daily_report_stream(
 
 
 def read_daily_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest_snapshot(spark, f"{out_dir}/daily_bot_report").orderBy("date")
+    return report.by_period(read_latest_snapshot(spark, f"{out_dir}/daily_bot_report"))
 
 
 def hourly_bot_share_watermarked(
@@ -247,7 +247,7 @@ def read_hourly_bot_share(spark: SparkSession, out_dir: str) -> DataFrame:
     """Closed hours so far; empty until the watermark has closed the first hour."""
     path = f"{out_dir}/hourly_bot_share"
     try:
-        return read_appended(spark, path).orderBy("hour_start")
+        return report.by_period(read_appended(spark, path), "hour_start")
     except AnalysisException:
         return spark.createDataFrame([], HOURLY_SHARE)
 

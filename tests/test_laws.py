@@ -112,3 +112,10 @@ def test_approximate_queries_within_their_bounds(spark, data_root, folder):
     got = {r.name_key: r.approx_tweets for r in approx.approx_top_accounts(scored).collect()}
     assert {k for k, c in exact_counts.items() if c >= 0.01 * n} <= set(got)
     assert all(exact_counts[k] >= 0.005 * n and abs(exact_counts[k] - v) <= 0.001 * n for k, v in got.items())
+
+
+@pytest.mark.parametrize("name", ["daily_bot_report", "daily_tweet_count", "dashboard_series", "weekly_bot_report"])
+def test_reports_come_out_in_period_order(spark, data_root, name):
+    rows = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")).collect()
+    keys = [r[0] for r in rows]
+    assert keys == sorted(keys) and len(keys) == len(set(keys))
