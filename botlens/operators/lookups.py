@@ -173,7 +173,7 @@ def account_scores(score_lookups: DataFrame) -> DataFrame:
 def account_score_spread(score_lookups: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
     """Accounts scored two or more times, with the range of their scores."""
     return (
-        score_rows(score_lookups)
+        score_rows(score_lookups.where(F.col("http_status") == 200))
         .where(F.col("english_score").isNotNull())
         .groupBy("name_key")
         .agg(

@@ -38,3 +38,30 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Session settings for large runs, to pass to ``SparkSession.builder.config``.
+
+    * Adaptive execution re-plans joins and partition counts from measured
+      shuffle sizes: the score table is broadcast only when its measured size
+      is under the threshold, skewed sort-merge partitions (the hot accounts)
+      are split, and many small shuffle partitions are coalesced.
+    * The initial shuffle partition count is generous (four per core, at least
+      2000) so no partition outgrows executor memory at full scale; coalescing
+      brings it down where the data is small.
+    * Scans split files into 256 MB partitions.
+    """
+    partitions = max(2000, 4 * int(total_cores))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+    }
