@@ -23,27 +23,33 @@ def attach_scores(tweets: DataFrame, scores: DataFrame) -> DataFrame:
     return keyed.join(right, keyed["_name_key"] == right["_score_key"], "left").drop("_score_key", "_name_key")
 
 
-def scored_tweets(ids: DataFrame, english: DataFrame, scores: DataFrame) -> DataFrame:
+def scored_tweets(ids: DataFrame, english: DataFrame, scores: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per valid ID line whose tweet is an English found tweet.
 
     Repeated ID lines give repeated rows. Columns: tweet_id, source_file,
     line_no, screen_name, is_retweet, posted_at (whole seconds, UTC) and
-    bot_score (null when the author has no name or no score).
+    bot_score (null when the author has no name or no score), plus any
+    ``keep`` columns of ``english``.
     """
+    keep = list(keep or [])
     tweets = english.select(
         "tweet_id",
         "screen_name",
         "is_retweet",
         F.date_trunc("second", F.col("created_at")).alias("posted_at"),
+        *keep,
     )
     lines = ids.select("tweet_id", "source_file", "line_no").join(tweets, "tweet_id", "inner")
     return attach_scores(lines, scores).select(
-        "tweet_id", "source_file", "line_no", "screen_name", "is_retweet", "posted_at", "bot_score"
+        "tweet_id", "source_file", "line_no", "screen_name", "is_retweet", "posted_at", "bot_score", *keep
     )
 
 
-def clean_tweets(scored: DataFrame, start: str = REPORT_START) -> DataFrame:
-    """Rows usable by the daily report: named, scored (not NaN), dated on or after ``start``."""
+def clean_tweets(scored: DataFrame, start: str = REPORT_START, keep: list[str] | None = None) -> DataFrame:
+    """Rows usable by the daily report: named, scored (not NaN), dated on or after ``start``.
+
+    ``keep`` names extra columns of ``scored`` to carry along.
+    """
     day = utc_date("posted_at")
     return (
         scored.where(
@@ -54,7 +60,7 @@ def clean_tweets(scored: DataFrame, start: str = REPORT_START) -> DataFrame:
             & (day >= F.lit(start).cast("date"))
         )
         .withColumn("date", day)
-        .select("tweet_id", "source_file", "line_no", "screen_name", "is_retweet", "date", "bot_score")
+        .select("tweet_id", "source_file", "line_no", "screen_name", "is_retweet", "date", "bot_score", *(keep or []))
     )
 
 

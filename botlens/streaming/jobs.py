@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from botlens.functions.common import BOT_THRESHOLD, count_where, is_bot, name_key, percent
 from botlens.operators import enrich, ids, lookups, report
@@ -139,6 +140,52 @@ def read_lookup_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest_per_key(spark, f"{out_dir}/lookup_monitor", ["window_start"])
 
 
+# Per tweet, the fields of its final answer that the daily report needs.
+_FINAL_FIELDS = ["_found", "requested_at", "lang", "screen_name", "is_retweet", "created_at"]
+_FINAL_STATE = (
+    "_found boolean, requested_at timestamp, lang string, screen_name string, is_retweet boolean, "
+    "created_at timestamp"
+)
+_FINAL_CHANGES = "tweet_id string, sign int, " + _FINAL_STATE
+_DAILY_TOTALS = "date date, tweets bigint, bot_tweets bigint, bot_retweets bigint"
+
+
+def _plain(value):
+    """A pandas cell as a plain Python value for the state (None for missing)."""
+    import pandas as pd
+
+    if value is None or (not isinstance(value, str) and pd.isna(value)):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def _advance_final(key, batches, state):
+    """Fold new answers into a tweet's final answer; emit a retraction and an addition on change.
+
+    The final answer is the latest found one, else the latest one. Answers
+    that do not beat the stored final (older, or a copy of the same request)
+    change nothing and emit nothing.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(["_found", "requested_at"], kind="stable")
+    best = tuple(_plain(rows.iloc[-1][c]) for c in _FINAL_FIELDS)
+    out = []
+    if state.exists:
+        old = state.get
+        if (bool(old[0]), old[1]) >= (bool(best[0]), best[1]):
+            return
+        out.append((key[0], -1, *old))
+    out.append((key[0], 1, *best))
+    state.update(best)
+    yield pd.DataFrame(out, columns=["tweet_id", "sign", *_FINAL_FIELDS])
+
+
 def daily_report_stream(
     spark: SparkSession,
     landing: str,
@@ -152,41 +199,74 @@ def daily_report_stream(
 ) -> StreamingQuery:
     """Keep the daily bot report current while lookup answers stream in.
 
-    A streaming aggregation keeps, per tweet ID, the final answer so far (the
-    latest found answer, else the latest answer), so a later found answer
-    replaces an earlier rate-limited one. Each micro-batch joins that state
-    with the static ID lines and account scores and writes a fresh report
-    snapshot; ``read_daily_report`` returns the newest one.
+    Per tweet ID, streaming state holds the final answer so far (the latest
+    found answer, else the latest answer), reduced to the few fields the report
+    needs. When an answer changes a tweet's final answer (a later found answer
+    replacing a rate-limited one), the state emits the old final with sign -1
+    and the new one with sign +1. Each micro-batch turns only those changes
+    into signed per-day counts through the static ID lines and account scores,
+    and adds them to the previous batch's per-day totals. Work per batch grows
+    with the batch, not with the history; ``read_daily_report`` derives the
+    shares from the newest totals.
     """
     use_utc(spark)
     raw = _status_stream(spark, landing, files_per_trigger)
     found = F.coalesce((F.col("http_status") == 200) & F.col("payload").isNotNull(), F.lit(False))
     rows = lookups.parse_payloads(
         raw.select("tweet_id", "requested_at", found.alias("_found"), "payload"), keep=["requested_at", "_found"]
+    ).select("tweet_id", *_FINAL_FIELDS)
+    changes = rows.groupBy("tweet_id").applyInPandasWithState(
+        _advance_final, _FINAL_CHANGES, _FINAL_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    state = rows.groupBy("tweet_id").agg(
-        F.max_by(
-            F.struct("_found", "lang", "screen_name", "is_retweet", "created_at"),
-            F.struct("_found", "requested_at"),
-        ).alias("f")
-    )
+    totals_path = f"{out_dir}/daily_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        english = batch.where(F.col("f._found") & (F.col("f.lang") == "en")).select(
-            "tweet_id",
-            F.col("f.screen_name").alias("screen_name"),
-            F.col("f.is_retweet").alias("is_retweet"),
-            F.col("f.created_at").alias("created_at"),
+        english = batch.where(F.col("_found") & (F.col("lang") == "en")).select(
+            "tweet_id", "sign", "screen_name", "is_retweet", "created_at"
         )
-        scored = enrich.scored_tweets(valid_ids, english, scores)
-        daily = report.daily_bot_report(enrich.clean_tweets(scored), threshold)
-        _write_batch(daily, f"{out_dir}/daily_bot_report", batch_id)
+        scored = enrich.scored_tweets(valid_ids, english, scores, keep=["sign"])
+        clean = enrich.clean_tweets(scored, keep=["sign"])
+        bot = is_bot("bot_score", threshold)
+        delta = clean.groupBy("date").agg(
+            F.sum("sign").cast("bigint").alias("tweets"),
+            F.sum(F.when(bot, F.col("sign")).otherwise(0)).cast("bigint").alias("bot_tweets"),
+            F.sum(F.when(bot & F.col("is_retweet"), F.col("sign")).otherwise(0)).cast("bigint").alias("bot_retweets"),
+        )
+        totals = (
+            _previous_totals(spark, totals_path, batch_id)
+            .unionByName(delta)
+            .groupBy("date")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tweets", "bot_tweets", "bot_retweets")])
+        )
+        # Days whose tweets were all retracted stay as zero rows, so a newer
+        # snapshot always exists once any day had data.
+        _write_batch(totals, totals_path, batch_id)
+
+    return _run(changes.writeStream.foreachBatch(write), checkpoint, available_now)
 
-    return _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+
+def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Per-day totals written by the latest batch before ``batch_id`` (none before the first)."""
+    try:
+        written = spark.read.parquet(path).where(F.col(BATCH) < F.lit(int(batch_id)))
+    except AnalysisException:
+        return spark.createDataFrame([], _DAILY_TOTALS)
+    latest = written.agg(F.max(BATCH).alias("_latest"))
+    return written.join(F.broadcast(latest), written[BATCH] == latest["_latest"]).select(
+        "date", "tweets", "bot_tweets", "bot_retweets"
+    )
 
 
 def read_daily_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return report.by_period(read_latest_snapshot(spark, f"{out_dir}/daily_bot_report"))
+    """The daily bot report from the newest per-day totals."""
+    totals = read_latest_snapshot(spark, f"{out_dir}/daily_totals").where(F.col("tweets") > 0)
+    return report.by_period(
+        totals.select(
+            "date",
+            percent(F.col("bot_tweets"), F.col("tweets")).alias("percent_bots"),
+            percent(F.col("bot_retweets"), F.col("bot_tweets")).alias("bot_retweet_pcnt"),
+        )
+    )
 
 
 def hourly_bot_share_watermarked(

@@ -83,3 +83,40 @@ def test_watermarked_hourly_share_counts_each_tweet_once(spark, folder):
     assert hourly.count() > 0
     assert hourly.groupBy("hour_start").count().where("count > 1").count() == 0
     assert all(0 <= r.percent_bots <= 100 for r in hourly.collect())
+
+
+def test_later_found_answer_replaces_earlier_one_across_batches(spark):
+    import datetime as dt
+
+    landing, out, ck = _dirs()
+    # Made-up lookups: a rate-limited answer, then the found tweet, then a copy of it.
+    payload = (
+        '{"created_at": "Tue Mar 31 07:08:09 +0000 2020", "full_text": "RT @src: hi", "lang": "en", '
+        '"user": {"id": 7, "screen_name": "Bot_7"}}'
+    )
+    tid = "1244925427958636544"
+    batches = [
+        [(tid, dt.datetime(2020, 6, 10, 0, 0), 429, None)],
+        [(tid, dt.datetime(2020, 6, 11, 0, 0), 200, payload)],
+        [(tid, dt.datetime(2020, 6, 11, 0, 0), 200, payload), (tid, dt.datetime(2020, 6, 9, 0, 0), 404, None)],
+    ]
+    ids_ = spark.createDataFrame([(tid, "ids-2020-03-31-000.txt", 1), (tid, "ids-2020-04-01-000.txt", 5)],
+                                 "tweet_id string, source_file string, line_no bigint")
+    scores = spark.createDataFrame([("bot_7", 0.9, 1, 1)], "name_key string, english_score double, requests bigint, scored_requests bigint")
+    reports = []
+    for rows in batches:
+        stage = tempfile.mkdtemp(prefix="stage-", dir="/tmp") + "/p"
+        spark.createDataFrame(rows, "tweet_id string, requested_at timestamp, http_status int, payload string").coalesce(1).write.parquet(stage)
+        os.makedirs(landing, exist_ok=True)
+        for p in glob.glob(f"{stage}/part-*.parquet"):
+            os.rename(p, os.path.join(landing, os.path.basename(p)))
+        streams.daily_report_stream(spark, landing, ids_, scores, out, ck).awaitTermination()
+        try:
+            reports.append([tuple(r) for r in streams.read_daily_report(spark, out).collect()])
+        except Exception:
+            reports.append([])
+    assert reports[0] == []
+    assert reports[1] == [(dt.date(2020, 3, 31), 100.0, 100.0)]
+    assert reports[2] == reports[1]
+    totals = streams.read_latest_snapshot(spark, f"{out}/daily_totals").collect()
+    assert [(r.tweets, r.bot_tweets, r.bot_retweets) for r in totals] == [(2, 2, 2)]
