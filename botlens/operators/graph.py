@@ -1,13 +1,16 @@
 """Coordinated retweeting: accounts linked by retweeting one source in the same minute.
 
 The links form a bipartite graph between accounts and (source, minute)
-groups. Clusters are its connected components, found by iterative minimum
-label propagation over the (account, group) edges: every group takes the
-smallest label of its members, every account the smallest label of its
-groups. A group of k accounts costs k edges, never k * k pairs, and a hot
-group is an ordinary aggregation key (partial aggregation, then adaptive skew
-handling in the join back). Lineage is cut after every round with a reliable
-checkpoint into the shared checkpoint folder.
+groups. Each group is first turned into a star around its smallest member
+(k - 1 edges for k accounts, never k * k pairs), which keeps the components.
+Components of that account graph are found by alternating the large-star and
+small-star steps of Kiveris et al. ("Connected Components in MapReduce and
+Beyond", SoCC 2014): each step is one aggregation and one join, the number of
+rounds grows with the logarithm of the component size, and at the end every
+component is a star around its smallest account. A hot group or hub account is
+an ordinary aggregation key (partial aggregation, then adaptive skew handling
+in the join). Lineage is cut after every round by writing the edges as a table
+in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from botlens.functions.common import name_key
 from botlens.operators.accounts import retweet_sources
-from botlens.session import shared_dir
+from botlens.session import materialize
 
 
 def retweet_groups(english: DataFrame) -> DataFrame:
@@ -35,28 +38,67 @@ def retweet_groups(english: DataFrame) -> DataFrame:
     return edges.join(sizes.where(F.col("_members") >= 2).select("group"), "group")
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = _both_ways(edges)
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    neighbours = down.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    itself = smallest.select("u", F.col("m").alias("v"))
+    return neighbours.unionByName(itself)
+
+
+def _normalised(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (larger, smaller) pairs, without self-loops or repeats."""
+    return (
+        edges.where(F.col("u") != F.col("v"))
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .distinct()
+    )
+
+
+def _unsettled(edges: DataFrame) -> int:
+    """How many nodes still break the star shape (0 once every component is a star).
+
+    With edges stored as (larger, smaller), components are stars around their
+    smallest node exactly when no node is both a leaf and a centre and no leaf
+    has two edges.
+    """
+    roles = edges.select(F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    bad = per_node.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    return bad.count()
+
+
 def connected_components(edges: DataFrame, node: str = "name_key", group: str = "group") -> DataFrame:
-    """Smallest node of each node's component in a node-group bipartite graph.
+    """(node, label): the smallest node of each node's component in a node-group bipartite graph.
 
-    Iterates until no label changes; each round's test is a single count.
+    Each round is a large-star and a small-star step, checkpointed once; the
+    loop ends when the edges form stars around each component's smallest node,
+    tested with one aggregation.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select(node, group).checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    while True:
-        group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("_gl"))
-        offered = edges.join(group_label, group).groupBy(node).agg(F.min("_gl").alias("_offer"))
-        updated = (
-            labels.join(offered, node, "left")
-            .select(node, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-                    (F.col("_offer") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+    pairs = materialize(edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), "cc-pairs")
+    centre = pairs.groupBy("g").agg(F.min("n").alias("c"))
+    current = materialize(_normalised(pairs.join(centre, "g").select(F.col("n").alias("u"), F.col("c").alias("v"))), "cc-edges")
+    while _unsettled(current) > 0:
+        current = materialize(_normalised(_small_star(_normalised(_large_star(current)))), "cc-edges")
+    members = pairs.select(F.col("n").alias("u")).distinct()
+    label = current.groupBy("u").agg(F.min("v").alias("_m"))
+    return members.join(label, "u", "left").select(
+        F.col("u").alias(node), F.coalesce(F.col("_m"), F.col("u")).alias("label")
+    )
 
 
 def coordinated_retweet_clusters(english: DataFrame) -> DataFrame:

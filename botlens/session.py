@@ -65,3 +65,14 @@ def cluster_settings(total_cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": "256m",
     }
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    Cuts the lineage in one job: unlike ``DataFrame.checkpoint()``, which computes
+    an unpersisted plan once to count it and again to save it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -115,3 +115,19 @@ def test_retweet_clusters_match_union_find(spark, data_root):
     want = _components(edges)
     got = {r.name_key: (r.cluster, r.cluster_size) for r in graph.coordinated_retweet_clusters(english).collect()}
     assert got == want
+
+
+def test_connected_components_long_chain_and_hub(spark):
+    # A made-up chain of 60 accounts through overlapping groups, listed in a
+    # scrambled order, plus a hub group joining 40 accounts and a separate pair.
+    names = [f"acc{(i * 37) % 60:02d}" for i in range(60)]
+    edges = []
+    for i in range(59):
+        edges += [(names[i], f"chain{i}"), (names[i + 1], f"chain{i}")]
+    edges += [(f"hub{i:02d}", "hub") for i in range(40)]
+    edges += [("hub00", "bridge"), ("acc59", "bridge"), ("p1", "pair"), ("p2", "pair"), ("solo", "alone")]
+    df = spark.createDataFrame(edges, "name_key string, group string")
+    sizes = df.groupBy("group").agg(F.count("*").alias("n")).where("n >= 2").select("group")
+    got = {r.name_key: r.label for r in graph.connected_components(df.join(sizes, "group")).collect()}
+    want = _components(edges)
+    assert got == {k: v[0] for k, v in want.items()}
