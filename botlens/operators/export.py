@@ -98,11 +98,22 @@ def export_rejections(export_lines: DataFrame, header: bool = True) -> DataFrame
 
 
 def _store_pick(clean: DataFrame) -> DataFrame:
-    """One target row per tweet_id: highest score, then latest date, then smallest name."""
-    w = Window.partitionBy("tweet_id").orderBy(
-        F.col("bot_score").desc_nulls_last(), F.col("date").desc_nulls_last(), F.col("screen_name").asc_nulls_last()
+    """One target row per tweet_id: highest score, then latest date, then smallest name.
+
+    An aggregation with a partial step, so repeated copies of one line collapse
+    map-side however many reruns appended them.
+    """
+    order = F.struct(
+        F.col("bot_score").isNull(),
+        -F.col("bot_score"),
+        F.col("date").isNull(),
+        -F.unix_date("date"),
+        F.col("screen_name").isNull(),
+        F.col("screen_name"),
     )
-    return clean.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    cols = [c for c in clean.columns if c != "tweet_id"]
+    best = clean.groupBy("tweet_id").agg(F.min_by(F.struct(*cols), order).alias("_best"))
+    return best.select("tweet_id", *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def export_reconciliation(clean: DataFrame, scored: DataFrame) -> DataFrame:

@@ -29,13 +29,12 @@ def lookup_summary(status_lookups: DataFrame) -> DataFrame:
     """Per requested tweet ID: attempts, the final answer and the latest status.
 
     The final answer is the latest 200 with a payload, else the latest row of
-    any kind. An ID has few rows (one lookup plus the odd retry), so a map-side
-    partial aggregate would sort every row only to save almost nothing; the
-    rows are hash-partitioned by tweet_id first, and one sort per partition
-    serves the whole aggregation. Tweet IDs are uniform, so no key is hot.
+    any kind. The aggregation runs a partial step before the shuffle, so even
+    if one ID's retries or copies made up a large share of the table they
+    would collapse map-side instead of landing in one task.
     """
     found_row = F.coalesce((F.col("http_status") == F.lit(200)) & F.col("payload").isNotNull(), F.lit(False))
-    agg = status_lookups.repartition("tweet_id").groupBy("tweet_id").agg(
+    agg = status_lookups.groupBy("tweet_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max_by(
             F.struct("http_status", "requested_at", "payload"),

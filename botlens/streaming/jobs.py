@@ -168,13 +168,19 @@ def _advance_final(key, batches, state):
 
     The final answer is the latest found one, else the latest one. Answers
     that do not beat the stored final (older, or a copy of the same request)
-    change nothing and emit nothing.
+    change nothing and emit nothing. Chunks of the group are folded one at a
+    time, so memory stays bounded however many answers one ID receives.
     """
     import pandas as pd
 
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_found", "requested_at"], kind="stable")
-    best = tuple(_plain(rows.iloc[-1][c]) for c in _FINAL_FIELDS)
+    best = None
+    for chunk in batches:
+        top = chunk.sort_values(["_found", "requested_at"], kind="stable").iloc[-1]
+        candidate = tuple(_plain(top[c]) for c in _FINAL_FIELDS)
+        if best is None or (bool(candidate[0]), candidate[1]) > (bool(best[0]), best[1]):
+            best = candidate
+    if best is None:
+        return
     out = []
     if state.exists:
         old = state.get
