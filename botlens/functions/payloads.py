@@ -55,21 +55,53 @@ def twitter_time(text: Column) -> Column:
 # ---------------------------------------------------------------- dump layout
 
 
+def blank_retweet(payload: Column) -> Column:
+    """The dump with its outer ``retweeted_status={...}`` object replaced by '#'."""
+    return F.regexp_replace(payload, rf"(^\{{|, )retweeted_status={_OBJECT}", "$1retweeted_status=#")
+
+
+def blank_user(no_retweet: Column) -> Column:
+    """The output of ``blank_retweet`` with its outer ``user={...}`` object replaced by '#'."""
+    return F.regexp_replace(no_retweet, rf"(^\{{|, )user={_OBJECT}", "$1user=#")
+
+
 def dump_outer(payload: Column) -> Column:
     """The dump with its nested ``retweeted_status`` and ``user`` objects blanked.
 
     What remains holds only the outer entries, so an entry lookup on it can
     never pick up a key from inside a nested object.
     """
-    no_retweet = F.regexp_replace(payload, rf"(^\{{|, )retweeted_status={_OBJECT}", "$1retweeted_status=#")
-    return F.regexp_replace(no_retweet, rf"(^\{{|, )user={_OBJECT}", "$1user=#")
+    return blank_user(blank_retweet(payload))
+
+
+def user_object(no_retweet: Column) -> Column:
+    """The outer ``user={...}`` object of a ``blank_retweet`` output, braces included.
+
+    '' when the dump has no outer user object; a found object always starts
+    with '{', so the two cannot be confused.
+    """
+    return F.regexp_extract(no_retweet, rf"(?:^\{{|, )user=({_OBJECT})", 1)
 
 
 def dump_user(payload: Column) -> Column:
     """The outer ``user={...}`` object of a dump, braces included; null if absent."""
-    no_retweet = F.regexp_replace(payload, rf"(^\{{|, )retweeted_status={_OBJECT}", "$1retweeted_status=#")
-    pattern = rf"(?:^\{{|, )user=({_OBJECT})"
-    return F.when(no_retweet.rlike(pattern), F.regexp_extract(no_retweet, pattern, 1))
+    found = user_object(blank_retweet(payload))
+    return F.when(found != F.lit(""), found)
+
+
+def marked_entry(obj: Column, key: str) -> Column:
+    """Entry ``key`` of a dump object in one regex pass, as '=' followed by its value.
+
+    '' when the entry is absent, '=' when it is present but empty or never
+    closed. ``unmark`` turns the result into the value or null; keeping the
+    two steps in separate projections lets each regex run once per row.
+    """
+    return F.regexp_extract(obj, rf"(?s)(?:^\{{|, ){key}(=(?:.*?(?={_ENTRY_END}))?)", 1)
+
+
+def unmark(marked: Column) -> Column:
+    """The value of a ``marked_entry`` result: null when absent, else the text after '='."""
+    return F.when(marked != F.lit(""), F.substring(marked, 2, 1 << 30))
 
 
 def dump_entry(obj: Column, key: str) -> Column:

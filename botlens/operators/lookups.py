@@ -88,33 +88,49 @@ def parse_payloads(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = list(keep or [])
     payload = F.col("payload")
     json_form = payload.startswith('{"')
-    outer = F.when(~json_form, P.dump_outer(payload))
-    user = F.when(~json_form, P.dump_user(payload))
-    step = rows.select(
-        "tweet_id",
-        *keep,
-        P.payload_form(payload).alias("payload_form"),
-        F.when(json_form, P.parse_json_status(payload)).alias("_j"),
-        outer.alias("_o"),
-        user.alias("_u"),
-    ).withColumns(
-        {"_oc": P.dump_entry(F.col("_o"), "created_at"), "_uc": P.dump_entry(F.col("_u"), "created_at")}
+    # Dumps are read in layers so that each regular expression runs once per
+    # row: the retweet object is blanked once and shared by the outer and user
+    # objects, each entry is found in one pass, and its marker is stripped in
+    # the next projection. Every layer keeps the previous one's strings as
+    # columns, which Catalyst does not inline into their several uses.
+    step = (
+        rows.select(
+            "tweet_id",
+            *keep,
+            P.payload_form(payload).alias("payload_form"),
+            F.when(json_form, P.parse_json_status(payload)).alias("_j"),
+            F.when(~json_form, P.blank_retweet(payload)).alias("_nr"),
+        )
+        .withColumns({"_o": P.blank_user(F.col("_nr")), "_u": P.user_object(F.col("_nr"))})
+        .withColumns(
+            {
+                "_oc": P.marked_entry(F.col("_o"), "created_at"),
+                "_ot": P.marked_entry(F.col("_o"), "text"),
+                "_ol": P.marked_entry(F.col("_o"), "lang"),
+                "_uc": P.marked_entry(F.col("_u"), "created_at"),
+                "_un": P.marked_entry(F.col("_u"), "screen_name"),
+                "_ui": P.marked_entry(F.col("_u"), "id"),
+            }
+        )
     )
     is_json = F.col("payload_form") == "json"
-    text = F.when(is_json, F.coalesce(F.col("_j.full_text"), F.col("_j.text"))).otherwise(
-        P.dump_entry(F.col("_o"), "text")
+    step = step.withColumns(
+        {
+            "_text": F.when(is_json, F.coalesce(F.col("_j.full_text"), F.col("_j.text"))).otherwise(
+                P.unmark(F.col("_ot"))
+            ),
+            "_oc": P.unmark(F.col("_oc")),
+            "_uc": P.unmark(F.col("_uc")),
+        }
     )
+    text = F.col("_text")
     fields = F.struct(
         F.col("payload_form").alias("payload_form"),
-        F.when(is_json, F.col("_j.lang")).otherwise(P.dump_entry(F.col("_o"), "lang")).alias("lang"),
+        F.when(is_json, F.col("_j.lang")).otherwise(P.unmark(F.col("_ol"))).alias("lang"),
         text.alias("text"),
         F.when(is_json, F.col("_j.source")).alias("source"),
-        F.when(is_json, F.col("_j.user.screen_name"))
-        .otherwise(P.dump_entry(F.col("_u"), "screen_name"))
-        .alias("screen_name"),
-        F.when(is_json, F.col("_j.user.id"))
-        .otherwise(P.dump_entry(F.col("_u"), "id").try_cast("bigint"))
-        .alias("user_id"),
+        F.when(is_json, F.col("_j.user.screen_name")).otherwise(P.unmark(F.col("_un"))).alias("screen_name"),
+        F.when(is_json, F.col("_j.user.id")).otherwise(P.unmark(F.col("_ui")).try_cast("bigint")).alias("user_id"),
         F.when(is_json, P.twitter_time(F.col("_j.created_at"))).otherwise(P.calendar_time(F.col("_oc"))).alias("created_at"),
         F.when(is_json, P.twitter_time(F.col("_j.user.created_at")))
         .otherwise(P.calendar_time(F.col("_uc")))

@@ -75,6 +75,39 @@ def test_dump_entry_absent_and_empty(spark):
     assert (row.empty, row.absent, row.exact_key) == ("", None, "a")
 
 
+@pytest.mark.parametrize(
+    "obj",
+    [
+        "{text=, lang=en}",
+        "{lang=en}",
+        "{context=x, text=a, lang=en}",
+        "{text=a, b, c, lang=en}",
+        "{lang=en, text=never closed",
+        "{text=first, text=second}",
+        "{text=multi\nline, id=1}",
+        "{user=#, text=x=y}",
+        "",
+        None,
+    ],
+)
+def test_marked_entry_matches_dump_entry(spark, obj):
+    row = spark.range(1).select(
+        payloads.dump_entry(F.lit(obj).cast("string"), "text").alias("two_pass"),
+        payloads.unmark(payloads.marked_entry(F.lit(obj).cast("string"), "text")).alias("one_pass"),
+    ).first()
+    assert row.one_pass == row.two_pass
+
+
+def test_user_object_of_blanked_retweet(spark):
+    dump = "{retweeted_status={text=t, user={screen_name=src}}, user={id=7, screen_name=me}, text=RT x}"
+    row = spark.range(1).select(
+        payloads.user_object(payloads.blank_retweet(F.lit(dump))).alias("user"),
+        payloads.user_object(F.lit("{text=no user}")).alias("none"),
+        payloads.dump_user(F.lit("{text=no user}")).alias("null_user"),
+    ).first()
+    assert (row.user, row.none, row.null_user) == ("{id=7, screen_name=me}", "", None)
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [("RT @a: x", True), ("RTX launch", True), ("rt hello", False), ("#RT tag", False), (None, False)],
