@@ -123,10 +123,13 @@ def account_bursts(
     """Runs of one account's tweets with no gap over ``gap_seconds``, of ``min_tweets`` or more.
 
     The ordered scan is split into (account, time bucket) partitions, so a hot
-    account spreads over many tasks. The gap before the first tweet of a bucket
-    comes from the last tweet of the account's previous non-empty bucket, and
-    burst numbers are carried across buckets with a prefix sum over the small
-    per-bucket table, so the result equals one scan over each whole account.
+    account spreads over many tasks. Each bucket's tweets collapse into
+    segments (maximal runs inside the bucket) without another shuffle; the
+    segments of one account are then chained in time order, joining a
+    bucket's first segment to the previous one when the gap allows. Segments
+    are separated by more than ``gap_seconds``, so an account has at most
+    (span of the data / ``gap_seconds``) of them however many tweets it
+    writes, and no step joins the tweets back to a table derived from them.
     """
     tweets = (
         scored.where(F.col("screen_name").isNotNull() & F.col("posted_at").isNotNull())
@@ -135,40 +138,35 @@ def account_bursts(
         .withColumn("_s", F.unix_seconds("posted_at"))
         .withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_seconds)))
     )
-    # Within a bucket: a tweet after the first starts a burst when its gap exceeds the limit.
+    # Within a bucket: a tweet after the first starts a new segment when its gap exceeds the limit.
     in_bucket = Window.partitionBy("name_key", "_b").orderBy("_s", "tweet_id")
     gap = F.col("_s") - F.lag("_s").over(in_bucket)
-    tweets = tweets.withColumn("_starts", F.when(gap > F.lit(gap_seconds), F.lit(1)).otherwise(F.lit(0)))
-    tweets = tweets.withColumn(
-        "_local", F.sum("_starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    # Across buckets (one row per account and hour): does the bucket's first tweet start a
-    # burst, and how many bursts began in the account's earlier buckets?
-    buckets = tweets.groupBy("name_key", "_b").agg(
-        F.min("_s").alias("_first"), F.max("_s").alias("_last"), F.sum("_starts").alias("_inner")
-    )
-    by_bucket = Window.partitionBy("name_key").orderBy("_b")
-    prev_last = F.lag("_last").over(by_bucket)
-    buckets = buckets.withColumn(
-        "_first_starts",
-        F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_seconds)), F.lit(1)).otherwise(F.lit(0)),
-    )
-    buckets = buckets.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum(F.col("_first_starts") + F.col("_inner")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    numbered = tweets.join(buckets.select("name_key", "_b", "_before", "_first_starts"), ["name_key", "_b"]).withColumn(
-        "_burst", F.col("_before") + F.col("_first_starts") + F.col("_local")
+    starts = F.when(gap > F.lit(gap_seconds), F.lit(1)).otherwise(F.lit(0))
+    tweets = tweets.withColumn("_seg", F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Grouping keys extend the window's, so this aggregation reuses its partitioning.
+    segments = tweets.groupBy("name_key", "_b", "_seg").agg(
+        F.min("_s").alias("_first"),
+        F.max("_s").alias("_last"),
+        F.min("posted_at").alias("_start"),
+        F.max("posted_at").alias("_end"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    # Across segments of one account, in time order: a segment starts a burst unless it
+    # follows the previous one within the limit (possible only for a bucket's first segment).
+    in_account = Window.partitionBy("name_key").orderBy("_b", "_seg")
+    prev_last = F.lag("_last").over(in_account)
+    new_burst = F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_seconds)), F.lit(1)).otherwise(
+        F.lit(0)
+    )
+    numbered = segments.withColumn(
+        "_burst", F.sum(new_burst).over(in_account.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     bursts = (
         numbered.groupBy("name_key", "_burst")
         .agg(
-            F.min("posted_at").alias("burst_start"),
-            F.max("posted_at").alias("burst_end"),
-            F.count(F.lit(1)).cast("bigint").alias("tweets"),
+            F.min("_start").alias("burst_start"),
+            F.max("_end").alias("burst_end"),
+            F.sum("_n").cast("bigint").alias("tweets"),
         )
         .where(F.col("tweets") >= min_tweets)
     )
