@@ -22,17 +22,27 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, stores and stream checkpoints.
 
-    Raises when it is unset: a machine-local fallback would break on a cluster.
+    ``spark.checkpoint.dir`` when the session was started with it; otherwise
+    the checkpoint folder already set on the SparkContext with
+    ``setCheckpointDir`` (``spark.checkpoint.dir`` cannot be changed once the
+    context runs). Raises when neither is set: a machine-local fallback would
+    break on a cluster.
     """
+    sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder all executors share"
-        )
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError(
+        f"{CHECKPOINT_CONF} is not set and the SparkContext has no checkpoint folder; "
+        "point either at a folder all executors share"
+    )
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
