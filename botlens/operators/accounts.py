@@ -89,6 +89,44 @@ def daily_distinct_bot_accounts(clean: DataFrame, threshold: float = BOT_THRESHO
     )
 
 
+def new_bot_accounts_daily(clean: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
+    """Per date: active accounts, accounts seen for the first time, how many of those
+    are likely bots, and running totals of both.
+
+    Rows collapse to one per (date, account) first, map-side for hot accounts.
+    A window over each account's rows (at most one per day, so a hot account
+    stays small) gives its first date and bot flag, and one aggregation by
+    date counts active and new accounts together. The running totals are taken
+    over the per-date table, one row per day whatever the data volume, so its
+    single ordered window stays small.
+    """
+    per = clean.groupBy("date", name_key("screen_name").alias("name_key")).agg(
+        F.max(is_bot("bot_score", threshold)).alias("_bot")
+    )
+    account = Window.partitionBy("name_key")
+    first = F.col("date") == F.min("date").over(account)
+    days = (
+        per.withColumn("_first", first)
+        .withColumn("_bot", F.max("_bot").over(account))
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("accounts"),
+            count_where(F.col("_first")).alias("new_accounts"),
+            count_where(F.col("_first") & F.col("_bot")).alias("new_bot_accounts"),
+        )
+    )
+    to_date = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "date",
+        "accounts",
+        "new_accounts",
+        "new_bot_accounts",
+        F.sum("new_accounts").over(to_date).cast("bigint").alias("total_accounts"),
+        F.sum("new_bot_accounts").over(to_date).cast("bigint").alias("total_bot_accounts"),
+        percent(F.col("new_bot_accounts"), F.col("new_accounts")).alias("percent_bots_among_new"),
+    )
+
+
 def hot_account_share(clean: DataFrame, top_n: int = 10) -> DataFrame:
     """Per date, the share of rows from the most active account and the top ``top_n``.
 

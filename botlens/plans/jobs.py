@@ -237,6 +237,11 @@ def daily_distinct_bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     return accounts.daily_distinct_bot_accounts(inputs.clean(spark, data_dir))
 
 
+def new_bot_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, accounts seen for the first time, the likely bots among them, and running totals."""
+    return accounts.new_bot_accounts_daily(inputs.clean(spark, data_dir))
+
+
 def hot_account_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how concentrated posting is in the most active accounts."""
     return accounts.hot_account_share(inputs.clean(spark, data_dir))

@@ -548,6 +548,21 @@ DAILY_DISTINCT_BOT_ACCOUNTS_SQL = (
          {_pct('bot_accounts', 'accounts')} AS percent_bot_accounts FROM d"""
 )
 
+NEW_BOT_ACCOUNTS_DAILY_SQL = (
+    _CHAIN
+    + f""" , per AS (SELECT date, {_NAME_KEY} AS name_key, max(bot_score >= 0.43) AS bot FROM clean GROUP BY 1, 2),
+  firsts AS (SELECT name_key, min(date) AS date, max(bot) AS bot FROM per GROUP BY 1),
+  n AS (SELECT date, count(*) AS new_accounts, count(*) FILTER (WHERE bot) AS new_bot_accounts FROM firsts GROUP BY 1),
+  a AS (SELECT date, count(*) AS accounts FROM per GROUP BY 1),
+  j AS (SELECT a.date, a.accounts, coalesce(n.new_accounts, 0) AS new_accounts,
+               coalesce(n.new_bot_accounts, 0) AS new_bot_accounts FROM a LEFT JOIN n USING (date))
+  SELECT date, CAST(accounts AS BIGINT) AS accounts, CAST(new_accounts AS BIGINT) AS new_accounts,
+         CAST(new_bot_accounts AS BIGINT) AS new_bot_accounts,
+         CAST(sum(new_accounts) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_accounts,
+         CAST(sum(new_bot_accounts) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_bot_accounts,
+         {_pct('new_bot_accounts', 'new_accounts')} AS percent_bots_among_new FROM j"""
+)
+
 HOT_ACCOUNT_SHARE_SQL = (
     _CHAIN
     + f""" , per AS (SELECT date, {_NAME_KEY} AS name_key, count(*) AS n FROM clean GROUP BY 1, 2),
