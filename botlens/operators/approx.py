@@ -44,12 +44,14 @@ def approx_top_accounts(scored: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per account is a hash aggregate with a map-side partial step, so
     each task ships at most one row per account it saw; the counts are exact,
-    which is within any approximation bound. The total is a one-row aggregate,
-    broadcast to compare against.
+    which is within any approximation bound. The total is the sum of those
+    counts, a one-row aggregate broadcast to compare against; taking it from
+    the counts rather than the rows lets both branches share the shuffle above
+    the payload parse, so the lookups are parsed once.
     """
     rows = scored.where(F.col("screen_name").isNotNull()).select(name_key("screen_name").alias("name_key"))
     counts = rows.groupBy("name_key").agg(F.count(F.lit(1)).cast("bigint").alias("approx_tweets"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = counts.agg(F.sum("approx_tweets").alias("_total")).withColumn("_one", F.lit(1))
     return (
         counts.withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")
