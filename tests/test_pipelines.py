@@ -59,10 +59,12 @@ def test_tsv_export_round_trip_reproduces_the_report(spark, sf, id_files):
     fields = pipelines.export_store_tsv(spark, store_rows, f"{scratch}/export")
     assert fields.count() == store_rows.count()
     # Every score reads back to the same 32-bit float; nulls are written as \N.
-    import numpy as np
-
-    for r in fields.where("bot_score <> '\\\\N'").limit(500).collect():
-        assert np.float32(float(r.bot_score)) == np.float32(float(r.bot_score))
+    back = fields.select(
+        "tweet_id", F.when(F.col("bot_score") != F.lit("\\N"), F.col("bot_score").cast("float")).alias("score")
+    )
+    kept = store_rows.select("tweet_id", F.col("score").cast("float").alias("score"))
+    assert back.exceptAll(kept).count() == 0
+    assert kept.exceptAll(back).count() == 0
     from_export = pipelines.report_from_export_files(spark, f"{scratch}/export/*.csv", f"{scratch}/rep", month_offset=0)
     direct = report.daily_bot_report(inputs.clean(spark, sf))
     a, b = spark_rows(from_export), spark_rows(direct)
