@@ -131,17 +131,18 @@ def test_upsert_replaces_stale_rows_and_is_idempotent(spark, sf):
 def test_jdbc_store_on_embedded_derby(spark, sf):
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-', dir='/tmp')}/db;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    rows = stores.to_store_layout(jobs.scored_tweets(spark, sf)).limit(200)
+    rows = stores.to_store_layout(jobs.scored_tweets(spark, sf))
+    n = rows.count()
     run = stores.append_jdbc(rows, url, "tweets", props)
     stores.append_jdbc(rows, url, "tweets", props)
     back = stores.read_jdbc_store(spark, url, "tweets", props)
-    assert back.count() == 400
+    assert n > 0 and back.count() == 2 * n
     # The embedded database stores strings as CLOBs, which it cannot compare, so no pushdown.
     one_run = stores.read_jdbc_store(spark, url, "tweets", props, run, push_down=False)
     assert spark_rows(one_run) == spark_rows(rows)
     out = tempfile.mkdtemp(prefix="jdbc-export-", dir="/tmp") + "/tsv"
     tsv.export_jdbc_table(spark, url, "tweets", out, props)
-    assert tsv.read_tsv_fields(spark, out).count() == 400
+    assert tsv.read_tsv_fields(spark, out).count() == 2 * n
 
 
 def test_combined_series_equal_the_fused_report(spark, sf):
