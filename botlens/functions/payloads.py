@@ -126,7 +126,8 @@ def calendar_time(calendar: Column) -> Column:
     """
     zone = F.regexp_extract(calendar, r'ZoneInfo\[id="([^"]*)"', 1)
     month = _calendar_field(calendar, "MONTH")
-    month1 = F.when(month != F.lit(""), (month.cast("int") + F.lit(1)).cast("string"))
+    # try_ forms: a corrupt MONTH (empty, or too long for an int) gives null, not a failed job.
+    month1 = F.try_add(month.try_cast("int"), F.lit(1)).cast("string")
     parts = [
         F.lpad(_calendar_field(calendar, "YEAR"), 4, "0"),
         F.lit("-"),

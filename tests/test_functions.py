@@ -66,6 +66,14 @@ def test_calendar_time(spark, zone, year, month, day, expected):
     assert got == expected
 
 
+def test_calendar_with_corrupt_month_gives_null(spark):
+    # Made-up corrupt calendars: an empty month and one too long for an int.
+    cals = [CAL.format(zone="Etc/UTC", y=2020, m=m, d=3) for m in ("", "99999999999")]
+    got = [r.t for r in spark.createDataFrame([(c,) for c in cals], "c string").select(
+        payloads.calendar_time(F.col("c")).alias("t")).collect()]
+    assert got == [None, None]
+
+
 def test_dump_entry_absent_and_empty(spark):
     row = spark.range(1).select(
         payloads.dump_entry(F.lit("{text=, lang=en}"), "text").alias("empty"),
