@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botlens.llm import bpe, exact_duplicates, mixing, near_duplicates, quality
+from botlens.llm import bpe, exact_duplicates, fingerprints, mixing, near_duplicates, quality, scoring, toxicity, url_filter
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +52,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good, and whether it stays."""
     good = _table(spark, data_dir, "labels").where("quality = 1")
     return quality.judge(_table(spark, data_dir, "documents"), good)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out (one in five, by crc32 of doc_id)."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    model = toxicity.fit(*toxicity.sample(docs, _table(spark, data_dir, "labels").where(~held_out)))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules above or by the reputation of its host."""
+    return url_filter.judge(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def next_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its spliced text, and how alike it is to that and to the next document."""
+    compared = fingerprints.compare_with_next(_table(spark, data_dir, "documents"))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under models learned from four fifths of them."""
+    return scoring.score(spark, f"{data_dir.rstrip('/')}/documents.parquet")
