@@ -60,7 +60,8 @@ def take_in(spark: SparkSession, path: str, store: str, digest_chars: int = 64,
     Each batch writes the state entries it changed to a folder of its own, so
     a batch that runs again after a failure replaces itself.
     """
-    files = spark.readStream.schema(SCHEMA).option("maxBytesPerTrigger", bytes_a_batch).parquet(path)
+    either = f"{path[:-1]}[{path[-1]}]"  # a stream reads a single file only by a pattern
+    files = spark.readStream.schema(SCHEMA).option("maxBytesPerTrigger", bytes_a_batch).parquet(either)
     located = files.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     text = F.coalesce("text", F.lit(""))
     seen = (

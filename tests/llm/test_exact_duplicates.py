@@ -46,6 +46,12 @@ def test_empty_table_and_missing_ids(spark, documents, tmp_path):
     ]
 
 
+def test_a_single_file(spark, documents, tmp_path):
+    documents((1, "x"), (2, "x")).coalesce(1).write.parquet(str(tmp_path / "folder"))
+    file = next((tmp_path / "folder").glob("*.parquet"))
+    assert sorted((r.doc_id, r.kept) for r in exact.exact_duplicates(spark, str(file)).collect()) == [(1, False), (2, True)]
+
+
 def test_a_store_goes_on_with_new_files(spark, documents, tmp_path):
     path, store = str(tmp_path / "documents"), str(tmp_path / "store")
     documents((1, "x"), (2, "y")).write.parquet(path)
