@@ -60,19 +60,30 @@ def _located(spark: SparkSession, path: str) -> DataFrame:
     return docs.select(F.xxhash64("_metadata.file_path", place).alias("block"), "doc_id", "text", held_out.alias("held_out"))
 
 
+def _added(one: tuple[np.ndarray, ...] | None, other: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """Counts of distinct keys, summed where a key is in both: (keys, learned, seen)."""
+    if one is None:
+        return other
+    keys, learned, seen = (np.concatenate(pair) for pair in zip(one, other))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(learned[order], starts), np.add.reduceat(seen[order], starts)
+
+
 def corpus_keys(docs: DataFrame) -> DataFrame:
     """(block, key, learned, seen): n-grams and words of each block, with their counts in training texts and in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         waiting: dict[tuple[int, bool], list[np.ndarray]] = {}
+        counts: dict[int, tuple[np.ndarray, ...]] = {}
         size = 0
 
-        def counted() -> Iterator[pa.RecordBatch]:
+        def count() -> None:
             for (block, held_out), parts in waiting.items():
                 keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                columns = [np.full(len(keys), block), keys, np.zeros_like(n) if held_out else n, n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "key", "learned", "seen"])
+                counts[block] = _added(counts.get(block), (keys, np.zeros_like(n) if held_out else n, n))
             waiting.clear()
 
         for part in slices(batches):
@@ -82,9 +93,13 @@ def corpus_keys(docs: DataFrame) -> DataFrame:
                 waiting.setdefault((block, held_out), []).append(found)
                 size += len(found)
             if size > PENDING:
-                yield from counted()
+                count()
                 size = 0
-        yield from counted()
+        count()
+        for block, columns in counts.items():
+            columns = [np.full(len(columns[0]), block), *columns]
+            for start in range(0, len(columns[0]), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[start : start + 100_000]) for c in columns], ["block", "key", "learned", "seen"])
 
     return docs.mapInArrow(run, "block bigint, key bigint, learned bigint, seen bigint")
 
