@@ -10,6 +10,7 @@ weights over the sum of the larger ones.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -96,13 +97,14 @@ def splice(text: str, following: str) -> str:
     return text[: len(text) - cut] + following[:cut]
 
 
-SPLICED = "doc_id bigint, n_chars bigint, edited string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
+SPLICED = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _spliced(sampler: WeightedSampler, this: tuple[int, str], following: str, after: np.ndarray, own: np.ndarray) -> tuple:
     edited = splice(this[1], following)
     changed = sampler.fingerprint(edited)
-    return (this[0], len(this[1]), edited, own.tobytes(), changed.tobytes(), likeness(own, changed), likeness(own, after))
+    digest = hashlib.sha256(edited.encode()).hexdigest()
+    return (this[0], len(this[1]), digest, own.tobytes(), changed.tobytes(), likeness(own, changed), likeness(own, after))
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -112,8 +114,8 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of the text spliced with the next one in the order of doc_id.
 
-    (doc_id, n_chars, edited, fingerprint, edited_fingerprint, near_edited,
-    near_next). After the last document comes the first; a lone document is
+    (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next); ``splice`` makes the edited text itself. After the last document comes the first; a lone document is
     followed by itself. Rows without doc_id come first, and rows that share a
     doc_id follow each other in the order of their texts. A null text counts as
     empty, and two empty texts are alike.
@@ -121,7 +123,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     Documents are sorted into ranges of doc_id and each range is read once, row
     by row. Only the first and last document of each range meet in a last step.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited", pa.string()), ("fingerprint", pa.binary()), ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.binary()), ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
     with_end = schema.append(pa.field("end", pa.int32())).append(pa.field("text", pa.string()))
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,7 +75,7 @@ def next_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(
         "doc_id",
         "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
+        "edited_sha256",
         F.lower(F.hex("fingerprint")).alias("fingerprint"),
         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
         "near_edited",

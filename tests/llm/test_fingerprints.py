@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -44,11 +45,12 @@ def test_every_document_meets_the_next(documents, count):
     for at, n in enumerate(order):
         this, after = texts[n] or "", texts[order[(at + 1) % count]] or ""
         quarter = len(this) // 4
-        assert rows[n].edited == this[: len(this) - quarter] + after[:quarter] and rows[n].n_chars == len(this)
+        edited = this[: len(this) - quarter] + after[:quarter]
+        assert rows[n].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and rows[n].n_chars == len(this)
         own = sampler.fingerprint(this)
         assert rows[n].fingerprint == own.tobytes()
         assert rows[n].near_next == fp.likeness(own, sampler.fingerprint(after))
-        assert rows[n].near_edited == fp.likeness(own, sampler.fingerprint(rows[n].edited))
+        assert rows[n].near_edited == fp.likeness(own, sampler.fingerprint(edited))
 
 
 def test_empty_table_and_repeated_rows(documents):
