@@ -11,7 +11,7 @@ ID_EPOCH_MS = 1288834974657
 ID_TIME_SHIFT = 22
 
 # A well-formed tweet ID: 19 ASCII digits without a leading zero.
-VALID_ID_PATTERN = r"^[1-9][0-9]{18}$"
+VALID_ID_PATTERN = r"^[1-9][0-9]{18}\z"
 
 
 def trimmed_line(value: Column | str) -> Column:
@@ -28,7 +28,7 @@ def reject_reason(trimmed: Column) -> Column:
     """Why a trimmed line is not a tweet ID; null for a valid one."""
     return (
         F.when(trimmed == F.lit(""), F.lit("empty"))
-        .when(~trimmed.rlike(r"^[0-9]+$"), F.lit("not_digits"))
+        .when(~trimmed.rlike(r"^[0-9]+\z"), F.lit("not_digits"))
         .when(~trimmed.rlike(VALID_ID_PATTERN), F.lit("bad_number"))
     )
 

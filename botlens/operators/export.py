@@ -15,7 +15,7 @@ EXPORT_FIELDS = ("tweet_id", "screen_name", "retweet", "date", "bot_score")
 REPORT_START = "2020-01-01"
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _missing(c: Column) -> Column:
@@ -38,7 +38,7 @@ def _export_day(date_text: Column) -> Column:
 
 def _split(export_lines: DataFrame, header: bool) -> DataFrame:
     body = export_lines.where(F.col("line_no") > 1) if header else export_lines
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), r"\r\z", "")
     return body.withColumn("_fields", F.split(line, "\t", -1))
 
 

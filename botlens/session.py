@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -50,6 +51,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether reading failed only because no data was written to the folder yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def cluster_settings(total_cores: int) -> dict[str, str]:
     """Session settings for large runs, to pass to ``SparkSession.builder.config``.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botlens.session import use_utc
 from botlens.sources.text_files import read_numbered_lines
 from botlens.sources.store import STORE_COLUMNS, read_jdbc_store
 
@@ -39,6 +40,9 @@ def write_tsv(store: DataFrame, path: str) -> None:
         .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
         .option("lineSep", "\n")
+        .option("quote", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -54,4 +58,5 @@ def export_jdbc_table(
     spark: SparkSession, url: str, table: str, path: str, properties: dict[str, str] | None = None
 ) -> None:
     """Copy a result store kept in a database table to TSV files the report job reads."""
+    use_utc(spark)
     write_tsv(read_jdbc_store(spark, url, table, properties), path)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from botlens.functions.common import BOT_THRESHOLD, count_where, is_bot, name_key, percent
 from botlens.operators import enrich, ids, lookups, report
 from botlens.schemas import SCORE_LOOKUPS, STATUS_LOOKUPS
-from botlens.session import use_utc
+from botlens.session import nothing_written, use_utc
 from botlens.sources.text_files import WHOLE_FILE, number_lines
 
 BATCH = "batch_id"
@@ -255,7 +255,9 @@ def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     """Per-day totals written by the latest batch before ``batch_id`` (none before the first)."""
     try:
         written = spark.read.parquet(path).where(F.col(BATCH) < F.lit(int(batch_id)))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return spark.createDataFrame([], _DAILY_TOTALS)
     latest = written.agg(F.max(BATCH).alias("_latest"))
     return written.join(F.broadcast(latest), written[BATCH] == latest["_latest"]).select(
@@ -334,7 +336,9 @@ def read_hourly_bot_share(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/hourly_bot_share"
     try:
         return report.by_period(read_appended(spark, path), "hour_start")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return spark.createDataFrame([], HOURLY_SHARE)
 
 

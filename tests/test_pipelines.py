@@ -111,6 +111,17 @@ def test_resume_after_stop_and_crash(spark, sf, id_files):
     assert spark_rows(pipelines.read_resumable_store(spark, store)) == want
 
 
+def test_bounded_runs_finish(spark, sf, id_files):
+    store = tempfile.mkdtemp(prefix="resume-", dir="/tmp") + "/store"
+    files = len(os.listdir(id_files))
+    runs = 0
+    while pipelines.resume_ingest(spark, id_files, sf, store, files_per_batch=files // 5 + 1, max_batches=2):
+        runs += 1
+        assert runs <= 3
+    rows = spark_rows(pipelines.read_resumable_store(spark, store))
+    assert len(rows) == jobs.scored_tweets(spark, sf).count() == len({r[:2] for r in rows})
+
+
 def test_upsert_replaces_stale_rows_and_is_idempotent(spark, sf):
     name = "scored_store_test"
     path = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/t"
