@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from botlens.llm.text import slices
 
 #: What the tokenizer's white-space rule splits at: Unicode White_Space.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: str.split also splits at these, which are no white space for the tokenizer.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Pieces remembered by a task; forgetting them only costs time.

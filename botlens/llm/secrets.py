@@ -10,8 +10,7 @@ probability of being a real secret. Everything runs on Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -34,7 +33,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text", F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("_found"))
     found = found.where(F.size("_found") > 0).withColumn("_parts", F.split("text", CANDIDATE, -1))
     listed = found.select("doc_id", "source", "_parts", F.posexplode("_found").alias("number", "candidate"))
-    return listed.select(
+    near = listed.select(
         "doc_id",
         "source",
         "number",
@@ -42,6 +41,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.right(F.get("_parts", F.col("number")), F.lit(NEAR)).alias("before"),
         F.left(F.get("_parts", F.col("number") + 1), F.lit(NEAR)).alias("after"),
     )
+    return materialize(near, "secret-candidates")  # few rows, read several times
 
 
 def _share(pattern: str) -> Column:
