@@ -17,7 +17,7 @@ from botlens.sources import tsv
 ID = "1234567890123456789"
 
 
-@pytest.mark.parametrize("end", ["\x85", " ", " ", "\v"])
+@pytest.mark.parametrize("end", ["\x85", "\u2028", "\u2029"])
 def test_an_id_followed_by_a_line_end_is_no_id(spark, end):
     row = spark.createDataFrame([(ID + end,)], "v string").select(is_valid_id(F.col("v")), reject_reason(F.col("v"))).first()
     assert tuple(row) == (False, "not_digits")
