@@ -29,8 +29,8 @@ from botlens.session import materialize
 ORDER = 5
 #: Neighbouring rows that are scored by one task.
 BLOCK_ROWS = 8192
-#: n-grams and words collected before they are counted.
-PENDING = 4_000_000
+#: n-grams collected before they are counted.
+PENDING = 1_000_000
 END = b"\n"
 
 
@@ -76,30 +76,34 @@ def corpus_keys(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        waiting: dict[tuple[int, bool], list[np.ndarray]] = {}
-        counts: dict[int, tuple[np.ndarray, ...]] = {}
-        size = 0
-
-        def count() -> None:
-            for (block, held_out), parts in waiting.items():
-                keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                counts[block] = _added(counts.get(block), (keys, np.zeros_like(n) if held_out else n, n))
-            waiting.clear()
-
-        for part in slices(batches):
+        waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        counts, current, size = None, None, 0
+
+        def counted() -> tuple[np.ndarray, ...] | None:
+            total = counts
+            for held_out, parts in waiting.items():
+                if parts:
+                    keys, n = np.unique(np.concatenate(parts), return_counts=True)
+                    total = _added(total, (keys, np.zeros_like(n) if held_out else n, n))
+                    parts.clear()
+            return total
+
+        def finished(block: int, columns: tuple[np.ndarray, ...] | None) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(columns[0]) if columns else 0, 100_000):
+                part = [pa.array(c[start : start + 100_000]) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), block)), *part], ["block", "key", "learned", "seen"])
+
+        for part in slices(batches):  # rows of a block follow each other, so one block at a time is held
             for block, text, held_out in zip(*(part.column(i).to_pylist() for i in (0, 2, 3))):
+                if block != current:
+                    yield from finished(current, counted())
+                    counts, current, size = None, block, 0
                 tokens = words(text)
-                found = np.concatenate([ngrams(stream(tokens)), word_keys(hashes.of(tokens))])
-                waiting.setdefault((block, held_out), []).append(found)
-                size += len(found)
-            if size > PENDING:
-                count()
-                size = 0
-        count()
-        for block, columns in counts.items():
-            columns = [np.full(len(columns[0]), block), *columns]
-            for start in range(0, len(columns[0]), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[start : start + 100_000]) for c in columns], ["block", "key", "learned", "seen"])
+                waiting[held_out] += [ngrams(stream(tokens)), word_keys(hashes.of(tokens))]
+                size += len(waiting[held_out][-2])
+                if size > PENDING:
+                    counts, size = counted(), 0
+        yield from finished(current, counted())
 
     return docs.mapInArrow(run, "block bigint, key bigint, learned bigint, seen bigint")
 
