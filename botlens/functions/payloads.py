@@ -23,9 +23,27 @@ from botlens.schemas import JSON_STATUS
 # key, or at the closing brace of its object.
 _KEY = r"[A-Za-z_][A-Za-z0-9_]*"
 _ENTRY_END = rf"(?:, {_KEY}=|\}}$)"
-# A nested object with at most one further level of nesting inside it.
+# A nested object without braces in its texts, read as far as it goes when a dump is cut off or damaged.
 # Possessive quantifiers keep the JVM regex engine from recursing per character.
-_OBJECT = r"\{(?:[^{}]++|\{[^{}]*+\})*+\}"
+_SIMPLE_OBJECT = r"\{(?:[^{}]++|\{[^{}]*+\})*+\}"
+# Entries that hold what people typed; only these may contain braces of their own.
+_TYPED = "(?:text|full_text|name|description|location)="
+_PLAIN = rf"[^{{}},]*+(?:,(?! {_KEY}=)[^{{}},]*+)*+"
+#: Objects within objects that a dump is read to.
+_LEVELS = 5
+
+
+def _entry(levels: int) -> str:
+    """Pattern of one entry of a dump object, with at most ``levels`` objects inside each other."""
+    inner = rf"\{{(?:{_entry(levels - 1)}(?:, |(?=\}})))*\}}|" if levels else ""
+    return rf"(?:{_TYPED}(?s:.*?)|(?!{_TYPED}){_KEY}=(?:{inner}{_PLAIN}))(?=, {_KEY}=|\}})"
+
+
+# A brace in a typed text can look like the end of its object. An object is therefore
+# taken only where the entries after it, too, can be read up to the end of the dump.
+_ENTRY = _entry(_LEVELS)
+_BEFORE = rf"^\{{(?:{_ENTRY}, )*?|, "
+_OBJECT = rf"\{{(?:{_ENTRY}(?:, |(?=\}})))*\}}(?=(?:, {_ENTRY})*\}}$)|{_SIMPLE_OBJECT}"
 
 
 def payload_form(payload: Column | str) -> Column:
@@ -57,12 +75,13 @@ def twitter_time(text: Column) -> Column:
 
 def blank_retweet(payload: Column) -> Column:
     """The dump with its outer ``retweeted_status={...}`` object replaced by '#'."""
-    return F.regexp_replace(payload, rf"(^\{{|, )retweeted_status={_OBJECT}", "$1retweeted_status=#")
+    blanked = F.regexp_replace(payload, rf"({_BEFORE})retweeted_status=(?:{_OBJECT})", "$1retweeted_status=#")
+    return F.when(payload.contains("retweeted_status="), blanked).otherwise(payload)
 
 
 def blank_user(no_retweet: Column) -> Column:
     """The output of ``blank_retweet`` with its outer ``user={...}`` object replaced by '#'."""
-    return F.regexp_replace(no_retweet, rf"(^\{{|, )user={_OBJECT}", "$1user=#")
+    return F.regexp_replace(no_retweet, rf"({_BEFORE})user=(?:{_OBJECT})", "$1user=#")
 
 
 def dump_outer(payload: Column) -> Column:
@@ -80,7 +99,7 @@ def user_object(no_retweet: Column) -> Column:
     '' when the dump has no outer user object; a found object always starts
     with '{', so the two cannot be confused.
     """
-    return F.regexp_extract(no_retweet, rf"(?:^\{{|, )user=({_OBJECT})", 1)
+    return F.regexp_extract(no_retweet, rf"(?:{_BEFORE})user=({_OBJECT})", 1)
 
 
 def dump_user(payload: Column) -> Column:

@@ -25,26 +25,30 @@ PARSED_COLUMNS = [
 ENGLISH_COLUMNS = ["tweet_id", "screen_name", "user_id", "text", "created_at", "is_retweet"]
 
 
-def lookup_summary(status_lookups: DataFrame) -> DataFrame:
+def lookup_summary(status_lookups: DataFrame, with_payload: bool = True) -> DataFrame:
     """Per requested tweet ID: attempts, the final answer and the latest status.
 
+    Without the payload, no response body is shuffled: enough wherever only
+    outcomes count.
+
     The final answer is the latest 200 with a payload, else the latest row of
     any kind. The aggregation runs a partial step before the shuffle, so even
     if one ID's retries or copies made up a large share of the table they
     would collapse map-side instead of landing in one task.
     """
     found_row = F.coalesce((F.col("http_status") == F.lit(200)) & F.col("payload").isNotNull(), F.lit(False))
+    body = ["payload"] if with_payload else []
     agg = status_lookups.groupBy("tweet_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max_by(
-            F.struct("http_status", "requested_at", "payload"),
+            F.struct("http_status", "requested_at", found_row.alias("found"), *body),
             F.struct(found_row, F.col("requested_at")),
         ).alias("_final"),
         F.max_by(F.col("http_status"), F.col("requested_at")).alias("last_status"),
     )
     status = F.col("_final.http_status")
     outcome = (
-        F.when((status == 200) & F.col("_final.payload").isNotNull(), F.lit("found"))
+        F.when(F.col("_final.found"), F.lit("found"))
         .when(status == 404, F.lit("gone"))
         .when(status == 403, F.lit("forbidden"))
         .otherwise(F.lit("pending"))
@@ -54,7 +58,7 @@ def lookup_summary(status_lookups: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         status.alias("http_status"),
         F.col("_final.requested_at").alias("requested_at"),
-        F.col("_final.payload").alias("payload"),
+        *[F.col(f"_final.{name}").alias(name) for name in body],
         F.col("attempts").cast("bigint").alias("attempts"),
         F.col("last_status").cast("int").alias("last_status"),
     )
@@ -73,8 +77,8 @@ def hydrated_ids(ids: DataFrame, finals: DataFrame) -> DataFrame:
     )
 
 
-def parse_payloads(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse the ``payload`` of each row (JSON or dump) into typed tweet fields.
+def parse_payloads(rows: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Parse the ``payload`` of each row (JSON or dump) into typed tweet fields, or into those named in ``fields`` only.
 
     Returns ``tweet_id``, the columns in ``keep``, the columns of
     ``PARSED_COLUMNS`` and the author's profile counters (followers_count,
@@ -124,24 +128,37 @@ def parse_payloads(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
         }
     )
     text = F.col("_text")
-    fields = F.struct(
-        F.col("payload_form").alias("payload_form"),
-        F.when(is_json, F.col("_j.lang")).otherwise(P.unmark(F.col("_ol"))).alias("lang"),
-        text.alias("text"),
-        F.when(is_json, F.col("_j.source")).alias("source"),
-        F.when(is_json, F.col("_j.user.screen_name")).otherwise(P.unmark(F.col("_un"))).alias("screen_name"),
-        F.when(is_json, F.col("_j.user.id")).otherwise(P.unmark(F.col("_ui")).try_cast("bigint")).alias("user_id"),
-        F.when(is_json, P.twitter_time(F.col("_j.created_at"))).otherwise(P.calendar_time(F.col("_oc"))).alias("created_at"),
-        F.when(is_json, P.twitter_time(F.col("_j.user.created_at")))
-        .otherwise(P.calendar_time(F.col("_uc")))
-        .alias("user_created_at"),
-        P.starts_retweet(text).alias("is_retweet"),
-        F.when(is_json, F.col("_j.user.followers_count")).alias("followers_count"),
-        F.when(is_json, F.col("_j.user.friends_count")).alias("friends_count"),
-        F.when(is_json, F.col("_j.user.statuses_count")).alias("statuses_count"),
-        F.when(is_json, F.col("_j.user.verified")).alias("verified"),
-    )
-    return step.select("tweet_id", *keep, F.inline(F.array(fields)))
+    parsed = {
+        "payload_form": F.col("payload_form"),
+        "lang": F.when(is_json, F.col("_j.lang")).otherwise(P.unmark(F.col("_ol"))),
+        "text": text,
+        "source": F.when(is_json, F.col("_j.source")),
+        "screen_name": F.when(is_json, F.col("_j.user.screen_name")).otherwise(P.unmark(F.col("_un"))),
+        "user_id": F.when(is_json, F.col("_j.user.id")).otherwise(P.unmark(F.col("_ui")).try_cast("bigint")),
+        "created_at": F.when(is_json, P.twitter_time(F.col("_j.created_at"))).otherwise(P.calendar_time(F.col("_oc"))),
+        "user_created_at": F.when(is_json, P.twitter_time(F.col("_j.user.created_at"))).otherwise(
+            P.calendar_time(F.col("_uc"))
+        ),
+        "is_retweet": P.starts_retweet(text),
+        "followers_count": F.when(is_json, F.col("_j.user.followers_count")),
+        "friends_count": F.when(is_json, F.col("_j.user.friends_count")),
+        "statuses_count": F.when(is_json, F.col("_j.user.statuses_count")),
+        "verified": F.when(is_json, F.col("_j.user.verified")),
+    }
+    row = F.struct(*[parsed[name].alias(name) for name in fields or parsed])
+    return step.select("tweet_id", *keep, F.inline(F.array(row)))
+
+
+def found_tweets(status_lookups: DataFrame, fields: list[str]) -> DataFrame:
+    """The named fields of each found tweet, from its latest answer.
+
+    Answers are parsed where they are read, so that only these fields are
+    shuffled and never the payloads.
+    """
+    answers = status_lookups.where((F.col("http_status") == 200) & F.col("payload").isNotNull())
+    parsed = parse_payloads(answers, keep=["requested_at"], fields=fields)
+    latest = parsed.groupBy("tweet_id").agg(F.max_by(F.struct(*fields), F.struct("requested_at")).alias("_latest"))
+    return latest.select("tweet_id", *[F.col(f"_latest.{name}").alias(name) for name in fields])
 
 
 def parse_statuses(finals: DataFrame) -> DataFrame:

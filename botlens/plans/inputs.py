@@ -26,7 +26,7 @@ def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return lookups.lookup_summary(tables.status_lookups(spark, data_dir))
+    return lookups.lookup_summary(tables.status_lookups(spark, data_dir), with_payload=False)
 
 
 def finals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,13 @@ def english(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.english_statuses(parsed(spark, data_dir))
 
 
+def english_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author, time and retweet flag of each English tweet: all that the reports need."""
+    use_utc(spark)
+    fields = ["lang", "screen_name", "created_at", "is_retweet"]
+    return lookups.found_tweets(tables.status_lookups(spark, data_dir), fields).where("lang = 'en'")
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return lookups.account_scores(tables.score_lookups(spark, data_dir))
@@ -51,7 +58,7 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored(spark: SparkSession, data_dir: str, id_lines: DataFrame | None = None) -> DataFrame:
     """Scored English tweets, one per valid ID line (optionally of given lines)."""
     lines = ids.tweet_ids(id_lines) if id_lines is not None else valid_ids(spark, data_dir)
-    return enrich.scored_tweets(lines, english(spark, data_dir), scores(spark, data_dir))
+    return enrich.scored_tweets(lines, english_authors(spark, data_dir), scores(spark, data_dir))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def final_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hydrated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid ID line with its final lookup outcome (null when never looked up)."""
-    return lookups.hydrated_ids(inputs.valid_ids(spark, data_dir), inputs.finals(spark, data_dir))
+    return lookups.hydrated_ids(inputs.valid_ids(spark, data_dir), inputs.summaries(spark, data_dir))
 
 
 def parsed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def pending_status_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting day, listed tweets by final lookup outcome."""
-    return lookups.lookup_outcomes_daily(inputs.valid_ids(spark, data_dir), inputs.finals(spark, data_dir))
+    return lookups.lookup_outcomes_daily(inputs.valid_ids(spark, data_dir), inputs.summaries(spark, data_dir))
 
 
 def lookup_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def sampled_daily_bot_report(
 ) -> DataFrame:
     """The daily report over a seeded sample of the ID lines."""
     sampled = ids.sample_tweet_ids(inputs.valid_ids(spark, data_dir), fraction, seed)
-    scored = enrich.scored_tweets(sampled, inputs.english(spark, data_dir), inputs.scores(spark, data_dir))
+    scored = enrich.scored_tweets(sampled, inputs.english_authors(spark, data_dir), inputs.scores(spark, data_dir))
     return report.daily_bot_report(enrich.clean_tweets(scored))
 
 

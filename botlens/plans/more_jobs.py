@@ -57,6 +57,6 @@ def lookup_backlog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     score = tables.score_lookups(spark, data_dir)
     valid = inputs.valid_ids(spark, data_dir)
     pending_ids = lookups.pending_status_lookups(valid, inputs.summaries(spark, data_dir))
-    scored = scored_tweets(valid, inputs.english(spark, data_dir), inputs.scores(spark, data_dir))
+    scored = scored_tweets(valid, inputs.english_authors(spark, data_dir), inputs.scores(spark, data_dir))
     pending_names = pending_score_lookups(scored, score)
     return backlog_forecast(status, score, pending_ids, pending_names)

@@ -66,6 +66,31 @@ def test_calendar_time(spark, zone, year, month, day, expected):
     assert got == expected
 
 
+# Made-up retweeted texts with braces of their own, and an object three levels deep.
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "{text=smile :}, lang=fr, created_at=never, user={screen_name=inner_name}}",
+        "{user={screen_name=inner_name, name=a }b{}, lang=fr, text=open { brace}",
+        "{text=}}, lang=fr}",
+        "{text=a, lang=fr, quoted_status={lang=de, user={screen_name=deep, place={id=3, box={id=4}}}, text=b :}}, id=9}",
+    ],
+)
+@pytest.mark.parametrize("turn", range(5))
+def test_braces_in_a_retweeted_text_stay_inside_it(spark, inner, turn):
+    entries = [
+        f"retweeted_status={inner}",
+        "text=RT @src: {hello} :}",
+        "created_at=" + CAL.format(zone="Etc/UTC", y=2020, m=2, d=31),
+        "user={id=7, name=me :}, screen_name=user_7}",
+        "lang=en",
+    ]
+    r = _parse(spark, ["{" + ", ".join(entries[turn:] + entries[:turn]) + "}"])["0"]
+    assert (r.screen_name, r.user_id, r.lang, r.is_retweet) == ("user_7", 7, "en", True)
+    assert r.text == "RT @src: {hello} :}"
+    assert r.created_at == dt.datetime(2020, 3, 31, 7, 8, 9)
+
+
 def test_calendar_with_corrupt_month_gives_null(spark):
     # Made-up corrupt calendars: an empty month and one too long for an int.
     cals = [CAL.format(zone="Etc/UTC", y=2020, m=m, d=3) for m in ("", "99999999999")]

@@ -119,3 +119,10 @@ def test_reports_come_out_in_period_order(spark, data_root, name):
     rows = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")).collect()
     keys = [r[0] for r in rows]
     assert keys == sorted(keys) and len(keys) == len(set(keys))
+
+
+@pytest.mark.parametrize("job", ["lookup_outcomes_daily", "hydrated_ids", "pending_status_lookups", "daily_bot_report"])
+def test_payloads_are_not_shuffled(spark, data_root, job):
+    plan = getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by(struct(" in plan
+    assert ", payload, payload#" not in plan  # no aggregated struct has the payload as a field
