@@ -30,7 +30,7 @@ ORDER = 5
 #: Neighbouring rows that are scored by one task.
 BLOCK_ROWS = 8192
 #: n-grams collected before they are counted.
-PENDING = 1_000_000
+PENDING = 2_000_000
 END = b"\n"
 
 
