@@ -7,8 +7,8 @@ symbols have changed since are stale and skipped, so a word of n symbols costs
 O(n log n) however long it is.
 
 White space always separates words, so a text is cut there first and each
-piece is encoded once per task; natural text repeats its words, and most
-pieces come from that memory. Normalising and splitting follow the tokenizer
+piece and each word in it are remembered; natural text repeats its words, and
+most come from that memory. Normalising and splitting follow the tokenizer
 file. The file is read where the job starts and sent to the tasks, because the
 executors may not see it; a vocabulary file has a fixed size.
 """
@@ -18,7 +18,9 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,77 +31,108 @@ from botlens.llm.text import slices
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: str.split also splits at these, which are no white space for the tokenizer.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-#: Pieces remembered by a task; forgetting them only costs time.
+#: Words, and pieces between white space, that a Python process remembers, and the most characters of one.
 REMEMBERED = 200_000
+LONGEST_REMEMBERED = 100
 
 
-class WordEncoder(dict):
-    """Piece of text between white space -> its token ids, packed as little-endian 32-bit integers."""
+class Recent(dict):
+    """Results of ``work`` for the keys met lately; forgetting one only costs the time to work it out again.
+
+    When ``keep`` keys are held they become the older half, from which those
+    still in use come back, so frequent keys are never worked out twice.
+    """
+
+    def __init__(self, work: Callable[[str], bytes], keep: int = REMEMBERED):
+        super().__init__()
+        self.work, self.keep, self.older = work, keep, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.work(key)
+            if len(key) > LONGEST_REMEMBERED:
+                return found
+        if len(self) >= self.keep:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+class WordEncoder:
+    """Encodes texts into token ids, packed as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         spec = json.loads(tokenizer_json)
         library = Tokenizer.from_str(tokenizer_json)
         self.normalise = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
         self.vocab = spec["model"]["vocab"]
         self.suffix = spec["model"]["end_of_word_suffix"] or ""
-        self.ranks = {}
+        self.ranks, self.joined = {}, []
         for rank, (left, right) in enumerate(spec["model"]["merges"]):
-            joined = left.removesuffix(self.suffix) + right if self.suffix else left + right
-            self.ranks[self.vocab[left], self.vocab[right]] = (rank, self.vocab[joined])
+            self.ranks[self.vocab[left], self.vocab[right]] = rank
+            self.joined.append(self.vocab[(left.removesuffix(self.suffix) if self.suffix else left) + right])
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.words = Recent(self.merge)
+        self.pieces = Recent(self.encode_piece)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids: list[int] = []
+    def encode_piece(self, piece: str) -> bytes:
+        """Token ids of a piece of text without white space."""
+        packed = []
         for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
             if part in self.special:
-                ids.append(self.special[part])
+                packed.append(self.special[part].to_bytes(4, "little"))
             elif part:
-                for word, _ in self.split(self.normalise(part)):
-                    ids += self.merge(word)
-        packed = self[piece] = b"".join(i.to_bytes(4, "little") for i in ids)
-        return packed
+                packed += [self.words[word] for word, _ in self.split(self.normalise(part))]
+        return b"".join(packed)
 
-    def merge(self, word: str) -> list[int]:
+    def merge(self, word: str) -> bytes:
         """Token ids of one word, by lowest merge rank first and leftmost first among equals."""
-        last = len(word) - 1
-        symbols = [self.vocab.get(c + self.suffix if i == last else c) for i, c in enumerate(word)]
+        ranks, joined = self.ranks, self.joined
+        symbols = [self.vocab.get(c) for c in word[:-1]] + [self.vocab.get(word[-1:] + self.suffix)]
         symbols = [s for s in symbols if s is not None]
         after = [*range(1, len(symbols)), -1]
         before = [*range(-1, len(symbols) - 1)]
-        queue: list[tuple[int, int, int]] = []
-
-        def offer(at: int) -> None:
-            if at >= 0 and after[at] >= 0 and (found := self.ranks.get((symbols[at], symbols[after[at]]))):
-                heapq.heappush(queue, (found[0], at, found[1]))
-
-        for at in range(len(symbols)):
-            offer(at)
+        queue = [(ranks[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        heapq.heapify(queue)
         while queue:
-            _, at, joined = heapq.heappop(queue)
+            rank, at = heapq.heappop(queue)
             right = after[at]
-            if symbols[at] is None or right < 0:
-                continue
-            if self.ranks.get((symbols[at], symbols[right]), (0, None))[1] != joined:
-                continue
-            symbols[at], symbols[right] = joined, None
-            after[at] = after[right]
-            if after[at] >= 0:
-                before[after[at]] = at
-            offer(before[at])
-            offer(at)
-        return [s for s in symbols if s is not None]
+            if right < 0 or ranks.get((symbols[at], symbols[right])) != rank:
+                continue  # stale: one of the two symbols has been joined since
+            symbols[at], symbols[right] = joined[rank], None
+            following = after[at] = after[right]
+            if following >= 0:
+                before[following] = at
+                if (found := ranks.get((symbols[at], symbols[following]))) is not None:
+                    heapq.heappush(queue, (found, at))
+            previous = before[at]
+            if previous >= 0 and (found := ranks.get((symbols[previous], symbols[at]))) is not None:
+                heapq.heappush(queue, (found, previous))
+        return array("I", [s for s in symbols if s is not None]).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if any(c in text for c in SEPARATORS):
-            return b"".join(map(self.__getitem__, WHITE_SPACE.split(text)))
-        return b"".join(map(self.__getitem__, text.split()))
+        pieces = WHITE_SPACE.split(text) if any(c in text for c in SEPARATORS) else text.split()
+        return b"".join(map(self.pieces.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process; tasks that run in it one after another share what it remembers."""
+    return WordEncoder(tokenizer_json)
+
+
+@lru_cache(maxsize=1)
+def token_strings(tokenizer_json: str) -> dict[int, str]:
+    """Token id -> its vocabulary string."""
+    spec = json.loads(tokenizer_json)
+    strings = {i: s for s, i in spec["model"]["vocab"].items()}
+    return strings | {token["id"]: token["content"] for token in spec["added_tokens"]}
 
 
 def read_tokenizer(path: str) -> str:
@@ -118,7 +151,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         for part in slices(batches):
             tokens = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
@@ -134,9 +167,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec = json.loads(shared.value)
-        strings = {i: s for s, i in spec["model"]["vocab"].items()}
-        strings |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+        strings = token_strings(shared.value)
         for part in slices(batches):
             texts = [
                 " ".join(map(strings.__getitem__, memoryview(tokens or b"").cast("I")))
