@@ -128,8 +128,10 @@ def surprisals(docs: DataFrame, model: DataFrame) -> DataFrame:
             )
 
     grams = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, gram bigint, n bigint")
-    joined = grams.join(F.broadcast(model), "gram")  # 32 ** 4 rows at most
-    return joined.groupBy("doc_id").agg(F.sum("n").alias("symbols"), F.sum(-F.col("n") * F.col("log_p")).alias("surprisal"))
+    by_context = model.groupBy(F.shiftright("gram", BITS).alias("context")).agg(F.sort_array(F.collect_list(F.struct("gram", "log_p")))["log_p"].alias("log_ps"))
+    joined = grams.withColumn("context", F.shiftright("gram", BITS)).join(F.broadcast(by_context), "context")  # 32 ** 3 rows of 32 figures
+    log_p = F.get("log_ps", F.col("gram").bitwiseAND((1 << BITS) - 1).cast("int"))
+    return joined.groupBy("doc_id").agg(F.sum("n").alias("symbols"), F.sum(-F.col("n") * log_p).alias("surprisal"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
