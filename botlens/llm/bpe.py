@@ -20,7 +20,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +30,7 @@ from botlens.llm.text import slices
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: str.split also splits at these, which are no white space for the tokenizer.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-#: Words, and pieces between white space, that a Python process remembers, and the most characters of one.
+#: Words, and pieces between white space, that a task remembers, and the most characters of one.
 REMEMBERED = 200_000
 LONGEST_REMEMBERED = 100
 
@@ -121,13 +120,6 @@ class WordEncoder:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python process; tasks that run in it one after another share what it remembers."""
-    return WordEncoder(tokenizer_json)
-
-
-@lru_cache(maxsize=1)
 def token_strings(tokenizer_json: str) -> dict[int, str]:
     """Token id -> its vocabulary string."""
     spec = json.loads(tokenizer_json)
@@ -151,7 +143,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shared.value)
+        encoder = WordEncoder(shared.value)
         for part in slices(batches):
             tokens = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
