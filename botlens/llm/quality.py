@@ -9,9 +9,9 @@ has at most 32 ** 4 entries however large the corpus is.
 The model is an interpolated modified Kneser-Ney 4-gram model. Counts of the
 trusted texts are summed by n-gram over all tasks; joins of the counts with
 those of their contexts and of the next shorter n-grams give a table of
-probabilities, and joining each document's n-grams with that table gives its
-perplexity. Short texts say little, so their figure is drawn towards the middle
-of their language. A document is rejected when it lies further above the upper
+probabilities. It goes to every task, which looks up a document's n-grams in it
+for the document's perplexity. Short texts say little, so their figure is drawn
+towards the middle of their language. A document is rejected when it lies further above the upper
 percentile of the trusted texts of its language than twice that percentile's
 distance from the median.
 """
@@ -111,25 +111,33 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return shorter.select(F.col("_tail").alias("gram"), F.log10("_short").alias("log_p"))
 
 
-def surprisals(docs: DataFrame, model: DataFrame) -> DataFrame:
+def lookup_table(model: DataFrame) -> np.ndarray:
+    """The log10 probabilities of ``model`` by n-gram: 4 MB, whatever the size of the corpus."""
+    rows = model.select(F.col("gram").cast("int").alias("gram"), F.col("log_p").cast("float").alias("log_p")).toArrow()
+    table = np.zeros(1 << ORDER * BITS, np.float32)
+    table[rows.column("gram").to_numpy()] = rows.column("log_p").to_numpy()
+    return table
+
+
+def surprisals(docs: DataFrame, log_p: np.ndarray) -> DataFrame:
     """(doc_id, symbols, surprisal): symbols of each document and their summed -log10 probability."""
 
+    shared = docs.sparkSession.sparkContext.broadcast(log_p)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 64):
-            found = [np.unique(ngrams(text), return_counts=True) for text in part.column(1).to_pylist()]
-            owners = np.repeat(np.arange(part.num_rows), [len(grams) for grams, _ in found])
+        log_p = shared.value
+        for part in slices(batches):
+            symbols, surprisal = [], []
+            for text in part.column(1).to_pylist():
+                grams = ngrams(text)
+                symbols.append(len(grams))
+                surprisal.append(-float(log_p[grams].sum(dtype=np.float64)))
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0).take(pa.array(owners)),
-                    pa.array(np.concatenate([grams for grams, _ in found]), pa.int64()),
-                    pa.array(np.concatenate([n for _, n in found]), pa.int64()),
-                ],
-                ["doc_id", "gram", "n"],
+                [part.column(0), pa.array(symbols, pa.int64()), pa.array(surprisal, pa.float64())], ["doc_id", "symbols", "surprisal"]
             )
 
-    grams = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, gram bigint, n bigint")
-    joined = grams.join(F.broadcast(model), "gram")  # 32 ** 4 rows at most
-    return joined.groupBy("doc_id").agg(F.sum("n").alias("symbols"), F.sum(-F.col("n") * F.col("log_p")).alias("surprisal"))
+    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, symbols bigint, surprisal double")
+    return scored.groupBy("doc_id").agg(F.sum("symbols").alias("symbols"), F.sum("surprisal").alias("surprisal"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -144,7 +152,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
     good = small_enough(trusted.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct())
     model = kneser_ney(materialize(total_counts(rows.join(good, "doc_id", "left_semi")), "quality-counts"))
-    scored = surprisals(rows.where(F.col("doc_id").isNotNull()), model)
+    scored = surprisals(rows.where(F.col("doc_id").isNotNull()), lookup_table(model))
     scored = materialize(rows.select("doc_id", "lang").join(scored, "doc_id", "left"), "quality-scores")
 
     mean = F.col("surprisal") / F.col("symbols")
