@@ -240,7 +240,7 @@ def screen_name_history(parsed: DataFrame) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("screen_name").isNotNull() & F.col("created_at").isNotNull()
     )
     pairs = rows.groupBy("user_id", "screen_name").agg(
-        F.countDistinct("tweet_id").cast("bigint").alias("tweets"),
+        F.count("tweet_id").cast("bigint").alias("tweets"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
     )
@@ -319,29 +319,28 @@ def bot_share_by_source_client(parsed: DataFrame, scores: DataFrame, threshold:
     return (
         joined.groupBy("source")
         .agg(
-            F.countDistinct("tweet_id").cast("bigint").alias("tweets"),
-            F.countDistinct(scored_id).cast("bigint").alias("scored"),
-            F.countDistinct(bot_id).cast("bigint").alias("bot_tweets"),
+            F.count("tweet_id").cast("bigint").alias("tweets"),
+            F.count(scored_id).cast("bigint").alias("scored"),
+            F.count(bot_id).cast("bigint").alias("bot_tweets"),
         )
         .withColumn("percent_bots", percent(F.col("bot_tweets"), F.col("scored")))
     )
 
 
-def _english_with_scores(english: DataFrame, scores: DataFrame) -> DataFrame:
-    keyed = english.select("tweet_id", "text", name_key("screen_name").alias("name_key"))
-    right = scores.where(F.col("english_score").isNotNull()).select("name_key", "english_score")
-    return keyed.join(right, "name_key")
-
-
 def top_hashtags_by_class(
     english: DataFrame, scores: DataFrame, n: int = 10, threshold: float = BOT_THRESHOLD
 ) -> DataFrame:
-    """Per class (bot or human), the ``n`` hashtags used in the most tweets."""
-    rows = _english_with_scores(english, scores).dropDuplicates(["tweet_id"])
+    """Per class (bot or human), the ``n`` hashtags used in the most tweets.
+
+    ``english`` has one row per tweet. Hashtags are taken out of the texts
+    before the join with the scores, so texts are not shuffled.
+    """
     tags = F.array_distinct(F.transform(F.regexp_extract_all(F.col("text"), F.lit(HASHTAG), 1), lambda t: F.lower(t)))
     cls = F.when(is_bot("english_score", threshold), F.lit("bot")).otherwise(F.lit("human"))
+    tagged = english.select(name_key("screen_name").alias("name_key"), tags.alias("_tags"))
+    rows = tagged.join(scores.where(F.col("english_score").isNotNull()).select("name_key", "english_score"), "name_key")
     per = (
-        rows.select(cls.alias("class"), "tweet_id", F.explode(tags).alias("hashtag"))
+        rows.select(cls.alias("class"), F.explode("_tags").alias("hashtag"))
         .groupBy("class", "hashtag")
         .agg(F.count(F.lit(1)).cast("bigint").alias("tweets"))
     )
@@ -362,9 +361,9 @@ def retweet_sources(english: DataFrame) -> DataFrame:
 def top_retweeted_sources_by_bots(
     english: DataFrame, scores: DataFrame, n: int = 20, threshold: float = BOT_THRESHOLD
 ) -> DataFrame:
-    """Accounts whose posts likely bots retweeted most, with how many bots did so."""
-    rows = retweet_sources(_english_with_scores(english, scores).where(is_bot("english_score", threshold)))
-    rows = rows.dropDuplicates(["tweet_id"])
+    """Accounts whose posts likely bots retweeted most, with how many bots did so; ``english`` has one row per tweet."""
+    retweets = retweet_sources(english).select("source_key", name_key("screen_name").alias("name_key"))
+    rows = retweets.join(scores.where(is_bot("english_score", threshold)).select("name_key"), "name_key")
     per = rows.groupBy("source_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("retweets"),
         F.countDistinct("name_key").cast("bigint").alias("bot_accounts"),

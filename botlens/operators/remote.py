@@ -14,8 +14,9 @@ Client interface (any object with these methods):
   waited out: the task sleeps ``retry_after`` seconds and asks again. Any
   other exception fails the task, as an unexpected service error should.
 
-Remote calls are not repeatable, so callers should write the returned rows to
-storage before using them (``store_answers``), rather than recomputing them.
+Remote calls are not repeatable, so answers should be stored before they are
+used. ``ask_missing`` does that group by group and, when started again after a
+failure, asks only for what is still missing.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botlens.schemas import SCORE_LOOKUPS, STATUS_LOOKUPS
+from botlens.session import materialize, nothing_written
 
 
 class NoResponse(Exception):
@@ -113,3 +116,38 @@ def store_answers(answers: DataFrame, path: str) -> DataFrame:
     answers.withColumn("answer_batch", F.lit(batch)).write.mode("append").partitionBy("answer_batch").parquet(path)
     stored = answers.sparkSession.read.parquet(path)
     return stored.where(F.col("answer_batch") == F.lit(batch)).drop("answer_batch")
+
+
+def ask_missing(
+    keys: DataFrame,
+    ask: Callable[[DataFrame], DataFrame],
+    path: str,
+    key: str,
+    answer_key: str,
+    keys_a_group: int = 20_000,
+) -> DataFrame:
+    """Get an answer for every distinct ``key`` of ``keys`` that has none at ``path``; returns all answers stored there.
+
+    ``ask`` turns a table of keys into answer rows, which name the key in
+    ``answer_key``. Keys are asked in groups of about ``keys_a_group``, and a
+    group's answers are stored before the next group is asked. An unexpected
+    error is raised and costs the answers of one group at most; the next call
+    with the same ``path`` goes on with the keys still missing.
+    """
+    spark = keys.sparkSession
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    stored = True
+    try:
+        answered = spark.read.parquet(path).select(F.col(answer_key).alias(key))
+        wanted = wanted.join(answered, key, "left_anti")
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
+        stored = False
+    wanted = materialize(wanted, "keys-to-ask")
+    groups = -(-wanted.count() // keys_a_group)
+    if not groups and not stored:
+        return ask(wanted)
+    for group in range(groups):
+        store_answers(ask(wanted.where(F.pmod(F.xxhash64(key), F.lit(groups)) == group)), path)
+    return spark.read.parquet(path).drop("answer_batch")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from botlens.plans import more_jobs
+from botlens.plans import jobs, more_jobs
 
 
 def _auc(rows):
@@ -24,3 +24,6 @@ def test_holdout_auc(spark, data_root):
     assert _auc([(r.label, r.probability) for r in rows]) >= 0.8
     unscored = more_jobs.predict_unscored_accounts(spark, d, model_dir).collect()
     assert unscored and all(0.0 <= r.probability <= 1.0 for r in unscored)
+    authors = {r.screen_name.lower() for r in jobs.english_statuses(spark, d).collect() if r.screen_name is not None}
+    scored = {r.name_key for r in jobs.account_scores(spark, d).collect() if r.english_score is not None}
+    assert sorted(r.name_key for r in unscored) == sorted(authors - scored)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from botlens.operators import remote
 
@@ -62,3 +63,46 @@ def test_stored_answers_feed_the_lookup_jobs(spark, tmp_path):
     again = remote.store_answers(answers, str(tmp_path / "answers"))
     assert stored.count() == 2 and again.count() == 2
     assert spark.read.parquet(str(tmp_path / "answers")).count() == 4
+
+
+def _logging_client(log: str, broken: str | None = None):
+    """A made-up tweet service that notes each ID it answers and fails on ``broken``."""
+
+    class Client:
+        def get_status(self, tweet_id):
+            if tweet_id == broken:
+                raise ValueError("unexpected answer")
+            with open(log, "a", encoding="utf-8") as fh:
+                fh.write(tweet_id + "\n")
+            return 404, None
+
+    return Client
+
+
+def test_a_failed_run_keeps_its_answers_and_the_next_asks_for_the_rest(spark, tmp_path):
+    ids = spark.createDataFrame([(str(i),) for i in range(40)], "tweet_id string")
+    groups = {r.tweet_id: r.g for r in ids.withColumn("g", F.pmod(F.xxhash64("tweet_id"), F.lit(4))).collect()}
+    broken = next(i for i, g in groups.items() if g == 3)
+    path, log = str(tmp_path / "answers"), str(tmp_path / "second")
+
+    def run(client):
+        return remote.ask_missing(
+            ids, lambda part: remote.lookup_statuses(part, client, partitions=2), path, "tweet_id", "tweet_id", keys_a_group=10
+        )
+
+    with pytest.raises(Exception, match="unexpected answer"):
+        run(_logging_client(str(tmp_path / "first"), broken))
+    kept = {r.tweet_id for r in spark.read.parquet(path).collect()}
+    assert kept == {i for i, g in groups.items() if g < 3}
+    rows = run(_logging_client(log)).collect()
+    assert sorted(r.tweet_id for r in rows) == sorted(groups)
+    with open(log, encoding="utf-8") as fh:
+        assert sorted(fh.read().split()) == sorted(set(groups) - kept)
+
+
+def test_nothing_to_ask(spark, tmp_path):
+    none = spark.createDataFrame([], "tweet_id string")
+    answers = remote.ask_missing(
+        none, lambda part: remote.lookup_statuses(part, CountingTweetClient, partitions=1), str(tmp_path / "none"), "tweet_id", "tweet_id"
+    )
+    assert answers.columns == ["tweet_id", "requested_at", "http_status", "payload"] and answers.isEmpty()
