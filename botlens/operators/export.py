@@ -97,13 +97,14 @@ def export_rejections(export_lines: DataFrame, header: bool = True) -> DataFrame
     return bad.select("source_file", "line_no", "line", "reason")
 
 
-def _store_pick(clean: DataFrame) -> DataFrame:
-    """One target row per tweet_id: highest score, then latest date, then smallest name.
+def _store_pick(clean: DataFrame, *before: Column) -> DataFrame:
+    """One target row per tweet_id: least by ``before``, then highest score, latest date and smallest name.
 
     An aggregation with a partial step, so repeated copies of one line collapse
     map-side however many reruns appended them.
     """
     order = F.struct(
+        *before,
         F.col("bot_score").isNull(),
         -F.col("bot_score"),
         F.col("date").isNull(),
@@ -156,21 +157,11 @@ def merge_scored(target: DataFrame, scored: DataFrame) -> DataFrame:
     tweets keep their best row (origin 'store'). Merging the same run again
     gives the same table.
     """
-    updates = (
-        scored.where(
-            F.col("screen_name").isNotNull() & F.col("bot_score").isNotNull() & F.col("posted_at").isNotNull()
-        )
-        .groupBy("tweet_id")
-        .agg(
-            F.first("screen_name").alias("screen_name"),
-            F.first("is_retweet").alias("is_retweet"),
-            F.first(utc_date("posted_at")).alias("date"),
-            F.first("bot_score").alias("bot_score"),
-        )
-        .withColumn("origin", F.lit("run"))
+    named = F.col("screen_name").isNotNull() & F.col("bot_score").isNotNull() & F.col("posted_at").isNotNull()
+    updates = scored.where(named).select(
+        "tweet_id", "screen_name", "is_retweet", utc_date("posted_at").alias("date"), "bot_score", F.lit("run").alias("origin")
     )
-    kept = _store_pick(target.where(F.col("tweet_id").isNotNull())).select(
-        "tweet_id", "screen_name", "is_retweet", "date", "bot_score"
+    stored = target.where(F.col("tweet_id").isNotNull()).select(
+        "tweet_id", "screen_name", "is_retweet", "date", "bot_score", F.lit("store").alias("origin")
     )
-    stale = kept.join(updates.select("tweet_id"), "tweet_id", "left_anti").withColumn("origin", F.lit("store"))
-    return updates.unionByName(stale)
+    return _store_pick(updates.unionByName(stored), F.col("origin"))  # 'run' sorts before 'store'
