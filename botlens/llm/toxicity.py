@@ -120,13 +120,19 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
 
 
 def sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[str]]:
-    """Toxic and ordinary texts to learn from: of each class the ``SAMPLE`` first by a hash of doc_id."""
+    """Toxic and ordinary texts to learn from: of each class the ``SAMPLE`` first by a hash of doc_id.
+
+    Documents are chosen by doc_id alone, so only the chosen texts travel. Of
+    rows that repeat a doc_id the smallest text is taken.
+    """
     known = small_enough(labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"]))
-    chosen = docs.select("doc_id", "text").join(known, "doc_id")
+    present = docs.select("doc_id").join(known, "doc_id").dropDuplicates(["doc_id"])
+    place = F.xxhash64("doc_id").alias("place")
     parts = []
     for toxic in (1, 0):
-        rows = chosen.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-        parts.append([row.text or "" for row in rows.select("text").collect()])
+        chosen = present.where(F.col("toxic") == toxic).select("doc_id", place).orderBy("place", "doc_id").limit(SAMPLE)
+        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("place", "doc_id").agg(F.min("text").alias("text"))
+        parts.append([row.text or "" for row in sorted(texts.collect(), key=lambda row: (row.place, row.doc_id))])
     return parts[0], parts[1]
 
 
