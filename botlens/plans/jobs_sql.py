@@ -727,3 +727,31 @@ SELECT time_bucket(INTERVAL 10 MINUTE, timezone('UTC', requested_at)) AS window_
        CAST(count(*) FILTER (WHERE http_status = 503) AS BIGINT) AS over_capacity,
        CAST(count(*) FILTER (WHERE http_status IS NULL) AS BIGINT) AS no_response
 FROM status_lookups GROUP BY 1, 2"""
+
+# Each tweet's earliest found answer stands in for its final one.
+_FIRST_FOUND = """
+final_lookups AS (
+  SELECT tweet_id, 'found' AS outcome, payload, timezone('UTC', requested_at) AS requested_at
+  FROM status_lookups WHERE http_status = 200 AND payload IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY requested_at) = 1
+)"""
+
+STREAM_HOURLY_BOT_SHARE_WATERMARKED_SQL = (
+    _with(_FIRST_FOUND, _PARSED, _SCORES)
+    + f""", counted AS (
+  SELECT date_trunc('hour', e.created_at) AS hour_start, s.english_score >= 0.43 AS bot,
+         f.requested_at >= date_trunc('hour', e.created_at) + INTERVAL 1 HOUR + INTERVAL 120 DAY AS late
+  FROM english e JOIN final_lookups f ON f.tweet_id = e.tweet_id
+  JOIN account_scores s ON s.name_key = {_key('e.screen_name')}
+  WHERE e.created_at IS NOT NULL AND s.english_score IS NOT NULL
+), hours AS (
+  SELECT hour_start, count(*) FILTER (NOT late) AS tweets, count(*) FILTER (NOT late AND bot) AS bot_tweets,
+         count(*) FILTER (late) AS late_tweets
+  FROM counted GROUP BY hour_start
+)
+SELECT hour_start, tweets, bot_tweets,
+       round_even(CAST(bot_tweets AS DOUBLE) / nullif(tweets, 0) * 100, 2) AS percent_bots,
+       late_tweets,
+       hour_start + INTERVAL 1 HOUR + INTERVAL 120 DAY <= (SELECT max(timezone('UTC', requested_at)) FROM status_lookups) AS closed
+FROM hours ORDER BY hour_start"""
+)

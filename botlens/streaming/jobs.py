@@ -51,7 +51,10 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
 
 def read_latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Per key, the row from the latest batch that wrote it (an upsert table)."""
-    df = spark.read.parquet(path)
+    return _latest_per_key(spark.read.parquet(path), keys)
+
+
+def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return df.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk", BATCH)
 
@@ -277,69 +280,164 @@ def read_daily_report(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+# Per tweet, its earliest found answer; times are microseconds since 1970, 0 for tweets that do not count.
+_FIRST_STATE = "requested_us bigint, counted boolean, created_us bigint, is_bot boolean"
+_FIRST_CHANGES = "tweet_id string, sign int, " + _FIRST_STATE
+_HOURS = "hour_start timestamp, tweets bigint, bot_tweets bigint, closed boolean"
+_LATE = "tweet_id string, created_at timestamp, requested_at timestamp, is_bot boolean, sign int"
+
+
+def _advance_first(key, batches, state):
+    """Fold new answers into a tweet's earliest found answer; emit a retraction and an addition on change.
+
+    A row with sign 0 carries the latest request time of the group, found or not.
+    """
+    import pandas as pd
+
+    latest, first = None, None
+    for chunk in batches:
+        newest = int(chunk["requested_us"].max())
+        latest = newest if latest is None else max(latest, newest)
+        found = chunk[chunk["_found"].astype(bool)]
+        if len(found):
+            top = found.iloc[int(found["requested_us"].to_numpy().argmin())]
+            if first is None or top["requested_us"] < first[0]:
+                first = (int(top["requested_us"]), bool(top["counted"]), int(top["created_us"]), bool(top["is_bot"]))
+    if latest is None:
+        return
+    out = [(key[0], 0, latest, False, 0, False)]
+    old = state.get if state.exists else None
+    if first is not None and (old is None or first[0] < old[0]):
+        if old is not None:
+            out.append((key[0], -1, *old))
+        out.append((key[0], 1, *first))
+        state.update(first)
+    yield pd.DataFrame(out, columns=["tweet_id", "sign", "requested_us", "counted", "created_us", "is_bot"])
+
+
 def hourly_bot_share_watermarked(
     spark: SparkSession,
     landing: str,
     scores: DataFrame,
     out_dir: str,
     checkpoint: str,
-    lateness: str = "2 days",
+    lateness: str = "120 days",
     files_per_trigger: int = 1,
     available_now: bool = True,
     threshold: float = BOT_THRESHOLD,
 ) -> StreamingQuery:
-    """Hourly bot share on tweet time, each hour emitted once its lateness allowance passes.
-
-    Found English tweets are deduplicated by ID within the watermark, joined
-    to the static account scores, and counted per hour of posting. Answers for
-    tweets older than the watermark are dropped, which is what closing an
-    hour means; the allowance trades completeness for latency.
+    """Hourly bot share on tweet time; an hour closes once requests reach its end plus ``lateness``.
+
+    Answers arrive in request order, months after posting and in no order of
+    tweet time, so lateness is decided per tweet: it is late when its earliest
+    found answer was requested at or after the closing time of its hour.
+    Streaming state holds that answer for every tweet. Each micro-batch adds
+    its changes to ``{out_dir}/hourly_bot_share``, where an hour is written
+    when its counts change and when it closes, and puts late tweets into
+    ``{out_dir}/late_tweets``. A closed hour changes only if requests come out
+    of order, so the result does not depend on how they are cut into batches.
     """
     use_utc(spark)
     raw = _status_stream(spark, landing, files_per_trigger)
-    found = (F.col("http_status") == 200) & F.col("payload").isNotNull()
-    tweets = (
-        lookups.parse_payloads(raw.where(found).select("tweet_id", "payload"))
-        .where((F.col("lang") == "en") & F.col("created_at").isNotNull() & F.col("screen_name").isNotNull())
-        .withWatermark("created_at", lateness)
-        .dropDuplicatesWithinWatermark(["tweet_id"])
-        .withColumn("name_key", name_key("screen_name"))
-    )
+    found = F.coalesce((F.col("http_status") == 200) & F.col("payload").isNotNull(), F.lit(False))
+    answers = lookups.parse_payloads(
+        raw.select("tweet_id", F.unix_micros("requested_at").alias("requested_us"), found.alias("_found"), F.when(found, F.col("payload")).alias("payload")),
+        keep=["requested_us", "_found"],
+        fields=["lang", "screen_name", "created_at"],
+    ).withColumn("name_key", name_key("screen_name"))
     right = scores.where(F.col("english_score").isNotNull()).select("name_key", "english_score")
-    hourly = (
-        tweets.join(right, "name_key")
-        .groupBy(F.window("created_at", "1 hour"))
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("tweets"),
-            count_where(is_bot("english_score", threshold)).alias("bot_tweets"),
-        )
-        .select(
-            F.col("window.start").alias("hour_start"),
-            F.col("window.end").alias("hour_end"),
-            "tweets",
-            "bot_tweets",
-            percent(F.col("bot_tweets"), F.col("tweets")).alias("percent_bots"),
-        )
+    counted = F.coalesce(
+        F.col("_found") & (F.col("lang") == "en") & F.col("created_at").isNotNull() & F.col("english_score").isNotNull(), F.lit(False)
     )
+    rows = answers.join(right, "name_key", "left").select(
+        "tweet_id",
+        "requested_us",
+        "_found",
+        counted.alias("counted"),
+        F.when(counted, F.unix_micros("created_at")).otherwise(F.lit(0)).cast("bigint").alias("created_us"),
+        (counted & F.coalesce(is_bot("english_score", threshold), F.lit(False))).alias("is_bot"),
+    )
+    changes = rows.groupBy("tweet_id").applyInPandasWithState(
+        _advance_first, _FIRST_CHANGES, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    closes_at = F.col("hour_start") + F.expr("INTERVAL '1 hour'") + F.expr(f"INTERVAL '{lateness}'")
+    hours_path, late_path, times_path = f"{out_dir}/hourly_bot_share", f"{out_dir}/late_tweets", f"{out_dir}/request_times"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_dir}/hourly_bot_share", batch_id)
-
-    return _run(hourly.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
-
+        batch = batch.persist()
+        _write_batch(batch.agg(F.max("requested_us").alias("requested_us")), times_path, batch_id)
+        latest = _written(spark, times_path, "requested_us bigint").agg(F.max("requested_us")).first()[0]
+        tweets = (
+            batch.where((F.col("sign") != 0) & F.col("counted"))
+            .withColumn("created_at", F.timestamp_micros("created_us"))
+            .withColumn("requested_at", F.timestamp_micros("requested_us"))
+            .withColumn("hour_start", F.date_trunc("hour", "created_at"))
+            .withColumn("_late", F.col("requested_at") >= closes_at)
+        )
+        _write_batch(tweets.where("_late").select("tweet_id", "created_at", "requested_at", "is_bot", "sign"), late_path, batch_id)
+        delta = (
+            tweets.where(~F.col("_late"))
+            .groupBy("hour_start")
+            .agg(F.sum("sign").alias("tweets"), F.sum(F.when(F.col("is_bot"), F.col("sign")).otherwise(0)).alias("bot_tweets"))
+            .where((F.col("tweets") != 0) | (F.col("bot_tweets") != 0))
+            .select("hour_start", "tweets", "bot_tweets", F.lit(False).alias("closed"), F.lit(True).alias("_changed"))
+        )
+        before = _latest_per_key(_written(spark, hours_path, _HOURS).where(F.col(BATCH) < F.lit(int(batch_id))), ["hour_start"])
+        hours = (
+            before.withColumn("_changed", F.lit(False))
+            .unionByName(delta)
+            .groupBy("hour_start")
+            .agg(
+                *[F.sum(c).cast("bigint").alias(c) for c in ("tweets", "bot_tweets")],
+                F.max("closed").alias("_was_closed"),
+                F.max("_changed").alias("_changed"),
+            )
+            .withColumn("closed", F.coalesce(closes_at <= F.timestamp_micros(F.lit(latest).cast("bigint")), F.lit(False)))
+            .where(F.col("_changed") | (F.col("closed") & ~F.col("_was_closed")))
+        )
+        _write_batch(hours.select("hour_start", "tweets", "bot_tweets", "closed"), hours_path, batch_id)
+        batch.unpersist()
 
-HOURLY_SHARE = "hour_start timestamp, hour_end timestamp, tweets bigint, bot_tweets bigint, percent_bots double"
+    return _run(changes.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def read_hourly_bot_share(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Closed hours so far; empty until the watermark has closed the first hour."""
-    path = f"{out_dir}/hourly_bot_share"
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches at ``path`` with their batch id; none before the first."""
+    schema = f"{schema}, {BATCH} bigint"
     try:
-        return report.by_period(read_appended(spark, path), "hour_start")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if not nothing_written(error):
             raise
-        return spark.createDataFrame([], HOURLY_SHARE)
+        return spark.createDataFrame([], schema)
+
+
+def read_late_tweets(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Tweets whose earliest found answer was requested after their hour had closed."""
+    late = _written(spark, f"{out_dir}/late_tweets", _LATE).groupBy("tweet_id", "created_at", "requested_at", "is_bot")
+    return late.agg(F.sum("sign").alias("_n")).where("_n > 0").drop("_n")
+
+
+def read_hourly_bot_share(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every hour with scored English tweets, open ones too; late tweets are only counted as such."""
+    hours = _latest_per_key(_written(spark, f"{out_dir}/hourly_bot_share", _HOURS), ["hour_start"])
+    late = (
+        read_late_tweets(spark, out_dir)
+        .groupBy(F.date_trunc("hour", "created_at").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("late_tweets"))
+    )
+    both = hours.join(late, "hour_start", "full").select(
+        "hour_start",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("tweets", "bot_tweets", "late_tweets")],
+        # An hour without a row of its own has late tweets only, so it has closed.
+        F.coalesce("closed", F.lit(True)).alias("closed"),
+    )
+    return report.by_period(
+        both.where((F.col("tweets") > 0) | (F.col("late_tweets") > 0)).select(
+            "hour_start", "tweets", "bot_tweets", percent(F.col("bot_tweets"), F.col("tweets")).alias("percent_bots"), "late_tweets", "closed"
+        ),
+        "hour_start",
+    )
 
 
 # ---------------------------------------------------------------- score upserts

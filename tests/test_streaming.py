@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from botlens.operators import ids
-from botlens.plans import inputs, jobs
+from botlens.plans import inputs, jobs, jobs_sql
 from botlens.sources import tables
 from botlens.streaming import jobs as streams
-from helpers import spark_rows, write_line_files
+from helpers import diff, duck, duck_rows, spark_rows, write_line_files
 
 
 @pytest.fixture(scope="module")
@@ -71,18 +71,23 @@ def test_lookup_streams_end_equal_to_batch(spark, folder):
     assert monitor.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).count() == 0
 
 
-def test_watermarked_hourly_share_counts_each_tweet_once(spark, folder):
+@pytest.mark.parametrize("days", [30, 120])
+def test_watermarked_hourly_share_counts_each_tweet_once(spark, folder, days):
     landing, out, ck = _dirs()
     status = tables.status_lookups(spark, folder)
     scores = inputs.scores(spark, folder)
+    # The two files of a slice overlap in request time, so their batches come out of order.
     for k in range(3):
         _land(spark, status, landing, k)
-        streams.hourly_bot_share_watermarked(spark, landing, scores, out, ck, lateness="30 days").awaitTermination()
-    # Only hours closed by the watermark are out, each exactly once.
+        streams.hourly_bot_share_watermarked(spark, landing, scores, out, ck, lateness=f"{days} days").awaitTermination()
     hourly = streams.read_hourly_bot_share(spark, out)
     assert hourly.count() > 0
     assert hourly.groupBy("hour_start").count().where("count > 1").count() == 0
-    assert all(0 <= r.percent_bots <= 100 for r in hourly.collect())
+    assert all(0 <= r.percent_bots <= 100 for r in hourly.where("tweets > 0").collect())
+    got = spark_rows(hourly)
+    want = duck_rows(duck(folder), jobs_sql.STREAM_HOURLY_BOT_SHARE_WATERMARKED_SQL.replace("120 DAY", f"{days} DAY"))
+    assert got == want, diff(got, want)
+    assert streams.read_late_tweets(spark, out).count() == sum(r.late_tweets for r in hourly.collect()) > 0
 
 
 def test_later_found_answer_replaces_earlier_one_across_batches(spark):
