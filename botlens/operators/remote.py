@@ -14,6 +14,9 @@ Client interface (any object with these methods):
   waited out: the task sleeps ``retry_after`` seconds and asks again. Any
   other exception fails the task, as an unexpected service error should.
 
+Columns of the keys' table named in ``hints`` are passed to these methods after
+the key, for clients that need more than the key to ask.
+
 Remote calls are not repeatable, so answers should be stored before they are
 used. ``ask_missing`` does that group by group and, when started again after a
 failure, asks only for what is still missing.
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -52,7 +55,11 @@ def _now() -> datetime:
 
 
 def lookup_statuses(
-    ids: DataFrame, client_factory: Callable[[], object], partitions: int, key: str = "tweet_id"
+    ids: DataFrame,
+    client_factory: Callable[[], object],
+    partitions: int,
+    key: str = "tweet_id",
+    hints: Sequence[str] = (),
 ) -> DataFrame:
     """One answer row per distinct ID: (tweet_id, requested_at, http_status, payload)."""
 
@@ -60,10 +67,10 @@ def lookup_statuses(
         client = client_factory()
         for batch in batches:
             out = []
-            for tweet_id in batch[key]:
+            for tweet_id, *more in batch[[key, *hints]].itertuples(index=False, name=None):
                 asked = _now()
                 try:
-                    status, payload = client.get_status(tweet_id)
+                    status, payload = client.get_status(tweet_id, *more)
                 except NoResponse:
                     status, payload = None, None
                 out.append((tweet_id, asked, status, payload))
@@ -71,7 +78,7 @@ def lookup_statuses(
                 {"http_status": "Int32"}
             )
 
-    keys = ids.select(F.col(key)).distinct().repartition(partitions, key)
+    keys = ids.select(key, *hints).dropDuplicates([key]).repartition(partitions, key)
     return keys.mapInPandas(call, STATUS_LOOKUPS)
 
 
@@ -81,6 +88,7 @@ def lookup_scores(
     partitions: int,
     key: str = "screen_name",
     sleep: Callable[[float], None] = time.sleep,
+    hints: Sequence[str] = (),
 ) -> DataFrame:
     """One final answer row per distinct name, after waiting out rate limits."""
 
@@ -88,11 +96,11 @@ def lookup_scores(
         client = client_factory()
         for batch in batches:
             out = []
-            for name in batch[key]:
+            for name, *more in batch[[key, *hints]].itertuples(index=False, name=None):
                 while True:
                     asked = _now()
                     try:
-                        status, scores = client.score(name)
+                        status, scores = client.score(name, *more)
                         break
                     except RateLimited as limit:
                         sleep(limit.retry_after)
@@ -101,7 +109,7 @@ def lookup_scores(
                 {"http_status": "int32"}
             )
 
-    keys = names.select(F.col(key)).where(F.col(key).isNotNull()).distinct().repartition(partitions, key)
+    keys = names.select(key, *hints).where(F.col(key).isNotNull()).dropDuplicates([key]).repartition(partitions, key)
     return keys.mapInPandas(call, SCORE_LOOKUPS)
 
 

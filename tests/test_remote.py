@@ -50,6 +50,23 @@ def test_rate_limits_are_waited_out(spark):
     assert sorted((r.screen_name, r.http_status) for r in rows) == [("a", 200), ("b", 200)]
 
 
+class HintedClient:
+    """A made-up service for tweets and scores that answers with what it is told about the key."""
+
+    def get_status(self, tweet_id, hint):
+        return 200, hint
+
+    score = get_status
+
+
+def test_clients_get_the_hints_of_their_key(spark):
+    keys = spark.createDataFrame([("1", "a"), ("2", None), ("1", "a")], "k string, hint string")
+    statuses = remote.lookup_statuses(keys.withColumnRenamed("k", "tweet_id"), HintedClient, partitions=2, hints=["hint"])
+    scores = remote.lookup_scores(keys, HintedClient, partitions=2, key="k", hints=["hint"])
+    assert sorted((r.tweet_id, r.payload) for r in statuses.collect()) == [("1", "a"), ("2", None)]
+    assert sorted((r.screen_name, r.scores) for r in scores.collect()) == [("1", "a"), ("2", None)]
+
+
 def test_unexpected_errors_fail_the_job(spark):
     names = spark.createDataFrame([("a",)], "screen_name string")
     with pytest.raises(Exception):
