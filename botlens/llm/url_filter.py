@@ -20,7 +20,10 @@ from botlens.session import materialize
 LINK = r"(?i)href\s{0,9}=\s{0,9}[\"']?[a-z][a-z0-9+.-]{0,20}://([^/?#\"'\s>]+)"
 #: Share of a rank that follows links; the rest returns to the seeds.
 DAMPING = 0.85
-ROUNDS = 8
+#: Ranks are settled when the rounds of one job change all of them together by no more than this.
+TOLERANCE = 1e-6
+#: Rounds that run as one job, before the ranks are stored and their change is measured.
+ROUNDS_A_JOB = 4
 
 
 def _lower(column: Column) -> Column:
@@ -64,7 +67,8 @@ def ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(kind, host, rank): personalised PageRank of each kind of ``seeds`` (kind, host, weight).
 
     Kind "trust" follows the edges and "distrust" goes against them. Ranks that
-    reach a host without further edges end there.
+    reach a host without further edges end there. Rounds go on until the ranks
+    settle; each takes at least 1 - DAMPING off what is left to change.
     """
     ways = edges.select(F.lit("trust").alias("kind"), F.col("from").alias("host"), F.col("to").alias("next"), "n").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"), F.col("from").alias("next"), "n")
@@ -72,11 +76,16 @@ def ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     total = ways.groupBy("kind", "host").agg(F.sum("n").alias("_n"))
     ways = materialize(ways.join(total, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("_n")).alias("share")), "host-edges")
     start = seeds.select("kind", "host", F.col("weight").alias("rank"))
-    current = start
-    for _ in range(ROUNDS):
-        moved = current.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        back = start.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
-        current = materialize(moved.unionByName(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
+    back = start.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
+    current, change = start, 1.0
+    while change > TOLERANCE:
+        before = current
+        for _ in range(ROUNDS_A_JOB):
+            moved = current.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+            current = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        current = materialize(current, "host-ranks")
+        moves = current.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"))
+        change = moves.agg(F.coalesce(F.sum("change"), F.lit(0.0))).first()[0]
     return current
 
 

@@ -37,18 +37,25 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     assert {r.host: r.verdict for r in got if r.page_id < 4} == {"bad.net": "block", "friend.com": "block", "other.com": "allow"}
 
 
-def test_ranks_equal_power_iteration(spark):
-    edges = [("a", "b", 2), ("b", "c", 1), ("b", "a", 3), ("c", "a", 1), ("a", "d", 1)]
+# The second graph has only links both ways, on which ranks swing between rounds, and a host twelve links from the seed.
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [("a", "b", 2), ("b", "c", 1), ("b", "a", 3), ("c", "a", 1), ("a", "d", 1)],
+        [edge for f, t in zip("abcdefghijkl", "bcdefghijklm") for edge in ((f, t, 1), (t, f, 1))],
+    ],
+)
+def test_ranks_equal_settled_power_iteration(spark, edges):
     got = {(r.kind, r.host): r["rank"] for r in uf.ranks(spark.createDataFrame(edges, "from string, to string, n bigint"), spark.createDataFrame([("trust", "a", 1.0), ("distrust", "d", 1.0)], "kind string, host string, weight double")).collect()}
     for kind, seed, ways in (("trust", "a", edges), ("distrust", "d", [(t, f, n) for f, t, n in edges])):
         rank = {seed: 1.0}
-        for _ in range(uf.ROUNDS):
+        for _ in range(300):
             after = {seed: 1 - uf.DAMPING}
             for f, t, n in ways:
                 after[t] = after.get(t, 0) + uf.DAMPING * rank.get(f, 0) * n / sum(m for g, _, m in ways if g == f)
             rank = after
         for host, value in rank.items():
-            assert got.get((kind, host), 0) == pytest.approx(value)
+            assert got.get((kind, host), 0) == pytest.approx(value, abs=1e-5)
 
 
 def test_empty_table(spark):
