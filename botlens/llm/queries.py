@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botlens.llm import bpe, exact_duplicates, fingerprints, mixing, near_duplicates, quality, scoring, toxicity, url_filter
+from botlens.llm import (
+    bpe,
+    clustering,
+    exact_duplicates,
+    fingerprints,
+    mixing,
+    near_duplicates,
+    phrases,
+    quality,
+    scoring,
+    sharding,
+    toxicity,
+    url_filter,
+)
+from botlens.session import fresh_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -86,3 +101,33 @@ def next_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under models learned from four fifths of them."""
     return scoring.score(spark, f"{data_dir.rstrip('/')}/documents.parquet")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, and how far its members are from their centroid."""
+    assigned, centroids = clustering.cluster(_table(spark, data_dir, "embeddings"), clusters=16, rounds=3, dims=64, scale=64)
+    digests = [(n, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for n, c in enumerate(centroids.tolist())]
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.crossJoin(assigned.agg(F.sum("distance").alias("inertia")))
+    about = sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return assigned.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Where each document lies in the shuffled shards, and where it would with one shard more."""
+    docs, path = _table(spark, data_dir, "documents"), fresh_dir(spark, "shards")
+    sharding.write_shards(docs, path, shards)
+    return sharding.read_shards(spark, path, docs.schema).select(
+        "doc.doc_id",
+        (F.coalesce(F.octet_length("doc.text"), F.lit(0)) + 8).cast("bigint").alias("size"),
+        F.crc32(F.coalesce("doc.text", F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of(F.col("doc.doc_id"), shards + 1).alias("grown_shard"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that stick together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), least=100, keep=2000)
