@@ -1,8 +1,8 @@
 """Phrases whose words occur together far more often than their parts would by chance.
 
 Each task counts word sequences in a HAT-trie: a shallow trie of word numbers
-over hash tables, where a table that grows too large is burst into one table for
-each next word. When a trie is full, its subtrees leave the task as sorted runs.
+over hash tables, where a table that grows too large is burst into several with
+longer prefixes. When a trie is full, it leaves the task as a sorted run.
 Runs are merged in ranges of equal prefixes, cut so that the ranges are equally
 large; the phrases of a very frequent word may fill several.
 
@@ -16,7 +16,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -29,10 +31,10 @@ from botlens.session import materialize
 
 #: Longest phrases, in words.
 LONGEST = 5
-#: Phrases in a trie before it leaves the task, about 150 MB.
-TRIE_PHRASES = 1_500_000
+#: Phrases in a trie before it leaves the task, about 200 MB.
+TRIE_PHRASES = 2_000_000
 #: Phrases in a hash table of the trie before it is burst.
-BURST = 20_000
+BURST = 50_000
 #: Bits that tell frequent pairs: 8 MB.
 PAIR_BITS = 1 << 26
 #: Sorted phrases sent to Spark at once.
@@ -47,119 +49,85 @@ def pieces(text: bytes | None) -> list[list[bytes]]:
     return [piece.split() for piece in (text or b"").translate(_SIMPLER).split(b"\n")]
 
 
-class Table(dict):
-    """Counts of the phrases that start with one prefix, by the packed word numbers that follow it."""
-
-    __slots__ = ()
-
-
-class Branch(dict):
-    """Below a prefix, the table or branch of each next word; ``count`` is that of the prefix itself."""
-
-    __slots__ = ("count",)
-
-
 class PhraseTrie:
-    """Counts phrases as strings of four-byte word numbers."""
+    """Counts phrases, held as strings of four-byte word numbers.
+
+    ``tables`` maps the first bytes of these strings to a hash table of all
+    phrases that start so. At first that is one byte, so many words share a
+    table. Where tables grow too large they are burst: one byte more tells apart
+    the phrases below that first byte, until a word, or the next one, has its own.
+    """
 
     def __init__(self, burst: int = BURST):
-        self.burst_at, self.root, self.size = burst, Branch(), 0
+        self.burst_at = burst
         self.numbers: dict[bytes, bytes] = {}
+        self.depths = [1] * 256
+        self.tables: dict[bytes, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
 
     def pack(self, words: list[bytes]) -> bytes:
         numbers = self.numbers
-        return b"".join([numbers.get(w) or numbers.setdefault(w, len(numbers).to_bytes(4, "big")) for w in words])
+        return b"".join([numbers.get(w) or numbers.setdefault(w, len(numbers).to_bytes(4, "little")) for w in words])
 
     def add(self, packed: bytes, shortest: int, longest: int) -> None:
         """Count every phrase of ``shortest`` to ``longest`` words in a stretch of words."""
-        for start in range(0, len(packed) - 4 * shortest + 4, 4):
-            least, end = start + 4 * shortest, min(len(packed), start + 4 * longest)
-            branch, at = self.root, start + 4
-            while at <= end:
-                word = packed[at - 4 : at]
-                below = branch.get(word)
-                if below is None:
-                    below = branch[word] = Table()
-                if type(below) is Table:
-                    before = len(below)
-                    for stop in range(max(at, least), end + 1, 4):
-                        rest = packed[at:stop]
-                        below[rest] = below.get(rest, 0) + 1
-                    self.size += len(below) - before
-                    if len(below) > self.burst_at:
-                        branch[word] = self.burst(below)
-                    break
-                if at >= least:
-                    below.count += 1
-                branch, at = below, at + 4
-
-    def burst(self, table: Table) -> Branch:
-        branch = Branch()
-        branch.count = table.pop(b"", 0)
-        for rest, count in table.items():
-            branch.setdefault(rest[:4], Table())[rest[4:]] = count
-        return branch
-
-    def subtree(self, prefix: bytes, below: Table | Branch) -> Iterator[tuple[bytes, int]]:
-        if type(below) is Table:
-            yield from ((prefix + rest, count) for rest, count in below.items())
-            return
-        if below.count:
-            yield prefix, below.count
-        for word, lower in below.items():
-            yield from self.subtree(prefix + word, lower)
-
-    def runs(self) -> Iterator[list[tuple[bytes, int, int]]]:
-        """Every subtree as a sorted run of (phrase, words, count)."""
-        words = list(self.numbers)
-        for first in sorted(self.root, key=lambda number: words[int.from_bytes(number, "big")]):
-            run = []
-            for packed, count in self.subtree(first, self.root[first]):
-                numbers = memoryview(packed)
-                parts = [words[int.from_bytes(numbers[i : i + 4], "big")] for i in range(0, len(packed), 4)]
-                run.append((b" ".join(parts), len(parts), count))
-            yield sorted(run)
-
-
-def _batches(lang: str, trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
-    """The runs of a trie as record batches, several short runs in one."""
-    rows: list[tuple[bytes, int, int]] = []
-
-    def batch(part: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
-        phrase, words, count = zip(*part)
-        columns = [pa.array([lang] * len(part)), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(words, pa.int32()), pa.array(count, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
-
-    for run in trie.runs():
-        rows += run
-        while len(rows) >= RUN_ROWS:
-            yield batch(rows[:RUN_ROWS])
-            rows = rows[RUN_ROWS:]
-    if rows:
-        yield batch(rows)
-
-
-class FrequentPairs:
-    """Tells which pairs of neighbouring words may be frequent in a language."""
+        tables, depths = self.tables, self.depths
+        for size in range(4 * shortest, min(4 * longest, len(packed)) + 4, 4):
+            for start in range(0, len(packed) - size + 4, 4):
+                phrase = packed[start : start + size]
+                tables[phrase[: depths[phrase[0]]]][phrase] += 1
+
+    def settle(self) -> int:
+        """Burst the tables that have grown too large; returns the number of phrases."""
+        for first in {prefix[0] for prefix, table in self.tables.items() if len(table) > self.burst_at}:
+            self.depths[first] += 1
+            for old in [prefix for prefix in self.tables if prefix[0] == first]:
+                for phrase, count in self.tables.pop(old).items():
+                    self.tables[phrase[: self.depths[first]]][phrase] = count
+        return sum(map(len, self.tables.values()))
+
+    def runs(self, lang: str) -> Iterator[pa.RecordBatch]:
+        """All phrases, sorted by their words, as rows (lang, phrase, words, count)."""
+        phrases = list(chain.from_iterable(self.tables.values()))
+        counts = np.fromiter(chain.from_iterable(table.values() for table in self.tables.values()), np.int64, len(phrases))
+        lengths = np.fromiter(map(len, phrases), np.int32, len(phrases)) // 4
+        words = np.array(sorted(self.numbers), object)
+        rank = np.empty(len(words), np.int32)
+        rank[[int.from_bytes(self.numbers[word], "little") for word in words]] = np.arange(len(words))
+        ranked = rank[np.frombuffer(b"".join(phrases), np.int32)]
+        starts = np.cumsum(lengths) - lengths
+        # A phrase sorts before the longer ones that start with it.
+        places = [np.where(lengths > i, ranked[np.minimum(starts + i, len(ranked) - 1)], -1) for i in range(lengths.max(initial=0))]
+        order = np.lexsort(places[::-1]) if places else starts
+        vocabulary = pa.array(words, pa.binary())
+        for start in range(0, len(order), RUN_ROWS):
+            part = order[start : start + RUN_ROWS]
+            sizes = lengths[part]
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            flat = ranked[np.arange(ends[-1]) + np.repeat(starts[part] - ends[:-1], sizes)]
+            phrase = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), vocabulary.take(pa.array(flat))), b" ")
+            columns = [pa.array([lang]).take(pa.array(np.zeros(len(part), np.int8))), phrase.cast(pa.string()), pa.array(sizes), pa.array(counts[part])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
+
+
+class FrequentPairs(dict):
+    """Tells which pairs of neighbouring words may be frequent in a language; remembers those asked for last."""
 
     def __init__(self, bits: bytes, lang: str):
+        super().__init__()
         self.bits, self.seed = bits, xxhash.xxh64_intdigest(lang.encode(), 42)
-        self.known: dict[tuple[bytes, bytes], bool] = {}
-
-    def __contains__(self, pair: tuple[bytes, bytes]) -> bool:
-        found = self.known.get(pair)
-        if found is None:
-            if len(self.known) >= 500_000:
-                self.known.clear()
-            bit = xxhash.xxh64_intdigest(b" ".join(pair), self.seed) % (8 * len(self.bits))
-            found = self.known[pair] = bool(self.bits[bit >> 3] >> (bit & 7) & 1)
+
+    def __missing__(self, pair: tuple[bytes, bytes]) -> bool:
+        if len(self) >= 500_000:
+            self.clear()
+        bit = xxhash.xxh64_intdigest(b" ".join(pair), self.seed) % (8 * len(self.bits))
+        found = self[pair] = bool(self.bits[bit >> 3] >> (bit & 7) & 1)
         return found
 
     def stretches(self, words: list[bytes]) -> Iterator[list[bytes]]:
         """The stretches of three or more words in which every pair may be frequent."""
         start = 0
-        for at, pair in enumerate(zip(words, words[1:]), 1):
-            if pair not in self:
+        for at, frequent in enumerate(map(self.__getitem__, zip(words, words[1:])), 1):
+            if not frequent:
                 if at - start > 2:
                     yield words[start:at]
                 start = at
@@ -181,16 +149,17 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Calla
             for lang, text in zip(part.column(0).to_pylist(), pc.cast(part.column(1), pa.binary()).to_pylist()):
                 if lang not in picks:
                     picks[lang] = stretches(lang) if stretches else lambda piece: (piece,)
+                trie = tries[lang]
                 for piece in pieces(text):
                     for words in picks[lang](piece):
-                        tries[lang].add(tries[lang].pack(words), shortest, longest)
-                    if tries[lang].size >= trie_phrases:
-                        yield from _batches(lang, tries.pop(lang))
-            while sum(trie.size for trie in tries.values()) >= trie_phrases:
-                largest = max(tries, key=lambda name: tries[name].size)
-                yield from _batches(largest, tries.pop(largest))
+                        trie.add(trie.pack(words), shortest, longest)
+            sizes = {lang: trie.settle() for lang, trie in tries.items()}
+            while sum(sizes.values()) >= trie_phrases:
+                largest = max(sizes, key=sizes.get)
+                del sizes[largest]
+                yield from tries.pop(largest).runs(largest)
         for lang in sorted(tries):
-            yield from _batches(lang, tries[lang])
+            yield from tries[lang].runs(lang)
 
     runs = materialize(docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, count bigint"), "phrase-runs")
     return runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))

@@ -72,10 +72,11 @@ def test_bursting_changes_no_count(rows, burst):
     for _, text in rows:
         for piece in phrases.pieces(None if text is None else text.encode()):
             trie.add(trie.pack(piece), 1, 4)
-    got = [row for run in trie.runs() for row in run]
-    counts, _ = plain_counts([("", text) for _, text in rows], 4)
-    assert {(phrase.decode(), words): count for phrase, words, count in got} == {(" ".join(p[1:]), len(p) - 1): a for p, a in {("", *q[1:]): c for q, c in counts.items()}.items()}
-    assert len(got) == len(counts) and all(run == sorted(run) for run in trie.runs())
+        trie.settle()
+    got = [tuple(row.values()) for batch in trie.runs("en") for row in batch.to_pylist()]
+    counts, _ = plain_counts([("en", text) for _, text in rows], 4)
+    assert {(phrase, words): count for _, phrase, words, count in got} == {(" ".join(p[1:]), len(p) - 1): a for p, a in counts.items()}
+    assert len(got) == len(counts) and got == sorted(got, key=lambda row: row[1].encode().split(b" "))
 
 
 def test_runs_that_leave_early_are_merged(docs, rows):
