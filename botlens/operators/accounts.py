@@ -9,7 +9,7 @@ time so no single task receives the hot account whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botlens.functions.common import BOT_THRESHOLD, count_where, is_bot, name_key, percent, utc_date, utc_hour
@@ -385,3 +385,30 @@ def pending_score_lookups(scored: DataFrame, score_lookups: DataFrame) -> DataFr
     return unscored.join(requests, "name_key", "left").select(
         "name_key", "tweets", F.coalesce(F.col("requests"), F.lit(0)).cast("bigint").alias("requests")
     )
+
+
+def hashtag_uptake(english: DataFrame, scores: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
+    """Per hashtag, when likely bots and other accounts took it up, and the lead of the bots in hours.
+
+    A class has taken a hashtag up once half of its tweets with it are posted.
+    Tweets are counted per second first, so even the most used hashtag leaves one
+    row for each second of the period at most.
+    """
+    scored = scores.where("english_score is not null").select("name_key", is_bot("english_score", threshold).alias("bot"))
+    dated = english.where("screen_name is not null and created_at is not null").withColumn("name_key", name_key("screen_name"))
+    tags = F.explode(F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG), 1), F.lower)))
+    seconds = dated.select("name_key", "created_at", tags.alias("hashtag")).join(scored, "name_key").groupBy("hashtag", "bot", "created_at").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy("hashtag", "bot")
+    so_far = F.sum("_n").over(group.orderBy("created_at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seconds = seconds.withColumn("_half", 2 * so_far >= F.sum("_n").over(group))
+
+    def of(bot: bool, value: str) -> Column:
+        return F.when(F.col("bot") == bot, F.col(value))
+
+    classes = {"bot": True, "human": False}
+    uptake = seconds.withColumn("_half_at", F.when(F.col("_half"), F.col("created_at"))).groupBy("hashtag").agg(
+        *[F.coalesce(F.sum(of(bot, "_n")), F.lit(0)).alias(f"{name}_tweets") for name, bot in classes.items()],
+        *[F.min(of(bot, "created_at")).alias(f"{name}_first_at") for name, bot in classes.items()],
+        *[F.min(of(bot, "_half_at")).alias(f"{name}_half_at") for name, bot in classes.items()],
+    )
+    return uptake.withColumn("lead_hours", (F.unix_micros("human_half_at") - F.unix_micros("bot_half_at")) / F.lit(3.6e9))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botlens.functions.common import utc_date
+from botlens.functions.common import name_key, utc_date
+from botlens.functions.ids import id_time, is_valid_id, trimmed_line
 
 EXPORT_FIELDS = ("tweet_id", "screen_name", "retweet", "date", "bot_score")
 REPORT_START = "2020-01-01"
@@ -118,7 +119,10 @@ def _store_pick(clean: DataFrame, *before: Column) -> DataFrame:
 
 
 def export_reconciliation(clean: DataFrame, scored: DataFrame) -> DataFrame:
-    """Compare the export with a fresh computation, one row per exported tweet ID."""
+    """Compare the export with a fresh computation, one row per exported tweet ID.
+
+    Rows without a tweet ID are different tweets that match nothing; each keeps a row of its own.
+    """
     store = _store_pick(clean.where(F.col("tweet_id").isNotNull())).select(
         "tweet_id",
         F.col("date").alias("store_date"),
@@ -134,7 +138,11 @@ def export_reconciliation(clean: DataFrame, scored: DataFrame) -> DataFrame:
     def both(a: str, b: str, value: Column) -> Column:
         return F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), value)
 
-    return store.join(run, "tweet_id", "left").select(
+    unnamed = clean.where(F.col("tweet_id").isNull()).select(
+        "tweet_id", F.col("date").alias("store_date"), F.col("screen_name").alias("store_name"), F.col("bot_score").alias("store_score")
+    )
+    compared = store.join(run, "tweet_id", "left").unionByName(unnamed, allowMissingColumns=True)
+    return compared.select(
         "tweet_id",
         "store_date",
         "store_name",
@@ -154,14 +162,64 @@ def merge_scored(target: DataFrame, scored: DataFrame) -> DataFrame:
 
     ``target`` has tweet_id, screen_name, is_retweet, date, bot_score.
     A tweet in the run replaces the stored one (origin 'run'); other stored
-    tweets keep their best row (origin 'store'). Merging the same run again
-    gives the same table.
+    tweets keep their best row (origin 'store'). Stored rows without a tweet_id
+    match nothing and stay as they are, each for itself. Merging the same run
+    again gives the same table.
     """
     named = F.col("screen_name").isNotNull() & F.col("bot_score").isNotNull() & F.col("posted_at").isNotNull()
     updates = scored.where(named).select(
         "tweet_id", "screen_name", "is_retweet", utc_date("posted_at").alias("date"), "bot_score", F.lit("run").alias("origin")
     )
-    stored = target.where(F.col("tweet_id").isNotNull()).select(
-        "tweet_id", "screen_name", "is_retweet", "date", "bot_score", F.lit("store").alias("origin")
+    stored = target.select("tweet_id", "screen_name", "is_retweet", "date", "bot_score", F.lit("store").alias("origin"))
+    known = updates.unionByName(stored.where(F.col("tweet_id").isNotNull()))
+    picked = _store_pick(known, F.col("origin"))  # 'run' sorts before 'store'
+    return picked.unionByName(stored.where(F.col("tweet_id").isNull()))
+
+
+def _stored_id() -> Column:
+    """The tweet ID in the first field, whatever else is wrong with the line; null when that is not one."""
+    trimmed = trimmed_line(F.get("_fields", 0))
+    return F.when(is_valid_id(trimmed), trimmed)
+
+
+def lines_without_id(export_lines: DataFrame, header: bool = True) -> DataFrame:
+    """Non-header export lines whose first field is not a tweet ID; nothing can be mended in them."""
+    return _split(export_lines, header).where(_stored_id().isNull()).select("source_file", "line_no", "line")
+
+
+def mended_store(export_lines: DataFrame, found: DataFrame, scores: DataFrame, header: bool = True) -> DataFrame:
+    """(tweet_id, screen_name, is_retweet, date, bot_score, origin): what can be saved of the old store, one row per tweet.
+
+    The day comes from the tweet ID, so the store's month error does not matter.
+    Where the tweet was found again, its name and retweet flag come from there
+    (origin 'lookup'), and the score is that of this name, else the highest one
+    the store has for it. All other tweets keep their best stored line (origin
+    'store'): highest score, then smallest name, then a retweet.
+    """
+    score = F.col("_score")
+    lines = _split(export_lines, header).select(
+        _stored_id().alias("tweet_id"), _field(1).alias("screen_name"), _field(2).isNotNull().alias("is_retweet"), _field(4).alias("_score")
+    )
+    lines = lines.where("tweet_id is not null").withColumn("bot_score", F.when(score.rlike(_DECIMAL), score.try_cast("double")))
+    best = F.struct(F.col("bot_score").isNull(), -F.col("bot_score"), F.col("screen_name").isNull(), "screen_name", ~F.col("is_retweet"))
+    row = F.struct("screen_name", "is_retweet", "bot_score")
+    # One row for each name stored with a tweet, then one for each tweet.
+    names = lines.groupBy("tweet_id", name_key("screen_name").alias("name_key")).agg(F.min(F.struct(best.alias("order"), row.alias("row"))).alias("_best"))
+    stored = names.groupBy("tweet_id").agg(
+        F.min("_best").getField("row").alias("_store"),
+        F.map_from_entries(F.collect_list(F.when(F.col("name_key").isNotNull(), F.struct("name_key", F.col("_best.row.bot_score"))))).alias("_scores"),
+    )
+    again = found.where("screen_name is not null").select(
+        "tweet_id", F.struct("screen_name", "is_retweet").alias("_found"), name_key("screen_name").alias("name_key")
+    )
+    known = scores.select("name_key", F.col("english_score").alias("_known"))
+    both = stored.join(again, "tweet_id", "left").join(known, "name_key", "left")
+    looked_up = F.col("_found").isNotNull()
+    return both.select(
+        "tweet_id",
+        F.when(looked_up, F.col("_found.screen_name")).otherwise(F.col("_store.screen_name")).alias("screen_name"),
+        F.when(looked_up, F.col("_found.is_retweet")).otherwise(F.col("_store.is_retweet")).alias("is_retweet"),
+        utc_date(id_time("tweet_id")).alias("date"),
+        F.when(looked_up, F.coalesce("_known", F.try_element_at("_scores", "name_key"))).otherwise(F.col("_store.bot_score")).alias("bot_score"),
+        F.when(looked_up, "lookup").otherwise("store").alias("origin"),
     )
-    return _store_pick(updates.unionByName(stored), F.col("origin"))  # 'run' sorts before 'store'

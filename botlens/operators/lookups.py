@@ -153,10 +153,11 @@ def found_tweets(status_lookups: DataFrame, fields: list[str]) -> DataFrame:
     """The named fields of each found tweet, from its latest answer.
 
     Answers are parsed where they are read, so that only these fields are
-    shuffled and never the payloads.
+    shuffled and never the payloads. ``requested_at`` may be named, too: the
+    time of that answer.
     """
     answers = status_lookups.where((F.col("http_status") == 200) & F.col("payload").isNotNull())
-    parsed = parse_payloads(answers, keep=["requested_at"], fields=fields)
+    parsed = parse_payloads(answers, keep=["requested_at"], fields=[name for name in fields if name != "requested_at"])
     latest = parsed.groupBy("tweet_id").agg(F.max_by(F.struct(*fields), F.struct("requested_at")).alias("_latest"))
     return latest.select("tweet_id", *[F.col(f"_latest.{name}").alias(name) for name in fields])
 

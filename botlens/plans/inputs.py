@@ -43,11 +43,15 @@ def english(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.english_statuses(parsed(spark, data_dir))
 
 
+def english_fields(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    """The named fields of each English tweet; payloads are parsed at the scan and not shuffled."""
+    use_utc(spark)
+    return lookups.found_tweets(tables.status_lookups(spark, data_dir), ["lang", *fields]).where("lang = 'en'")
+
+
 def english_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author, time and retweet flag of each English tweet: all that the reports need."""
-    use_utc(spark)
-    fields = ["lang", "screen_name", "created_at", "is_retweet"]
-    return lookups.found_tweets(tables.status_lookups(spark, data_dir), fields).where("lang = 'en'")
+    return english_fields(spark, data_dir, ["screen_name", "created_at", "is_retweet"])
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botlens.operators import accounts, approx, enrich, export, graph, ids, lookups, report
-from botlens.plans import inputs
-from botlens.session import use_utc
+from botlens.operators import accounts, approx, enrich, export, graph, ids, lookups, network, report, sampling, timing
+from botlens.operators.registry import REGISTRY_FIELDS
+from botlens.plans import inputs, stores
+from botlens.session import fresh_dir, use_utc
 from botlens.sources import tables
 
 # ------------------------------------------------------------------ ID lines
@@ -102,6 +103,19 @@ def lookup_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_requests_daily(tables.status_lookups(spark, data_dir))
 
 
+def next_lookup_batch(spark: SparkSession, data_dir: str, budget: int = 900, seed: int = 42) -> DataFrame:
+    """The pending tweets to look up next, so that the days with the fewest found tweets fill up first."""
+    return sampling.next_lookup_batch(inputs.valid_ids(spark, data_dir), inputs.summaries(spark, data_dir), budget, seed)
+
+
+def scores_at_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English tweet with the author's score taken closest in time to the tweet's lookup."""
+    use_utc(spark)
+    found = lookups.found_tweets(tables.status_lookups(spark, data_dir), ["lang", "screen_name", "requested_at"])
+    tweets = found.where("lang = 'en'").withColumnRenamed("requested_at", "looked_up_at")
+    return timing.scores_at_lookup(tweets, tables.score_lookups(spark, data_dir))
+
+
 # ------------------------------------------------------------------ enrichment
 
 
@@ -192,6 +206,22 @@ def sampled_daily_bot_report(
     return report.daily_bot_report(enrich.clean_tweets(scored))
 
 
+def fixed_sample_daily_report(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """The daily report over the same number of tweets for each posting day, with the sampling error of each share."""
+    sample = sampling.smallest_hashes(inputs.valid_ids(spark, data_dir).select("tweet_id").distinct(), n, seed)
+    drawn = sample.select("tweet_id")
+    looked_up = tables.status_lookups(spark, data_dir).join(drawn, "tweet_id", "left_semi")
+    english = lookups.found_tweets(looked_up, ["lang", "screen_name", "created_at", "is_retweet"]).where("lang = 'en'")
+    lines = inputs.valid_ids(spark, data_dir).join(drawn, "tweet_id", "left_semi")
+    scored = enrich.scored_tweets(lines, english, inputs.scores(spark, data_dir))
+    return sampling.fixed_sample_report(sample, enrich.clean_tweets(scored))
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report as it stood at the end of each day with lookups."""
+    return timing.report_revisions(inputs.valid_ids(spark, data_dir), tables.status_lookups(spark, data_dir), tables.score_lookups(spark, data_dir))
+
+
 # ------------------------------------------------------------------ old store export
 
 
@@ -212,6 +242,17 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_reconciliation(clean_export(spark, data_dir, 1), inputs.scored(spark, data_dir))
 
 
+def mended_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the old store from its export; writes the mended store and a quarantine of lines without a tweet ID to ``out_dir``."""
+    use_utc(spark)
+    out_dir = out_dir or fresh_dir(spark, "mended-store")
+    lines = tables.export_lines(spark, data_dir)
+    export.lines_without_id(lines).write.mode("errorifexists").parquet(f"{out_dir}/lines_without_id")
+    found = lookups.found_tweets(tables.status_lookups(spark, data_dir), ["screen_name", "is_retweet"])
+    export.mended_store(lines, found, inputs.scores(spark, data_dir)).write.mode("errorifexists").parquet(f"{out_dir}/tweets")
+    return spark.read.parquet(f"{out_dir}/tweets")
+
+
 def merged_store_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging a fresh run into the cleaned export (not written)."""
     target = clean_export(spark, data_dir, 1).select("tweet_id", "screen_name", "is_retweet", "date", "bot_score")
@@ -307,6 +348,24 @@ def coordinated_retweet_clusters(spark: SparkSession, data_dir: str) -> DataFram
     return graph.coordinated_retweet_clusters(inputs.english(spark, data_dir))
 
 
+def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of each account in the retweet network, and what is left of it without likely bots."""
+    edges = network.retweet_edges(inputs.english_fields(spark, data_dir, ["screen_name", "text"]))
+    return network.retweet_influence(edges, inputs.scores(spark, data_dir))
+
+
+def hashtag_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag, whether likely bots took it up before other accounts or after them."""
+    english = inputs.english_fields(spark, data_dir, ["screen_name", "created_at", "text"])
+    return accounts.hashtag_uptake(english, inputs.scores(spark, data_dir))
+
+
+def bot_account_registry(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Update the registry of likely-bot accounts kept at ``path`` (a new one when not given) and return it."""
+    tweets = inputs.english_fields(spark, data_dir, REGISTRY_FIELDS)
+    return stores.update_bot_registry(spark, path or fresh_dir(spark, "bot-accounts"), tweets, inputs.scores(spark, data_dir))
+
+
 # ------------------------------------------------------------------ approximate
 
 

@@ -500,7 +500,10 @@ EXPORT_RECONCILIATION_SQL = (
        r.tweet_id IS NOT NULL AS in_run, r.run_date, r.run_name, r.run_score,
        s.date = r.run_date AS date_match, s.screen_name = r.run_name AS name_match,
        s.bot_score - r.run_score AS score_diff
-  FROM store_pick s LEFT JOIN run r ON r.tweet_id = s.tweet_id"""
+  FROM store_pick s LEFT JOIN run r ON r.tweet_id = s.tweet_id
+  UNION ALL
+  SELECT NULL, date, screen_name, bot_score, false, NULL, NULL, NULL, NULL, NULL, NULL
+  FROM clean_export WHERE tweet_id IS NULL"""
 )
 
 UPSERT_SCORED_TWEETS_SQL = (
@@ -513,7 +516,9 @@ UPSERT_SCORED_TWEETS_SQL = (
   SELECT tweet_id, screen_name, is_retweet, date, bot_score, 'run' AS origin FROM upd
   UNION ALL
   SELECT tweet_id, screen_name, is_retweet, date, bot_score, 'store' FROM store_pick
-  WHERE tweet_id NOT IN (SELECT tweet_id FROM upd)"""
+  WHERE tweet_id NOT IN (SELECT tweet_id FROM upd)
+  UNION ALL
+  SELECT tweet_id, screen_name, is_retweet, date, bot_score, 'store' FROM clean_export WHERE tweet_id IS NULL"""
 )
 
 # ------------------------------------------------------------------ accounts
@@ -755,3 +760,106 @@ SELECT hour_start, tweets, bot_tweets,
        hour_start + INTERVAL 1 HOUR + INTERVAL 120 DAY <= (SELECT max(timezone('UTC', requested_at)) FROM status_lookups) AS closed
 FROM hours ORDER BY hour_start"""
 )
+
+# ------------------------------------------------------------------ registry, samples, scores by time, hashtags
+
+BOT_ACCOUNT_REGISTRY_SQL = (
+    _with(_LOOKUP_SUMMARY, _PARSED, _SCORES)
+    + f""" , t AS (SELECT tweet_id, screen_name, user_id, created_at, user_created_at, is_retweet, {_NAME_KEY} AS name_key
+             FROM parsed WHERE lang = 'en' AND user_id IS NOT NULL),
+  scored_users AS (SELECT t.user_id, max(s.english_score) AS bot_score
+                   FROM t JOIN account_scores s ON s.name_key = t.name_key GROUP BY 1),
+  latest AS (SELECT user_id, screen_name FROM (
+      SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS LAST, tweet_id DESC) AS rk
+      FROM t WHERE screen_name IS NOT NULL) WHERE rk = 1),
+  activity AS (SELECT user_id, min(user_created_at) AS account_created_at, CAST(count(*) AS BIGINT) AS tweets,
+                      CAST(count(*) FILTER (WHERE is_retweet) AS BIGINT) AS retweets,
+                      min(created_at) AS first_seen, max(created_at) AS last_seen
+               FROM t GROUP BY 1)
+  SELECT a.user_id, l.screen_name,
+         coalesce((SELECT list(DISTINCT o.screen_name ORDER BY o.screen_name) FROM t o
+                   WHERE o.user_id = a.user_id AND o.screen_name <> l.screen_name), []) AS other_names,
+         u.bot_score, a.account_created_at, a.tweets, a.retweets, a.first_seen, a.last_seen
+  FROM activity a JOIN scored_users u USING (user_id) JOIN latest l USING (user_id)
+  WHERE u.bot_score >= 0.43"""
+)
+
+SCORES_AT_LOOKUP_SQL = (
+    _with(_LOOKUP_SUMMARY, _PARSED, _SCORES)
+    + f""" , t AS (SELECT e.tweet_id, {_NAME_KEY} AS name_key, f.requested_at AS looked_up_at
+             FROM english e JOIN final_lookups f USING (tweet_id) WHERE e.screen_name IS NOT NULL),
+  s AS (SELECT name_key, timezone('UTC', requested_at) AS scored_at, english_score FROM score_rows WHERE english_score IS NOT NULL)
+  SELECT tweet_id, name_key, looked_up_at, english_score AS bot_score, scored_at FROM (
+    SELECT t.*, s.english_score, s.scored_at,
+           row_number() OVER (PARTITION BY t.tweet_id
+             ORDER BY abs(epoch_us(s.scored_at) - epoch_us(t.looked_up_at)), s.scored_at, s.english_score DESC) AS rk
+    FROM t LEFT JOIN s USING (name_key)) WHERE rk = 1"""
+)
+
+_DAY = "CAST(epoch_ms(CAST((CAST(tweet_id AS UBIGINT) >> 22) + 1288834974657 AS BIGINT)) AS DATE)"
+
+NEXT_LOOKUP_BATCH_SQL = (
+    _with(_TWEET_IDS, _LOOKUP_SUMMARY)
+    + f""" , listed AS (SELECT tweet_id, {_DAY} AS posted_day, outcome
+                  FROM (SELECT DISTINCT tweet_id FROM tweet_ids) LEFT JOIN final_lookups USING (tweet_id)),
+  done AS (SELECT posted_day, count(*) FILTER (WHERE outcome = 'found') AS found FROM listed GROUP BY 1),
+  levels AS (SELECT tweet_id, posted_day, found + row_number() OVER (PARTITION BY posted_day ORDER BY md5('42:' || tweet_id)) AS level
+             FROM listed JOIN done USING (posted_day) WHERE outcome IS NULL OR outcome = 'pending')
+  SELECT CAST(row_number() OVER (ORDER BY level, posted_day) AS BIGINT) AS batch_no, tweet_id, posted_day, CAST(level AS BIGINT) AS level
+  FROM levels QUALIFY batch_no <= 900"""
+)
+
+
+def _wilson(part: str, whole: str, sign: str) -> str:
+    """One end of the 95% Wilson score interval of a share, in percent."""
+    p, n = f"({part} / CAST({whole} AS DOUBLE))", f"nullif({whole}, 0)"
+    z = "1.96"
+    root = f"{z} * sqrt({p} * (1 - {p}) / {n} + {z} * {z} / (4.0 * {n} * {n}))"
+    return f"round_even(({p} + {z} * {z} / (2.0 * {n}) {sign} {root}) / (1 + {z} * {z} / {n}) * 100, 2)"
+
+
+FIXED_SAMPLE_DAILY_REPORT_SQL = (
+    _CHAIN
+    + f""" , drawn AS (SELECT tweet_id, {_DAY} AS posted_day FROM (SELECT DISTINCT tweet_id FROM tweet_ids)
+                QUALIFY row_number() OVER (PARTITION BY posted_day ORDER BY md5('42:' || tweet_id)) <= 100),
+  c AS (SELECT tweet_id, any_value(bot_score) >= 0.43 AS bot, any_value(is_retweet) AS rt FROM clean GROUP BY 1),
+  d AS (SELECT posted_day, count(*) AS sampled, count(c.tweet_id) AS n, count(*) FILTER (WHERE bot) AS b, count(*) FILTER (WHERE bot AND rt) AS r
+        FROM drawn LEFT JOIN c USING (tweet_id) GROUP BY 1)
+  SELECT posted_day, CAST(sampled AS BIGINT) AS sampled, CAST(n AS BIGINT) AS tweets,
+         {_pct('b', 'n')} AS percent_bots, {_wilson('b', 'n', '-')} AS bots_low, {_wilson('b', 'n', '+')} AS bots_high,
+         {_pct('r', 'b')} AS bot_retweet_pcnt, {_wilson('r', 'b', '-')} AS retweets_low, {_wilson('r', 'b', '+')} AS retweets_high
+  FROM d"""
+)
+
+HASHTAG_UPTAKE_SQL = (
+    _with(_LOOKUP_SUMMARY, _PARSED, _SCORES, _ENGLISH_SCORED)
+    + """ , tags AS (
+    SELECT es.english_score >= 0.43 AS bot, e.created_at,
+           unnest(list_distinct(list_transform(regexp_extract_all(es.text, '#([A-Za-z0-9_]+)', 1), lambda x: lower(x)))) AS hashtag
+    FROM english_scored es JOIN english e USING (tweet_id) WHERE e.created_at IS NOT NULL),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY hashtag, bot ORDER BY created_at) AS rk, count(*) OVER (PARTITION BY hashtag, bot) AS n FROM tags),
+  per AS (SELECT hashtag, bot, count(*) AS n, min(created_at) AS first_at, min(created_at) FILTER (WHERE 2 * rk >= n) AS half_at FROM ranked GROUP BY 1, 2)
+  SELECT hashtag, CAST(coalesce(max(n) FILTER (WHERE bot), 0) AS BIGINT) AS bot_tweets, CAST(coalesce(max(n) FILTER (WHERE NOT bot), 0) AS BIGINT) AS human_tweets,
+         max(first_at) FILTER (WHERE bot) AS bot_first_at, max(first_at) FILTER (WHERE NOT bot) AS human_first_at,
+         max(half_at) FILTER (WHERE bot) AS bot_half_at, max(half_at) FILTER (WHERE NOT bot) AS human_half_at,
+         (epoch_us(max(half_at) FILTER (WHERE NOT bot)) - epoch_us(max(half_at) FILTER (WHERE bot))) / 3.6e9 AS lead_hours
+  FROM per GROUP BY hashtag"""
+)
+
+MENDED_STORE_SQL = (
+    _with(_LOOKUP_SUMMARY, _PARSED, _SCORES, _EXPORT_CHECKED)
+    + f""" , l AS (SELECT trim(f[1], {_WS}) AS tweet_id, t.screen_name, t.retweet IS NOT NULL AS is_retweet,
+                   CASE WHEN NOT isnan(score) THEN score END AS bot_score, {_key('t.screen_name')} AS name_key
+            FROM export_split s JOIN export_parsed t USING (source_file, line_no, line)
+            WHERE regexp_full_match(trim(f[1], {_WS}), '[1-9][0-9]{{18}}')),
+  kept AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY tweet_id
+             ORDER BY bot_score DESC NULLS LAST, screen_name NULLS LAST, is_retweet DESC) = 1),
+  again AS (SELECT tweet_id, screen_name, is_retweet, {_NAME_KEY} AS name_key FROM parsed WHERE screen_name IS NOT NULL)
+  SELECT k.tweet_id, CASE WHEN a.tweet_id IS NULL THEN k.screen_name ELSE a.screen_name END AS screen_name,
+         CASE WHEN a.tweet_id IS NULL THEN k.is_retweet ELSE a.is_retweet END AS is_retweet,
+         CAST(epoch_ms(CAST((CAST(k.tweet_id AS UBIGINT) >> 22) + 1288834974657 AS BIGINT)) AS DATE) AS date,
+         CASE WHEN a.tweet_id IS NULL THEN k.bot_score
+              ELSE coalesce(s.english_score, (SELECT max(bot_score) FROM l WHERE l.tweet_id = k.tweet_id AND l.name_key = a.name_key)) END AS bot_score,
+         CASE WHEN a.tweet_id IS NULL THEN 'store' ELSE 'lookup' END AS origin
+  FROM kept k LEFT JOIN again a USING (tweet_id) LEFT JOIN account_scores s ON s.name_key = a.name_key"""
+)

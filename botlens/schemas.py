@@ -85,3 +85,40 @@ JSON_STATUS = T.StructType(
 )
 
 DAILY_REPORT = "date date, percent_bots double, bot_retweet_pcnt double"
+
+# Likely-bot accounts, one row per user_id.
+BOT_REGISTRY = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("screen_name", T.StringType()),
+        T.StructField("other_names", T.ArrayType(T.StringType())),
+        T.StructField("bot_score", T.DoubleType()),
+        T.StructField("account_created_at", T.TimestampType()),
+        T.StructField("tweets", T.LongType()),
+        T.StructField("retweets", T.LongType()),
+        T.StructField("first_seen", T.TimestampType()),
+        T.StructField("last_seen", T.TimestampType()),
+    ]
+)
+
+# Scored English tweets, one row per ID line, as kept in a store.
+SCORED_TWEETS = T.StructType(
+    [
+        T.StructField("tweet_id", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("screen_name", T.StringType()),
+        T.StructField("is_retweet", T.BooleanType()),
+        T.StructField("posted_at", T.TimestampType()),
+        T.StructField("bot_score", T.DoubleType()),
+    ]
+)
+
+# Tweets deleted from a store because they were removed by their authors or the service.
+REMOVED_TWEETS = T.StructType(
+    [
+        T.StructField("tweet_id", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+    ]
+)

@@ -32,6 +32,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
