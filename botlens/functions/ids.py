@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,15 @@ def in_sample(tweet_id: Column | str, fraction: float, seed: int) -> Column:
     A smaller fraction with the same seed keeps a subset of a larger one.
     """
     return sample_hash(tweet_id, seed).cast("double") < F.lit(float(fraction) * 2.0**32)
+
+
+def posted_between(column: str, start: str, end: str) -> Column:
+    """Whether a column of tweet IDs, or of raw ID lines, may hold tweets posted from ``start`` to ``end`` (ISO days).
+
+    A plain comparison of texts, which scans can use to skip data. It keeps a day
+    more on either side, for times that differ slightly from those in the IDs,
+    and all lines that start with white space.
+    """
+    days = date.fromisoformat(start) - timedelta(1), date.fromisoformat(end) + timedelta(2)
+    low, high = (f"{max(0, 86_400_000 * (day - date(1970, 1, 1)).days - ID_EPOCH_MS) << ID_TIME_SHIFT:019}" for day in days)
+    return ((F.col(column) >= low) & (F.col(column) < high)) | (F.col(column) < "0")

@@ -29,14 +29,17 @@ _SIMPLE_OBJECT = r"\{(?:[^{}]++|\{[^{}]*+\})*+\}"
 # Entries that hold what people typed; only these may contain braces of their own.
 _TYPED = "(?:text|full_text|name|description|location)="
 _PLAIN = rf"[^{{}},]*+(?:,(?! {_KEY}=)[^{{}},]*+)*+"
+# A typed text up to one of its braces, or to the next entry. Only the braces leave a choice of where it ends, so a
+# damaged dump with many entries takes no longer than a whole one.
+_TYPED_RUN = rf"[^,}}]*+(?:,(?! {_KEY}=)[^,}}]*+)*+"
 #: Objects within objects that a dump is read to.
-_LEVELS = 5
+_LEVELS = 16
 
 
 def _entry(levels: int) -> str:
     """Pattern of one entry of a dump object, with at most ``levels`` objects inside each other."""
     inner = rf"\{{(?:{_entry(levels - 1)}(?:, |(?=\}})))*\}}|" if levels else ""
-    return rf"(?:{_TYPED}(?s:.*?)|(?!{_TYPED}){_KEY}=(?:{inner}{_PLAIN}))(?=, {_KEY}=|\}})"
+    return rf"(?:{_TYPED}{_TYPED_RUN}(?:\}}{_TYPED_RUN})*?|(?!{_TYPED}){_KEY}=(?:{inner}{_PLAIN}))(?=, {_KEY}=|\}})"
 
 
 # A brace in a typed text can look like the end of its object. An object is therefore

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botlens.functions.ids import posted_between
 from botlens.operators import accounts, approx, enrich, export, graph, ids, lookups, network, report, sampling, timing
 from botlens.operators.registry import REGISTRY_FIELDS
 from botlens.plans import inputs, stores
@@ -165,8 +166,13 @@ def daily_bot_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_series(
     spark: SparkSession, data_dir: str, start: str = "2020-04-01", end: str = "2020-04-30"
 ) -> DataFrame:
-    """The chart's data: the daily report between two dates, inclusive."""
-    return report.filter_date_range(daily_bot_report(spark, data_dir), start, end)
+    """The chart's data: the daily report between two dates, inclusive; tweets of other days are skipped at the scans."""
+    use_utc(spark)
+    lines = inputs.id_rows(spark, data_dir).where(posted_between("value", start, end))
+    answers = tables.status_lookups(spark, data_dir).where(posted_between("tweet_id", start, end))
+    tweets = lookups.found_tweets(answers, ["lang", "screen_name", "created_at", "is_retweet"]).where("lang = 'en'")
+    scored = enrich.scored_tweets(ids.tweet_ids(lines), tweets, inputs.scores(spark, data_dir))
+    return report.filter_date_range(report.daily_bot_report(enrich.clean_tweets(scored)), start, end)
 
 
 def weekly_bot_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from botlens.functions.ids import is_valid_id, reject_reason
 from botlens.operators import export
+from botlens.operators.lookups import parse_payloads
 from botlens.schemas import STORE
 from botlens.sources import store as stores
 from botlens.sources import tsv
@@ -45,3 +47,25 @@ def test_reading_a_store_leaves_its_schema_alone(spark, tmp_path):
     stores.append_parquet(spark.createDataFrame([row], STORE), str(tmp_path / "store"))
     assert stores.read_parquet_store(spark, str(tmp_path / "store")).count() == 1
     assert len(STORE.fields) == before
+
+
+def test_a_broken_off_dump_with_many_entries_is_read_quickly(spark):
+    """Made up for the test: a text that repeats what looks like entries, in a dump that ends inside a nested object."""
+    entries = "".join(f", name=n{n}, text=t{n}" for n in range(100))
+    broken = f"{{lang=en, text=hello, user={{id=7, screen_name=ann{entries}, place={{name=x"
+    whole = f"{{lang=en, text=hello, user={{id=7, screen_name=ann{entries}, place={{name=x}}}}}}"
+    rows = spark.createDataFrame([("1", broken), ("2", whole)] * 50, "tweet_id string, payload string")
+    start = time.monotonic()
+    got = {r.tweet_id: r for r in parse_payloads(rows).collect()}
+    assert time.monotonic() - start < 20
+    assert (got["2"].lang, got["2"].text, got["2"].user_id, got["2"].screen_name) == ("en", "hello", 7, "ann")
+    assert (got["1"].lang, got["1"].text) == ("en", "hello")
+
+
+def test_outer_values_win_over_deeply_nested_ones(spark):
+    inner = "{text=in}"
+    for depth in range(10):
+        inner = f"{{a={depth}, text=in{depth}, o={inner}}}"
+    dump = f"{{retweeted_status={inner}, user={{entities={inner}, id=5, screen_name=ann}}, text=out, lang=en}}"
+    (row,) = parse_payloads(spark.createDataFrame([("1", dump)], "tweet_id string, payload string")).collect()
+    assert (row.text, row.lang, row.user_id, row.screen_name) == ("out", "en", 5, "ann")

@@ -126,3 +126,12 @@ def test_payloads_are_not_shuffled(spark, data_root, job):
     plan = getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "max_by(struct(" in plan
     assert ", payload, payload#" not in plan  # no aggregated struct has the payload as a field
+
+
+def test_a_date_range_is_applied_at_the_scans(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    part = jobs.dashboard_series(spark, data_dir, "2020-03-31", "2020-04-02")
+    plan = part._jdf.queryExecution().explainString(part.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "GreaterThanOrEqual(tweet_id,12" in plan and "GreaterThanOrEqual(value,12" in plan
+    whole = jobs.daily_bot_report(spark, data_dir).where("date between '2020-03-31' and '2020-04-02'")
+    assert part.collect() == whole.collect() and part.count() == 3
