@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botlens.llm.text import WordHashes, slices, words
+from botlens.llm.text import mix, slices, words
 from botlens.session import materialize
 
 ORDER = 5
@@ -48,9 +48,23 @@ def ngrams(data: bytes) -> np.ndarray:
     return packed
 
 
-def word_keys(hashes: np.ndarray) -> np.ndarray:
-    """Keys of words: negative, where those of n-grams are not."""
-    return -1 - (hashes >> np.uint64(1)).astype(np.int64)
+#: Each byte as a 64-bit number, and the multiplier of each place in a word.
+LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
+PLACES = np.multiply.accumulate(np.full(1024, 0x9E3779B97F4A7C15, np.uint64))
+
+
+def word_keys(data: bytes) -> np.ndarray:
+    """Keys of the words in a ``stream``, hashed all at once: negative, where those of n-grams are not."""
+    codes = np.frombuffer(data, np.uint8)[: -len(END)]
+    ends = np.flatnonzero(codes == ord(" "))
+    if not len(ends):
+        return np.zeros(0, np.int64)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    lengths = ends + 1 - starts
+    longest = lengths.max()
+    places = PLACES if longest <= len(PLACES) else np.multiply.accumulate(np.full(longest, PLACES[0]))
+    sums = np.add.reduceat(LETTERS[codes] * places[np.arange(len(codes)) - np.repeat(starts, lengths)], starts)
+    return -1 - (mix(sums) >> np.uint64(1)).astype(np.int64)
 
 
 def _located(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +89,6 @@ def corpus_keys(docs: DataFrame) -> DataFrame:
     """(block, key, learned, seen): n-grams and words of each block, with their counts in training texts and in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
         counts, current, size = None, None, 0
 
@@ -98,8 +111,8 @@ def corpus_keys(docs: DataFrame) -> DataFrame:
                 if block != current:
                     yield from finished(current, counted())
                     counts, current, size = None, block, 0
-                tokens = words(text)
-                waiting[held_out] += [ngrams(stream(tokens)), word_keys(hashes.of(tokens))]
+                data = stream(words(text))
+                waiting[held_out] += [ngrams(data), word_keys(data)]
                 size += len(waiting[held_out][-2])
                 if size > PENDING:
                     counts, size = counted(), 0
@@ -174,14 +187,14 @@ def score(spark: SparkSession, path: str) -> DataFrame:
         order = np.argsort(answers_.column("key").to_numpy())
         keys = answers_.column("key").to_numpy()[order]
         figures = answers_.column("value").to_numpy()[order]
-        hashes, rows = WordHashes(), []
+        rows = []
         for doc_id, text, held_out in zip(*(texts_.column(c) for c in ("doc_id", "text", "held_out"))):
-            tokens = words(text.as_py())
-            grams = np.sort(ngrams(stream(tokens)))
+            data = stream(words(text.as_py()))
+            grams = np.sort(ngrams(data))
             at = np.searchsorted(keys, grams)
             if (keys[at] != grams).any():
                 raise RuntimeError("documents changed while they were being scored")
-            wanted = word_keys(hashes.of(tokens))
+            wanted = word_keys(data)
             place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             counts = np.where(keys[place] == wanted, figures[place], float(not held_out.as_py()))
             counts = np.append(counts, texts)
