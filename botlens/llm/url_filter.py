@@ -12,6 +12,8 @@ of the host would get, so large hosts have no advantage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from botlens.session import materialize
 LINK = r"(?i)href\s{0,9}=\s{0,9}[\"']?[a-z][a-z0-9+.-]{0,20}://([^/?#\"'\s>]+)"
 #: Share of a rank that follows links; the rest returns to the seeds.
 DAMPING = 0.85
-#: Ranks are settled when the rounds of one job change all of them together by no more than this.
+#: Ranks are settled when what is left to change in all of them together is no more than this.
 TOLERANCE = 1e-6
 #: Rounds that run as one job, before the ranks are stored and their change is measured.
 ROUNDS_A_JOB = 4
@@ -63,12 +65,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges
 
 
-def ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def ranks(edges: DataFrame, seeds: DataFrame, decided: Callable[[DataFrame, float], bool] = lambda ranks, left: False) -> DataFrame:
     """(kind, host, rank): personalised PageRank of each kind of ``seeds`` (kind, host, weight).
 
     Kind "trust" follows the edges and "distrust" goes against them. Ranks that
     reach a host without further edges end there. Rounds go on until the ranks
-    settle; each takes at least 1 - DAMPING off what is left to change.
+    settle; each takes at least 1 - DAMPING off what is left to change. They end
+    earlier when ``decided`` says of the ranks, and of the most that is left to
+    change in them, that it can no longer matter.
     """
     ways = edges.select(F.lit("trust").alias("kind"), F.col("from").alias("host"), F.col("to").alias("next"), "n").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"), F.col("from").alias("next"), "n")
@@ -77,15 +81,25 @@ def ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ways = materialize(ways.join(total, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("_n")).alias("share")), "host-edges")
     start = seeds.select("kind", "host", F.col("weight").alias("rank"))
     back = start.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
-    current, change = start, 1.0
-    while change > TOLERANCE:
+    kept = DAMPING**ROUNDS_A_JOB
+
+    def combined(one: DataFrame, factor: float, other: DataFrame, other_factor: float) -> DataFrame:
+        parts = one.withColumn("rank", factor * F.col("rank")).unionByName(other.withColumn("rank", other_factor * F.col("rank")))
+        return parts.groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+
+    current, left = start, None
+    while left is None or left > TOLERANCE and not decided(current, left):
         before = current
         for _ in range(ROUNDS_A_JOB):
             moved = current.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
             current = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        if left is None:
+            # What changes slowest is how much rank a closed group of hosts holds. It nears its end by the factor ``kept``
+            # in every job, so one step takes it there (power extrapolation); the next rounds settle the rest.
+            current = combined(current, 1 / (1 - kept), before, -kept / (1 - kept))
         current = materialize(current, "host-ranks")
-        moves = current.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"))
-        change = moves.agg(F.coalesce(F.sum("change"), F.lit(0.0))).first()[0]
+        change = combined(current, 1.0, before, -1.0).agg(F.coalesce(F.sum(F.abs("rank")), F.lit(0.0))).first()[0]
+        left = change / (1 - kept) if left is None else change * kept / (1 - kept)
     return current
 
 
@@ -109,9 +123,15 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     seeds = hosts.select(F.lit("trust").alias("kind"), "host", (F.col("trust") / max(1, trust)).alias("weight")).unionByName(
         hosts.select(F.lit("distrust").alias("kind"), "host", (F.col("distrust") / max(1, distrust)).alias("weight"))
     )
-    ranked = ranks(host_edges(found.where("host != ''")), seeds.where("weight > 0")).groupBy("host").agg(
-        *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(f"{kind}_rank") for kind in ("trust", "distrust")]
-    )
     usual = F.col("pages") / max(1, pages_)
-    blocked = hosts.join(ranked, "host").where((F.col("distrust_rank") > F.col("trust_rank")) & (F.col("distrust_rank") > usual)).select("host", F.lit("block").alias("_blocked"))
+
+    def compared(current: DataFrame) -> DataFrame:
+        """(host, lead): by how much a host's distrust is above both its trust and the usual rank."""
+        both = current.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(f"_{kind}") for kind in ("trust", "distrust")])
+        return hosts.join(both, "host").select("host", (F.col("_distrust") - F.greatest("_trust", usual)).alias("lead"))
+
+    def decided(current: DataFrame, left: float) -> bool:
+        return compared(current).where(F.abs("lead") <= left).isEmpty()
+
+    blocked = compared(ranks(host_edges(found.where("host != ''")), seeds.where("weight > 0"), decided)).where("lead > 0").select("host", F.lit("block").alias("_blocked"))
     return slim.join(blocked, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", "_blocked", F.lit("allow")).alias("verdict"))
