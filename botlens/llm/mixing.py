@@ -99,10 +99,16 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     of documents, and so the result, depends on doc_id and ``seed`` only;
     repeated rows are documents of their own. Other columns are not read.
     """
-    sized = materialize(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count("text").alias("size")),
-        "mix-sizes",
-    )
+    return mix_sizes(sizes(docs), seed)
+
+
+def sizes(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count("text").alias("size"))
+
+
+def mix_sizes(sized: DataFrame, seed: int = 1) -> DataFrame:
+    """``mix`` for documents whose sizes are known: (doc_id, source, size)."""
+    sized = materialize(sized, "mix-sizes")
     sources = materialize(
         targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))), "mix-sources"
     )
@@ -131,21 +137,17 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``.
+    """The documents of the mix, whole and with the columns of ``docs``.
 
-    A document comes once for each time it is taken whole. One that is taken in
-    part comes with its first words only and ``n_chars``, where there is such a
-    column, to match. Documents without doc_id are left out: the mix cannot
-    name them.
+    A document comes as often as the mix takes its words, rounded to whole
+    copies: one of which less than half is taken is left out. Documents without
+    words are never taken. Rows that share a doc_id count as the largest of them
+    in the mix and then come equally often, and rows without doc_id, which the
+    mix cannot tell apart, come once each.
     """
-    taken = mix(docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).select("doc_id", "source", "text"), seed)
-    taken = taken.where("taken > 0").select("doc_id", F.struct("size", "taken").alias("_mix"))
-    part = F.col("_mix.taken") % F.col("_mix.size")
-    copies = F.floor(F.col("_mix.taken") / F.col("_mix.size")) + F.when(part > 0, 1).otherwise(0)
-    rows = docs.dropDuplicates(["doc_id"]).join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
-    cut = (part > 0) & (F.col("_copy") == copies)
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)")), 1, part.cast("int")), "")
-    rows = rows.withColumn("_cut", cut).withColumn("text", F.when(F.col("_cut"), start).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+    largest = sizes(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("_most"))
+    taken = mix_sizes(largest.select("doc_id", "_most.source", "_most.size"), seed).where("taken > 0")
+    copies = taken.select("doc_id", F.floor(F.col("taken") / F.col("size") + 0.5).alias("copies"))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")).join(copies, "doc_id", "left")
+    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce("copies", F.lit(0)))
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("doc.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -72,13 +73,19 @@ def test_targets_and_taken_words(corpus):
     assert {tuple(r) for r in mixing.mix(docs.repartition(5)).collect()} == {tuple(r) for r in got}
 
 
-def test_mixed_documents_hold_the_taken_words(corpus):
-    docs, _ = corpus
-    taken = {r.doc_id: r.taken for r in mixing.mix(docs).collect()}
-    mixed: dict = {}
-    for r in mixing.mixed_documents(docs).collect():
-        mixed[r.doc_id] = mixed.get(r.doc_id, 0) + len(r.text.split())
-    assert mixed == {number: words for number, words in taken.items() if words}
+def test_mixed_documents_come_whole(spark, corpus):
+    docs, rows = corpus
+    want = Counter({r.doc_id: int(r.taken / r.size + 0.5) for r in mixing.mix(docs).collect() if r.taken})
+    got = mixing.mixed_documents(docs).collect()
+    assert Counter(r.doc_id for r in got) == +want
+    assert set(map(tuple, got)) <= set(rows)
+
+
+def test_mixed_documents_without_or_with_repeated_ids(spark):
+    rows = [(n, "a", "one two three", n) for n in range(50)] + [(7, "a", "another text", 1), (None, "a", "no id", 1), (None, None, None, 2)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string, copies int")
+    got = mixing.mixed_documents(docs)
+    assert got.schema == docs.schema and Counter(got.collect()) == Counter(docs.collect())
 
 
 def test_empty_table(documents):
