@@ -14,7 +14,7 @@ array of fixed size; pairs that share a bit cost time, but change no result.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -31,12 +31,14 @@ from botlens.session import materialize
 
 #: Longest phrases, in words.
 LONGEST = 5
-#: Phrases in a trie before it leaves the task, about 200 MB.
-TRIE_PHRASES = 2_000_000
+#: Phrases in a trie before it leaves the task, about 300 MB.
+TRIE_PHRASES = 3_000_000
 #: Phrases in a hash table of the trie before it is burst.
 BURST = 50_000
 #: Bits that tell frequent pairs: 8 MB.
 PAIR_BITS = 1 << 26
+#: Shifts the hash of a pair's second word, so that a pair and its reverse differ.
+PAIR_SHIFT = 7
 #: Sorted phrases sent to Spark at once.
 RUN_ROWS = 20_000
 
@@ -49,6 +51,14 @@ def pieces(text: bytes | None) -> list[list[bytes]]:
     return [piece.split() for piece in (text or b"").translate(_SIMPLER).split(b"\n")]
 
 
+class WordNumbers(dict):
+    """A four-byte number for each word, by first appearance."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        number = self[word] = len(self).to_bytes(4, "little")
+        return number
+
+
 class PhraseTrie:
     """Counts phrases, held as strings of four-byte word numbers.
 
@@ -60,18 +70,19 @@ class PhraseTrie:
 
     def __init__(self, burst: int = BURST):
         self.burst_at = burst
-        self.numbers: dict[bytes, bytes] = {}
+        self.numbers = WordNumbers()
         self.depths = [1] * 256
         self.tables: dict[bytes, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
+        #: Single words need no prefix.
+        self.words: Counter[bytes] = Counter()
 
-    def pack(self, words: list[bytes]) -> bytes:
-        numbers = self.numbers
-        return b"".join([numbers.get(w) or numbers.setdefault(w, len(numbers).to_bytes(4, "little")) for w in words])
-
-    def add(self, packed: bytes, shortest: int, longest: int) -> None:
+    def add(self, words: list[bytes], shortest: int, longest: int) -> None:
         """Count every phrase of ``shortest`` to ``longest`` words in a stretch of words."""
-        tables, depths = self.tables, self.depths
-        for size in range(4 * shortest, min(4 * longest, len(packed)) + 4, 4):
+        numbers = [*map(self.numbers.__getitem__, words)]
+        if shortest == 1:
+            self.words.update(numbers)
+        packed, tables, depths = b"".join(numbers), self.tables, self.depths
+        for size in range(4 * max(2, shortest), min(4 * longest, len(packed)) + 4, 4):
             for start in range(0, len(packed) - size + 4, 4):
                 phrase = packed[start : start + size]
                 tables[phrase[: depths[phrase[0]]]][phrase] += 1
@@ -83,12 +94,13 @@ class PhraseTrie:
             for old in [prefix for prefix in self.tables if prefix[0] == first]:
                 for phrase, count in self.tables.pop(old).items():
                     self.tables[phrase[: self.depths[first]]][phrase] = count
-        return sum(map(len, self.tables.values()))
+        return len(self.words) + sum(map(len, self.tables.values()))
 
     def runs(self, lang: str) -> Iterator[pa.RecordBatch]:
         """All phrases, sorted by their words, as rows (lang, phrase, words, count)."""
-        phrases = list(chain.from_iterable(self.tables.values()))
-        counts = np.fromiter(chain.from_iterable(table.values() for table in self.tables.values()), np.int64, len(phrases))
+        tables = [self.words, *self.tables.values()]
+        phrases = list(chain.from_iterable(tables))
+        counts = np.fromiter(chain.from_iterable(table.values() for table in tables), np.int64, len(phrases))
         lengths = np.fromiter(map(len, phrases), np.int32, len(phrases)) // 4
         words = np.array(sorted(self.numbers), object)
         rank = np.empty(len(words), np.int32)
@@ -109,37 +121,42 @@ class PhraseTrie:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
 
 
-class FrequentPairs(dict):
-    """Tells which pairs of neighbouring words may be frequent in a language; remembers those asked for last."""
+class FrequentPairs:
+    """Tells which pairs of neighbouring words may be frequent in a language."""
 
     def __init__(self, bits: bytes, lang: str):
-        super().__init__()
-        self.bits, self.seed = bits, xxhash.xxh64_intdigest(lang.encode(), 42)
-
-    def __missing__(self, pair: tuple[bytes, bytes]) -> bool:
-        if len(self) >= 500_000:
-            self.clear()
-        bit = xxhash.xxh64_intdigest(b" ".join(pair), self.seed) % (8 * len(self.bits))
-        found = self[pair] = bool(self.bits[bit >> 3] >> (bit & 7) & 1)
-        return found
-
-    def stretches(self, words: list[bytes]) -> Iterator[list[bytes]]:
-        """The stretches of three or more words in which every pair may be frequent."""
-        start = 0
-        for at, frequent in enumerate(map(self.__getitem__, zip(words, words[1:])), 1):
-            if not frequent:
-                if at - start > 2:
-                    yield words[start:at]
-                start = at
-        if len(words) - start > 2:
-            yield words[start:]
+        self.bits, self.seed = np.frombuffer(bits, np.uint8), xxhash.xxh64_intdigest(lang.encode(), 42)
+        self.hashes: dict[bytes, int] = {}
+
+    def hashed(self, words: list[bytes]) -> np.ndarray:
+        known, seed = self.hashes, self.seed
+        if len(known) > 1_000_000:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = xxhash.xxh64_intdigest(word, seed)
+        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+    def stretches(self, pieces: list[list[bytes]]) -> Iterator[list[bytes]]:
+        """The stretches of three or more words of a piece in which every pair may be frequent."""
+        words = [*chain.from_iterable(pieces)]
+        if len(words) < 3:
+            return
+        hashes = self.hashed(words)
+        bit = (hashes[:-1] ^ hashes[1:] >> np.uint64(PAIR_SHIFT)) % np.uint64(8 * len(self.bits))
+        frequent = np.zeros(len(words) + 1, np.int8)  # at i: whether words i - 1 and i are such a pair
+        frequent[1:-1] = self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+        frequent[np.cumsum([len(piece) for piece in pieces])] = 0
+        edges = np.diff(frequent)
+        for start, stop in zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist()):
+            if stop - start > 1:
+                yield words[start : stop + 1]
 
 
 def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Callable[[str], Callable] | None = None, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """(lang, phrase, words, count): how often each phrase of ``shortest`` to ``longest`` words occurs.
 
     ``docs`` has lang and text. ``stretches`` gives for a language the function that
-    picks the stretches of a piece to count in; without it, whole pieces are.
+    picks the stretches to count in from a text's pieces; without it, all pieces count.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +165,10 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Calla
         for part in slices(batches):
             for lang, text in zip(part.column(0).to_pylist(), pc.cast(part.column(1), pa.binary()).to_pylist()):
                 if lang not in picks:
-                    picks[lang] = stretches(lang) if stretches else lambda piece: (piece,)
+                    picks[lang] = stretches(lang) if stretches else iter
                 trie = tries[lang]
-                for piece in pieces(text):
-                    for words in picks[lang](piece):
-                        trie.add(trie.pack(words), shortest, longest)
+                for words in picks[lang](pieces(text)):
+                    trie.add(words, shortest, longest)
             sizes = {lang: trie.settle() for lang, trie in tries.items()}
             while sum(sizes.values()) >= trie_phrases:
                 largest = max(sizes, key=sizes.get)
@@ -167,7 +183,8 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Calla
 
 def pair_bits(pairs: DataFrame, bits: int = PAIR_BITS) -> bytes:
     """A bit array of fixed size in which the bit of every (lang, phrase) in ``pairs`` is set."""
-    bit = F.pmod(F.xxhash64("lang", "phrase"), F.lit(bits)) + 1
+    first, second = (F.xxhash64("lang", F.split_part("phrase", F.lit(" "), F.lit(i))) for i in (1, 2))
+    bit = first.bitwiseXOR(F.shiftrightunsigned(second, PAIR_SHIFT)).bitwiseAND(bits - 1) + 1
     parts = pairs.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("place"))
     array = bytearray(bits // 8)
     for row in parts.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")).collect():

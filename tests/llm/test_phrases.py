@@ -71,7 +71,7 @@ def test_bursting_changes_no_count(rows, burst):
     trie = phrases.PhraseTrie(burst)
     for _, text in rows:
         for piece in phrases.pieces(None if text is None else text.encode()):
-            trie.add(trie.pack(piece), 1, 4)
+            trie.add(piece, 1, 4)
         trie.settle()
     got = [tuple(row.values()) for batch in trie.runs("en") for row in batch.to_pylist()]
     counts, _ = plain_counts([("en", text) for _, text in rows], 4)
