@@ -31,8 +31,8 @@ from botlens.session import materialize
 
 #: Longest phrases, in words.
 LONGEST = 5
-#: Phrases in a trie before it leaves the task, about 300 MB.
-TRIE_PHRASES = 3_000_000
+#: Phrases in a trie before it leaves the task, about 400 MB.
+TRIE_PHRASES = 4_000_000
 #: Phrases in a hash table of the trie before it is burst.
 BURST = 50_000
 #: Bits that tell frequent pairs: 8 MB.
