@@ -84,7 +84,13 @@ JSON_STATUS = T.StructType(
     ]
 )
 
-DAILY_REPORT = "date date, percent_bots double, bot_retweet_pcnt double"
+DAILY_REPORT = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("percent_bots", T.DoubleType()),
+        T.StructField("bot_retweet_pcnt", T.DoubleType()),
+    ]
+)
 
 # Likely-bot accounts, one row per user_id.
 BOT_REGISTRY = T.StructType(
@@ -122,3 +128,13 @@ REMOVED_TWEETS = T.StructType(
         T.StructField("http_status", T.IntegerType()),
     ]
 )
+
+# One score per account, with how often it was asked for and scored.
+ACCOUNT_SCORES = T.StructType(
+    [
+        T.StructField("name_key", T.StringType()),
+        T.StructField("english_score", T.DoubleType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("scored_requests", T.LongType()),
+    ]
+)

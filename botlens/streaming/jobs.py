@@ -8,7 +8,9 @@ replaces its own earlier attempt instead of adding rows twice.
 
 Tables written this way are read with the ``read_*`` functions below, which
 either union all batches (append tables) or take, per key, the row of the
-latest batch (upsert tables and report snapshots).
+latest batch (report snapshots). Account scores and the daily report are tables
+of ``sources.parts`` with one current row per key; a replayed batch replaces the
+same rows again.
 """
 
 from __future__ import annotations
@@ -21,11 +23,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from botlens.functions.common import BOT_THRESHOLD, count_where, is_bot, name_key, percent
 from botlens.operators import enrich, ids, lookups, report
-from botlens.schemas import SCORE_LOOKUPS, STATUS_LOOKUPS
+from botlens.schemas import ACCOUNT_SCORES, DAILY_REPORT, SCORE_LOOKUPS, STATUS_LOOKUPS
 from botlens.session import nothing_written, use_utc
+from botlens.sources import parts
 from botlens.sources.text_files import WHOLE_FILE, number_lines
 
 BATCH = "batch_id"
+#: Parts of the table of account scores; the same for as long as it lasts.
+SCORE_PARTS = 64
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -214,9 +219,9 @@ def daily_report_stream(
     replacing a rate-limited one), the state emits the old final with sign -1
     and the new one with sign +1. Each micro-batch turns only those changes
     into signed per-day counts through the static ID lines and account scores,
-    and adds them to the previous batch's per-day totals. Work per batch grows
-    with the batch, not with the history; ``read_daily_report`` derives the
-    shares from the newest totals.
+    and adds them to the previous batch's per-day totals, from which it writes
+    the report table anew. Each batch still joins its changes with all ID lines
+    and account scores.
     """
     use_utc(spark)
     raw = _status_stream(spark, landing, files_per_trigger)
@@ -250,6 +255,14 @@ def daily_report_stream(
         # Days whose tweets were all retracted stay as zero rows, so a newer
         # snapshot always exists once any day had data.
         _write_batch(totals, totals_path, batch_id)
+        # A few hundred days: the whole report is replaced by that of the new totals.
+        current = _written(spark, totals_path, _DAILY_TOTALS).where(F.col(BATCH) == batch_id)
+        shares = current.where("tweets > 0").select(
+            "date",
+            percent(F.col("bot_tweets"), F.col("tweets")).alias("percent_bots"),
+            percent(F.col("bot_retweets"), F.col("bot_tweets")).alias("bot_retweet_pcnt"),
+        )
+        parts.change_table(spark, f"{out_dir}/daily_bot_report", DAILY_REPORT, F.year("date"), current, lambda _: shares)
 
     return _run(changes.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -269,15 +282,8 @@ def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 def read_daily_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The daily bot report from the newest per-day totals."""
-    totals = read_latest_snapshot(spark, f"{out_dir}/daily_totals").where(F.col("tweets") > 0)
-    return report.by_period(
-        totals.select(
-            "date",
-            percent(F.col("bot_tweets"), F.col("tweets")).alias("percent_bots"),
-            percent(F.col("bot_retweets"), F.col("bot_tweets")).alias("bot_retweet_pcnt"),
-        )
-    )
+    """The daily bot report as of the latest batch."""
+    return report.by_period(parts.read_table(spark, f"{out_dir}/daily_bot_report", DAILY_REPORT))
 
 
 # Per tweet, its earliest found answer; times are microseconds since 1970, 0 for tweets that do not count.
@@ -450,7 +456,8 @@ def score_upserts(
     """Maintain one current score per account as score answers stream in.
 
     The streaming aggregation emits, each batch, the new totals of the
-    accounts it touched; they are upserted by name_key into the score table.
+    accounts it touched; they replace the rows of these accounts in the score
+    table, which holds one row per account.
     """
     s = lookups.score_rows(
         spark.readStream.schema(SCORE_LOOKUPS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
@@ -462,10 +469,11 @@ def score_upserts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_dir}/account_scores", batch_id)
+        path = f"{out_dir}/account_scores"
+        parts.upsert(batch.sparkSession, path, ACCOUNT_SCORES, parts.hash_part("name_key", SCORE_PARTS), batch, "name_key")
 
     return _run(per.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def read_account_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest_per_key(spark, f"{out_dir}/account_scores", ["name_key"])
+    return parts.read_table(spark, f"{out_dir}/account_scores", ACCOUNT_SCORES)

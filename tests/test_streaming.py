@@ -66,6 +66,8 @@ def test_lookup_streams_end_equal_to_batch(spark, folder):
         streams.score_upserts(spark, *score_dirs).awaitTermination()
     assert spark_rows(streams.read_daily_report(spark, report_dirs[1])) == spark_rows(jobs.daily_bot_report(spark, folder))
     assert spark_rows(streams.read_account_scores(spark, score_dirs[1])) == spark_rows(jobs.account_scores(spark, folder))
+    stored = spark.read.parquet(f"{score_dirs[1]}/account_scores").where("held")
+    assert stored.count() == stored.select("name_key").distinct().count()
     monitor = streams.read_lookup_monitor(spark, monitor_dirs[1])
     assert monitor.agg(F.sum("requests")).first()[0] == status.count()
     assert monitor.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).count() == 0
