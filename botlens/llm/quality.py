@@ -1,19 +1,21 @@
-"""Quality filter: how surprising a text is to an n-gram model of trusted text.
-
-Texts are read as symbols of a small alphabet: letters, and one symbol each for
-white space, non-ASCII letters, digits, capitals, usual punctuation and other
-signs. A word that repeats the word before it is a sign without a space. So the
-model learns the build of words and sentences rather than a vocabulary, and it
-has at most 32 ** 4 entries however large the corpus is.
-
-The model is an interpolated modified Kneser-Ney 4-gram model. Counts of the
-trusted texts are summed by n-gram over all tasks; joins of the counts with
-those of their contexts and of the next shorter n-grams give a table of
-probabilities. It goes to every task, which looks up a document's n-grams in it
-for the document's perplexity. Short texts say little, so their figure is drawn
-towards the middle of their language. A document is rejected when it lies further above the upper
-percentile of the trusted texts of its language than twice that percentile's
-distance from the median.
+"""Quality filter: how surprising a text is to an n-gram model of trusted text in its language.
+
+The model is an interpolated modified Kneser-Ney model over the bytes of a text,
+one for each language. Words are set apart by one space, and a word that only
+repeats the word before it becomes a single mark: n-grams do not reach back far
+enough to notice repetition by themselves. Eight marks take turns, so that one
+long run in a trusted text does not make all others look usual.
+
+Counts of the trusted texts are summed over all tasks and stay spread over them.
+Documents are read in blocks of neighbouring rows. A block asks for the different
+n-grams it holds, joins of the sharded counts answer with their probabilities,
+and the answers meet the block's texts again for each document's perplexity.
+
+By chance alone short texts stray further from the usual perplexity of their
+language than long ones, so a document's distance from it is measured in the
+spread to expect at its length. A document is rejected when that distance is
+beyond the ``QUANTILE`` of trusted texts of its language that the model has not
+counted: one in ``CALIBRATING`` is set aside for that.
 """
 
 from __future__ import annotations
@@ -22,161 +24,226 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botlens.llm.sizes import small_enough
 from botlens.llm.text import slices
 from botlens.session import materialize
 
-ORDER = 4
-BITS = 5
-#: A text's own symbols weigh as much as the middle of its language at this length.
-PRIOR_SYMBOLS = 200
-#: Trusted texts a language needs for thresholds of its own; others use those of all languages.
-LEAST_TRUSTED = 100
+#: Bytes of an n-gram. Its language is a number above them in the same integer.
+ORDER = 5
+GRAM_BITS = 8 * ORDER
+#: Share of the trusted texts of a language that the filter keeps.
+QUANTILE = 0.995
+#: One trusted text in so many, by a hash of doc_id, sets the limits instead of being counted.
+CALIBRATING = 3
+#: From about this many bytes on, texts differ by their content rather than by chance.
+LONG_TEXT = 2000
+#: Trusted texts at which a language's own limit weighs as much as that of all languages.
+PRIOR_TEXTS = 50
+#: Neighbouring rows that are scored by one task.
+BLOCK_ROWS = 8192
+#: n-grams collected before they are counted.
+PENDING = 2_000_000
+
+#: Marks for repeated words; they take turns by the word's place in the text.
+REPEATED = [bytes([mark]) for mark in range(1, 9)]
+
+
+def ngrams(text: str | None, tongue: int = 0) -> np.ndarray:
+    """The n-grams of a text, each packed into one integer, from before its first byte to after its last."""
+    found = (text or "").encode().split()
+    spaced = [REPEATED[at % 8] if word == last else b" " + word for at, (last, word) in enumerate(zip([None, *found], found))]
+    data = b"".join(spaced)
+    codes = np.frombuffer(bytes(ORDER - 1) + data + bytes(1), np.uint8).astype(np.int64)
+    packed = np.full(len(codes) - ORDER + 1, tongue, np.int64)
+    for at in range(ORDER):
+        packed = packed << 8 | codes[at : at + len(packed)]
+    return packed
 
-REPEATED = b"\0"
-SPACE, OTHER_LETTER, DIGIT, PUNCTUATION, SIGN, CAPITAL = 0, 27, 28, 29, 30, 31
 
+def block_counts(docs: DataFrame) -> DataFrame:
+    """(block, gram, n): the n-grams of each block of ``docs`` (block, tongue, text), whose rows follow each other."""
 
-def _alphabet() -> bytes:
-    table = np.full(256, SIGN, np.uint8)
-    table[ord("a") : ord("z") + 1] = range(1, 27)
-    table[ord("A") : ord("Z") + 1] = CAPITAL
-    table[ord("0") : ord("9") + 1] = DIGIT
-    table[list(b".,;:'\"()-")] = PUNCTUATION
-    table[ord(" ")] = SPACE
-    table[0xC0:] = OTHER_LETTER
-    return table.tobytes()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, current = [], 0, None
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            if waiting:
+                grams, n = np.unique(np.concatenate([g for g, _ in waiting]), return_inverse=True)
+                n = np.bincount(n, np.concatenate([n for _, n in waiting])).astype(np.int64)
+                waiting[:] = [(grams, n)]
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            counted()
+            for grams, n in waiting:
+                for start in range(0, len(grams), 100_000):
+                    part = [pa.array(c[start : start + 100_000]) for c in (grams, n)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), current)), *part], ["block", "gram", "n"])
+            waiting.clear()
 
+        for part in slices(batches):
+            for block, tongue, text in zip(*(part.column(i).to_pylist() for i in range(3))):
+                if block != current:
+                    yield from finished()
+                    current, size = block, 0
+                grams = ngrams(text, tongue)
+                waiting.append((grams, np.ones(len(grams), np.int64)))
+                size += len(grams)
+                if size > PENDING:
+                    counted()
+                    size = 0
+        yield from finished()
 
-ALPHABET = _alphabet()
-#: Later bytes of a character, left out so that each character is one symbol.
-LATER_BYTES = bytes(range(0x80, 0xC0))
+    return docs.select("block", "tongue", "text").mapInArrow(run, "block bigint, gram bigint, n bigint")
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """The n-grams of a text, each packed into one integer, from before its first symbol to after its last."""
-    found = (text or "").encode().split()
-    found = found[:1] + [REPEATED if word == last else word for last, word in zip(found, found[1:])]
-    symbols = b" ".join(found).replace(b" " + REPEATED, REPEATED).translate(ALPHABET, LATER_BYTES)
-    codes = np.frombuffer(bytes(ORDER - 1) + symbols + bytes(1), np.uint8).astype(np.int32)
-    packed = np.zeros(len(codes) - ORDER + 1, np.int32)
-    for at in range(ORDER):
-        packed = packed << BITS | codes[at : at + len(packed)]
-    return packed
-
+def _tail(order: int) -> Column:
+    """The last ``order`` bytes of an n-gram, with its language."""
+    return F.col("gram").bitwiseAND(-1 << GRAM_BITS | (1 << 8 * order) - 1)
 
-def total_counts(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each n-gram occurs in all texts of ``docs``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << ORDER * BITS, np.int64)
-        for part in slices(batches):
-            for text in part.column(0).to_pylist():
-                np.add.at(counts, ngrams(text), 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["gram", "n"])
+def _context() -> Column:
+    """An n-gram without its last byte, with its language."""
+    return F.shiftright(F.col("gram").bitwiseAND((1 << GRAM_BITS) - 1), 8).bitwiseOR(F.col("gram").bitwiseAND(-1 << GRAM_BITS))
 
-    return docs.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def _discounted(counts: DataFrame) -> DataFrame:
+    """``counts`` (gram, n) with what is taken off each, from how many n-grams of its language occur once to four times."""
+    tongue = F.shiftright("gram", GRAM_BITS)
+    of = [F.count(F.when(F.col("n") == i, 1)).alias(f"_{i}") for i in range(1, 5)]
+    known = counts.groupBy(tongue.alias("_tongue")).agg(*of)
+    ratio = F.col("_1") / F.greatest(F.lit(1), F.col("_1") + 2 * F.col("_2"))
+    off = [
+        F.least(F.lit(float(i)), F.greatest(F.lit(0.1), i - (i + 1) * ratio * F.col(f"_{i + 1}") / F.greatest(F.lit(1), F.col(f"_{i}"))))
+        for i in (1, 2, 3)
+    ]
+    joined = counts.join(F.broadcast(known), tongue == F.col("_tongue"))
+    return joined.select("gram", "n", F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2]).alias("off"))
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What is taken off counts of 1, 2 and more, from how many n-grams occur once to four times."""
-    of = counts.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in range(1, 5)]).first()
-    ratio = of[0] / max(1, of[0] + 2 * of[1])
-    return [min(i, max(0.1, i - (i + 1) * ratio * of[i] / max(1, of[i - 1]))) for i in (1, 2, 3)]
 
+def kneser_ney(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """(gram, log_p): log10 probability of the last byte after the others, for each different ``gram`` of ``asked``.
 
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """(gram, log_p): log10 probability of the last symbol after the others, for every possible n-gram."""
-    tables = {ORDER: counts}
-    for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the different symbols seen before them
-        tables[order] = tables[order + 1].groupBy(F.col("gram").bitwiseAND((1 << order * BITS) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    shorter = None
+    ``counts`` (gram, n) has the n-grams of the trusted texts.
+    """
+    wanted = {ORDER: asked.select("gram")}
+    tables = {ORDER: materialize(_discounted(counts), "quality-counts")}
+    for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the different bytes seen before them
+        wanted[order] = wanted[order + 1].select(_tail(order).alias("gram")).distinct()
+        shorter = tables[order + 1].groupBy(_tail(order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        tables[order] = materialize(_discounted(shorter), "quality-counts")
+    p = None
     for order in range(1, ORDER + 1):
-        once, twice, more = _discounts(tables[order])
-        off = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-        after = tables[order].groupBy(F.shiftright("gram", BITS).alias("context")).agg(F.sum("n").alias("_all"), F.sum(off).alias("_off"))
-        every = counts.sparkSession.range(1 << order * BITS).select(F.col("id").alias("gram"), F.shiftright("id", BITS).alias("context"))
-        joined = every.join(tables[order], "gram", "left").join(after, "context", "left")
-        if shorter is None:
-            joined = joined.withColumn("_short", F.lit(1 / (1 << BITS)))
+        after = tables[order].groupBy(_context().alias("_context")).agg(F.sum("n").alias("_all"), F.sum("off").alias("_off"))
+        joined = wanted[order].join(tables[order], "gram", "left").withColumn("_context", _context()).join(after, "_context", "left")
+        if p is None:
+            joined = joined.withColumn("_short", F.lit(1 / 256))
         else:
-            joined = joined.withColumn("_tail", F.col("gram").bitwiseAND((1 << (order - 1) * BITS) - 1)).join(shorter, "_tail")
-        own = F.when(F.col("n").isNull(), 0.0).otherwise((F.col("n") - off) / F.col("_all"))
-        p = own + F.coalesce(F.col("_off") / F.col("_all"), F.lit(1.0)) * F.col("_short")
-        shorter = joined.select(F.col("gram").alias("_tail"), p.alias("_short"))
-    return shorter.select(F.col("_tail").alias("gram"), F.log10("_short").alias("log_p"))
+            joined = joined.withColumn("_tail", _tail(order - 1)).join(p.select(F.col("gram").alias("_tail"), F.col("p").alias("_short")), "_tail")
+        own = F.coalesce((F.col("n") - F.col("off")) / F.col("_all"), F.lit(0.0))
+        p = joined.select("gram", (own + F.coalesce(F.col("_off") / F.col("_all"), F.lit(1.0)) * F.col("_short")).alias("p"))
+    return p.select("gram", F.log10("p").alias("log_p"))
+
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """(block, rows): rows of ``docs`` that follow each other in one compressed value, so that little is shuffled."""
 
-def lookup_table(model: DataFrame) -> np.ndarray:
-    """The log10 probabilities of ``model`` by n-gram: 4 MB, whatever the size of the corpus."""
-    rows = model.select(F.col("gram").cast("int").alias("gram"), F.col("log_p").cast("float").alias("log_p")).toArrow()
-    table = np.zeros(1 << ORDER * BITS, np.float32)
-    table[rows.column("gram").to_numpy()] = rows.column("log_p").to_numpy()
-    return table
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            blocks = part.column(0).to_numpy()
+            starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+            for start, end in zip(starts, starts[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(part.slice(start, end - start))
+                value = pa.array([sink.getvalue().to_pybytes()], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([blocks[start]], pa.int64()), value], ["block", "rows"])
 
+    return docs.mapInArrow(run, "block bigint, rows binary")
 
-def surprisals(docs: DataFrame, log_p: np.ndarray) -> DataFrame:
-    """(doc_id, symbols, surprisal): symbols of each document and their summed -log10 probability."""
 
-    shared = docs.sparkSession.sparkContext.broadcast(log_p)
+def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """(doc_id, lang, tongue, symbols, surprisal) for ``docs`` (block, tongue, text, doc_id, lang).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_p = shared.value
-        for part in slices(batches):
+    The number of n-grams of each document and their summed -log10 probability.
+    """
+    requests = block_counts(docs).select("block", "gram")
+    values = kneser_ney(counts, requests.select("gram").distinct())
+    answers = requests.join(values, "gram").select("block", "gram", F.col("log_p").cast("float").alias("log_p"))
+    schema = "doc_id bigint, lang string, tongue bigint, symbols bigint, surprisal double"
+
+    def run(texts: pa.Table, answered: pa.Table) -> pa.Table:
+        order = np.argsort(answered.column("gram").to_numpy())
+        grams = answered.column("gram").to_numpy()[order]
+        log_p = answered.column("log_p").to_numpy()[order]
+        parts = []
+        for rows in texts.column("rows"):
+            part = pa.ipc.open_stream(rows.as_py()).read_all()
             symbols, surprisal = [], []
-            for text in part.column(1).to_pylist():
-                grams = ngrams(text)
-                symbols.append(len(grams))
-                surprisal.append(-float(log_p[grams].sum(dtype=np.float64)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(symbols, pa.int64()), pa.array(surprisal, pa.float64())], ["doc_id", "symbols", "surprisal"]
-            )
+            for tongue, text in zip(part.column("tongue").to_pylist(), part.column("text").to_pylist()):
+                found = ngrams(text, tongue)
+                at = np.searchsorted(grams, found)
+                symbols.append(len(found))
+                surprisal.append(-float(log_p[at].sum(dtype=np.float64)))
+            kept = [part.column(c).combine_chunks() for c in ("doc_id", "lang", "tongue")]
+            parts.append(pa.table([*kept, pa.array(symbols, pa.int64()), pa.array(surprisal, pa.float64())], names=["doc_id", "lang", "tongue", "symbols", "surprisal"]))
+        return pa.concat_tables(parts)
+
+    return _packed(docs).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+
 
-    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, symbols bigint, surprisal double")
-    return scored.groupBy("doc_id").agg(F.sum("symbols").alias("symbols"), F.sum("surprisal").alias("surprisal"))
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """(block, doc_id, lang, text): the rows with the number of their block, the same whenever they are read."""
+    columns = [F.col("doc_id").cast("bigint").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")]
+    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)).alias("block")
+    try:
+        return docs.select(block, *columns)
+    except AnalysisException:  # not read from files: write them, so that rows have a place
+        return materialize(docs.select(*columns), "quality-texts").select(block, "doc_id", "lang", "text")
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) for every row of ``docs``.
 
     ``trusted`` has the doc_id of documents known to be good. A document is kept
-    when its perplexity is at most the threshold of its language; a null
-    language is a language of its own. Null and empty texts are kept, as is
-    everything when no document is trusted. Rows that repeat a doc_id are judged
-    together. A row without doc_id is kept and has no perplexity.
+    when its perplexity is at most the threshold for its language and length; a
+    null language is a language of its own. Documents in languages without any
+    trusted text cannot be judged: they are kept, and have no perplexity. Null
+    texts count as empty. Rows that repeat a doc_id are judged each by itself,
+    and so are rows without doc_id.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
+    rows = _in_blocks(docs)
     good = small_enough(trusted.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct())
-    model = kneser_ney(materialize(total_counts(rows.join(good, "doc_id", "left_semi")), "quality-counts"))
-    scored = surprisals(rows.where(F.col("doc_id").isNotNull()), lookup_table(model))
-    scored = materialize(rows.select("doc_id", "lang").join(scored, "doc_id", "left"), "quality-scores")
+    set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATING)) == 0
+    learned = rows.join(good.where(~set_aside), "doc_id", "left_semi")
+    names = sorted((r.lang for r in learned.select("lang").distinct().collect()), key=lambda name: (name is not None, name))
+    tongues = docs.sparkSession.createDataFrame(list(enumerate(names)), "tongue bigint, _lang string")
+
+    def numbered(table: DataFrame) -> DataFrame:
+        joined = table.join(F.broadcast(tongues), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        return joined.select("block", "tongue", "text", "doc_id", "lang")
+
+    counts = block_counts(numbered(learned).withColumn("block", F.lit(0).cast("bigint"))).groupBy("gram").agg(F.sum("n").alias("n"))
+    known = numbered(rows)
+    scored = materialize(surprisals(known.where("tongue is not null"), counts), "quality-scores")
 
     mean = F.col("surprisal") / F.col("symbols")
-    sample = scored.join(good, "doc_id", "left_semi")
-    middle = sample.groupBy("lang").agg(F.median(mean).alias("_middle"))
-    everywhere = sample.agg(F.median(mean)).first()[0] or 0.0
-
-    def drawn(table: DataFrame) -> DataFrame:
-        centre = F.coalesce("_middle", F.lit(everywhere))
-        joined = table.join(F.broadcast(middle.withColumnRenamed("lang", "_lang")), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        return joined.withColumn("_drawn", (F.col("surprisal") + PRIOR_SYMBOLS * centre) / (F.col("symbols") + PRIOR_SYMBOLS))
-
-    usual = F.percentile_approx("_drawn", F.array(F.lit(0.5), F.lit(0.99)), F.lit(10_000))
-    limit = usual[1] + 2 * (usual[1] - usual[0])
-    trusted_scores = drawn(sample)
-    limits = trusted_scores.groupBy(F.col("lang").alias("_of")).agg(limit.alias("_limit"), F.count(F.lit(1)).alias("_n"))
-    overall = trusted_scores.groupBy("lang").agg(limit.alias("l")).agg(F.max("l")).first()[0]
-    limits = limits.where(F.col("_n") >= LEAST_TRUSTED)
-    joined = drawn(scored).join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_of")), "left")
-    limit = F.coalesce("_limit", F.lit(overall).cast("double"))
-    return joined.select(
-        "doc_id",
-        "lang",
-        F.pow(F.lit(10.0), "_drawn").alias("perplexity"),
-        F.pow(F.lit(10.0), limit).alias("threshold"),
-        F.coalesce(F.col("_drawn") <= limit, F.lit(True)).alias("kept"),
+    spread = F.sqrt(1 / F.col("symbols") + F.lit(1 / LONG_TEXT))
+    sample = scored.join(good.where(set_aside), "doc_id", "left_semi")
+    middle = F.broadcast(sample.groupBy("tongue").agg(F.percentile_approx(mean, 0.5, F.lit(10_000)).alias("_middle")))
+    distance = (mean - F.col("_middle")) / spread
+    strays = materialize(sample.join(middle, "tongue").select("tongue", "_middle", distance.alias("_distance")), "quality-strays")
+    limit = F.percentile_approx("_distance", QUANTILE, F.lit(10_000))
+    overall, centre = strays.agg(F.coalesce(limit, F.lit(0.0)), F.coalesce(F.max("_middle"), F.lit(8.0))).first()
+    limits = strays.groupBy("tongue").agg(F.first("_middle").alias("_middle"), limit.alias("_own"), F.count(F.lit(1)).alias("_n"))
+    limits = limits.select("tongue", "_middle", ((F.col("_own") * F.col("_n") + overall * PRIOR_TEXTS) / (F.col("_n") + PRIOR_TEXTS)).alias("_limit"))
+    highest = F.coalesce("_middle", F.lit(centre)) + F.coalesce("_limit", F.lit(overall)) * spread
+    judged = scored.join(F.broadcast(limits), "tongue", "left").select(
+        "doc_id", "lang", F.pow(F.lit(10.0), mean).alias("perplexity"), F.pow(F.lit(10.0), highest).alias("threshold"), (mean <= highest).alias("kept")
     )
+    nothing = F.lit(None).cast("double")
+    unknown = known.where("tongue is null").select("doc_id", "lang", nothing.alias("perplexity"), nothing.alias("threshold"), F.lit(True).alias("kept"))
+    return judged.unionByName(unknown)

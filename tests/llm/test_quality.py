@@ -6,45 +6,62 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from botlens.llm import quality
 
-BITS = quality.BITS
+ORDER = quality.ORDER
 
 
-def test_probabilities_equal_the_formula(spark):
-    rng = random.Random(4)
-    counts = Counter(sum(rng.choice([0, 1, 2, 5]) << BITS * i for i in range(4)) for _ in range(900))
-    rows = quality.kneser_ney(spark.createDataFrame(list(counts.items()), "gram bigint, n bigint")).collect()
-    got = {r.gram: 10**r.log_p for r in rows}
-    assert len(got) == 1 << 4 * BITS
-    tables = {4: counts}
-    for order in (3, 2, 1):
-        tables[order] = Counter(g & ((1 << order * BITS) - 1) for g in tables[order + 1])
-
-    def p(gram, order):
-        if not order:
-            return 1 / 32
-        table = tables[order]
+def plain_model(texts):
+    """log10 P(last byte | others) of an n-gram, worked out from the definition on byte strings."""
+    tables = {ORDER: Counter(g for text in texts for g in spelled(text))}
+    for order in range(ORDER - 1, 0, -1):
+        tables[order] = Counter(g[1:] for g in tables[order + 1])
+    offs, after = {}, {}
+    for order, table in tables.items():
         of = [sum(n == i for n in table.values()) for i in range(1, 5)]
         ratio = of[0] / max(1, of[0] + 2 * of[1])
-        off = [min(i, max(0.1, i - (i + 1) * ratio * of[i] / max(1, of[i - 1]))) for i in (1, 2, 3)]
-        after = [n for g, n in table.items() if g >> BITS == gram >> BITS]
-        lower = p(gram & ((1 << (order - 1) * BITS) - 1), order - 1)
-        if not after:
-            return lower
-        n = table.get(gram, 0)
-        return ((n - off[min(n, 3) - 1]) if n else 0) / sum(after) + sum(off[min(n, 3) - 1] for n in after) / sum(after) * lower
+        offs[order] = [min(i, max(0.1, i - (i + 1) * ratio * of[i] / max(1, of[i - 1]))) for i in (1, 2, 3)]
+        for gram, n in table.items():
+            after.setdefault(gram[:-1], []).append(n)
+
+    def p(gram):
+        if not gram:
+            return 1 / 256
+        off, followers, n = offs[len(gram)], after.get(gram[:-1]), tables[len(gram)].get(gram, 0)
+        if not followers:
+            return p(gram[1:])
+        own = n - off[min(n, 3) - 1] if n else 0
+        return (own + sum(off[min(f, 3) - 1] for f in followers) * p(gram[1:])) / sum(followers)
+
+    return lambda gram: np.log10(p(gram))
+
 
-    for gram in [*list(counts)[:60], *rng.sample(range(1 << 20), 60)]:
-        assert got[gram] == pytest.approx(p(gram, 4))
-    assert sum(got[7 << BITS | s] for s in range(32)) == pytest.approx(1)
+def spelled(text):
+    return [int(g).to_bytes(ORDER, "big") for g in quality.ngrams(text)]
+
+
+def test_perplexities_equal_a_plain_model_of_each_language(spark):
+    rng = random.Random(4)
+    texts = {n: " ".join("".join(rng.choices("abé", k=rng.randint(1, 4))) for _ in range(rng.randint(1, 60))) for n in range(120)}
+    texts |= {120: "", 121: None, 122: "never seen 漢字", 123: "ab ab ab ab"}
+    langs = {n: ["x", None][n % 2] for n in texts}
+    docs = spark.createDataFrame([(n, text, langs[n]) for n, text in texts.items()], "doc_id bigint, text string, lang string")
+    trusted = spark.range(100).withColumnRenamed("id", "doc_id")
+    counted = {r.doc_id for r in trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(quality.CALIBRATING)) != 0).collect()}
+    models = {lang: plain_model([texts[n] for n in counted if langs[n] == lang]) for lang in ("x", None)}
+    rows = quality.judge(docs, trusted).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        expected = -np.mean([models[row.lang](gram) for gram in spelled(texts[row.doc_id])])
+        assert np.log10(row.perplexity) == pytest.approx(expected, rel=1e-4)
 
 
-def test_rejects_labelled_junk_and_keeps_good_texts(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+def test_rejects_junk_and_keeps_good_texts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = F.pmod("doc_id", F.lit(3)) == 0
@@ -60,3 +77,6 @@ def test_odd_rows(spark, documents):
     assert quality.judge(documents(), nobody).count() == 0
     docs = documents((1, None), (2, ""), (3, "x" * 50_000), (None, "text"), (4, "again"), (4, "again"))
     assert [r.kept for r in quality.judge(docs, nobody).collect()] == [True] * 6
+    some = spark.createDataFrame([(4,), (None,), (9,)], "doc_id bigint")
+    clashing = docs.withColumn("block", F.lit("a")).withColumn("tongue", F.lit("b"))
+    assert quality.judge(clashing, some).count() == 6
