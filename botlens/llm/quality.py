@@ -68,34 +68,36 @@ def block_counts(docs: DataFrame) -> DataFrame:
     """(block, gram, n): the n-grams of each block of ``docs`` (block, tongue, text), whose rows follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, current = [], 0, None
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            if waiting:
-                grams, n = np.unique(np.concatenate([g for g, _ in waiting]), return_inverse=True)
-                n = np.bincount(n, np.concatenate([n for _, n in waiting])).astype(np.int64)
-                waiting[:] = [(grams, n)]
-
-        def finished() -> Iterator[pa.RecordBatch]:
-            counted()
-            for grams, n in waiting:
-                for start in range(0, len(grams), 100_000):
-                    part = [pa.array(c[start : start + 100_000]) for c in (grams, n)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), current)), *part], ["block", "gram", "n"])
+        waiting, total, size, current = [], None, 0, None
+
+        def counted() -> tuple[np.ndarray, np.ndarray] | None:
+            if not waiting:
+                return total
+            grams, n = np.unique(np.concatenate(waiting), return_counts=True)
             waiting.clear()
+            if total is not None:
+                grams, n = (np.concatenate(pair) for pair in zip(total, (grams, n)))
+                order = np.argsort(grams, kind="stable")
+                grams = grams[order]
+                starts = np.flatnonzero(np.diff(grams, prepend=-1))
+                grams, n = grams[starts], np.add.reduceat(n[order], starts)
+            return grams, n
+
+        def finished(columns: tuple[np.ndarray, np.ndarray] | None) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(columns[0]) if columns else 0, 100_000):
+                part = [pa.array(c[start : start + 100_000]) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), current)), *part], ["block", "gram", "n"])
 
         for part in slices(batches):
             for block, tongue, text in zip(*(part.column(i).to_pylist() for i in range(3))):
                 if block != current:
-                    yield from finished()
-                    current, size = block, 0
-                grams = ngrams(text, tongue)
-                waiting.append((grams, np.ones(len(grams), np.int64)))
-                size += len(grams)
+                    yield from finished(counted())
+                    total, current, size = None, block, 0
+                waiting.append(ngrams(text, tongue))
+                size += len(waiting[-1])
                 if size > PENDING:
-                    counted()
-                    size = 0
-        yield from finished()
+                    total, size = counted(), 0
+        yield from finished(counted())
 
     return docs.select("block", "tongue", "text").mapInArrow(run, "block bigint, gram bigint, n bigint")
 
@@ -170,8 +172,8 @@ def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     The number of n-grams of each document and their summed -log10 probability.
     """
-    requests = block_counts(docs).select("block", "gram")
-    values = kneser_ney(counts, requests.select("gram").distinct())
+    requests = materialize(block_counts(docs).select("block", "gram"), "quality-requests")
+    values = kneser_ney(counts, materialize(requests.select("gram").distinct(), "quality-grams"))
     answers = requests.join(values, "gram").select("block", "gram", F.col("log_p").cast("float").alias("log_p"))
     schema = "doc_id bigint, lang string, tongue bigint, symbols bigint, surprisal double"
 
@@ -184,7 +186,7 @@ def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
             part = pa.ipc.open_stream(rows.as_py()).read_all()
             symbols, surprisal = [], []
             for tongue, text in zip(part.column("tongue").to_pylist(), part.column("text").to_pylist()):
-                found = ngrams(text, tongue)
+                found = np.sort(ngrams(text, tongue))  # neighbours are looked up faster
                 at = np.searchsorted(grams, found)
                 symbols.append(len(found))
                 surprisal.append(-float(log_p[at].sum(dtype=np.float64)))
@@ -227,6 +229,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return joined.select("block", "tongue", "text", "doc_id", "lang")
 
     counts = block_counts(numbered(learned).withColumn("block", F.lit(0).cast("bigint"))).groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = materialize(counts, "quality-counts")
     known = numbered(rows)
     scored = materialize(surprisals(known.where("tongue is not null"), counts), "quality-scores")
 
