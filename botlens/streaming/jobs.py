@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current as files land in a folder.
 
 Every job checkpoints its progress (and any aggregation state) in
-``checkpoint``; after a stop or a crash it restarts from the last committed
+``checkpoint``, or keeps what it must remember of each tweet in a table of its
+own, batch by batch; after a stop or a crash it restarts from the last committed
 micro-batch. Output goes through ``foreachBatch`` into partitions named by the
 batch id, written with dynamic partition overwrite, so a replayed batch
 replaces its own earlier attempt instead of adding rows twice.
@@ -16,7 +17,7 @@ same rows again.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -148,6 +149,32 @@ def read_lookup_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest_per_key(spark, f"{out_dir}/lookup_monitor", ["window_start"])
 
 
+_SIGN = "sign"
+
+
+def _record_answers(spark: SparkSession, answers: DataFrame, rank: Column, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Fold new answers into the one that counts for each tweet; returns what changed.
+
+    The answer with the highest ``rank`` counts. The table at ``path`` holds the
+    changes of every batch: a tweet's new answer with sign 1 and, when there was
+    one before, that answer with sign -1. Answers that do not beat the present
+    one, such as copies of it, change nothing. A batch reads only the changes
+    of earlier batches, so one that is run again comes to the same result.
+    """
+    fields = [name for name in answers.columns if name != "tweet_id"]
+    answer = F.struct(rank.alias("_rank"), *fields)
+    earlier = _written(spark, path, schema).where((F.col(BATCH) < F.lit(int(batch_id))) & (F.col(_SIGN) == 1))
+    both = answers.select("tweet_id", answer.alias("_new"), F.lit(None).alias("_old")).unionByName(
+        earlier.select("tweet_id", F.lit(None).alias("_new"), answer.alias("_old"))
+    )
+    best = both.groupBy("tweet_id").agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"))
+    changed = best.where(F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new._rank") > F.col("_old._rank"))))
+    signed = F.array(F.struct(F.lit(1).alias(_SIGN), F.col("_new").alias("_answer")), F.struct(F.lit(-1).alias(_SIGN), F.col("_old").alias("_answer")))
+    rows = changed.select("tweet_id", F.inline(signed)).where(F.col("_answer").isNotNull())
+    _write_batch(rows.select("tweet_id", _SIGN, *[F.col(f"_answer.{name}").alias(name) for name in fields]), path, batch_id)
+    return _written(spark, path, schema).where(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH)
+
+
 # Per tweet, the fields of its final answer that the daily report needs.
 _FINAL_FIELDS = ["_found", "requested_at", "lang", "screen_name", "is_retweet", "created_at"]
 _FINAL_STATE = (
@@ -286,41 +313,11 @@ def read_daily_report(spark: SparkSession, out_dir: str) -> DataFrame:
     return report.by_period(parts.read_table(spark, f"{out_dir}/daily_bot_report", DAILY_REPORT))
 
 
-# Per tweet, its earliest found answer; times are microseconds since 1970, 0 for tweets that do not count.
-_FIRST_STATE = "requested_us bigint, counted boolean, created_us bigint, is_bot boolean"
-_FIRST_CHANGES = "tweet_id string, sign int, " + _FIRST_STATE
+_FIRST_ANSWERS = "tweet_id string, sign int, requested_at timestamp, created_at timestamp, is_bot boolean"
 _HOURS = "hour_start timestamp, tweets bigint, bot_tweets bigint, closed boolean"
 _LATE = "tweet_id string, created_at timestamp, requested_at timestamp, is_bot boolean, sign int"
 
 
-def _advance_first(key, batches, state):
-    """Fold new answers into a tweet's earliest found answer; emit a retraction and an addition on change.
-
-    A row with sign 0 carries the latest request time of the group, found or not.
-    """
-    import pandas as pd
-
-    latest, first = None, None
-    for chunk in batches:
-        newest = int(chunk["requested_us"].max())
-        latest = newest if latest is None else max(latest, newest)
-        found = chunk[chunk["_found"].astype(bool)]
-        if len(found):
-            top = found.iloc[int(found["requested_us"].to_numpy().argmin())]
-            if first is None or top["requested_us"] < first[0]:
-                first = (int(top["requested_us"]), bool(top["counted"]), int(top["created_us"]), bool(top["is_bot"]))
-    if latest is None:
-        return
-    out = [(key[0], 0, latest, False, 0, False)]
-    old = state.get if state.exists else None
-    if first is not None and (old is None or first[0] < old[0]):
-        if old is not None:
-            out.append((key[0], -1, *old))
-        out.append((key[0], 1, *first))
-        state.update(first)
-    yield pd.DataFrame(out, columns=["tweet_id", "sign", "requested_us", "counted", "created_us", "is_bot"])
-
-
 def hourly_bot_share_watermarked(
     spark: SparkSession,
     landing: str,
@@ -337,46 +334,35 @@ def hourly_bot_share_watermarked(
     Answers arrive in request order, months after posting and in no order of
     tweet time, so lateness is decided per tweet: it is late when its earliest
     found answer was requested at or after the closing time of its hour.
-    Streaming state holds that answer for every tweet. Each micro-batch adds
-    its changes to ``{out_dir}/hourly_bot_share``, where an hour is written
+    ``{out_dir}/first_answers`` holds that answer for every tweet. Each
+    micro-batch compares its answers with all of these, and adds the
+    changes to ``{out_dir}/hourly_bot_share``, where an hour is written
     when its counts change and when it closes, and puts late tweets into
     ``{out_dir}/late_tweets``. A closed hour changes only if requests come out
     of order, so the result does not depend on how they are cut into batches.
     """
     use_utc(spark)
-    raw = _status_stream(spark, landing, files_per_trigger)
-    found = F.coalesce((F.col("http_status") == 200) & F.col("payload").isNotNull(), F.lit(False))
-    answers = lookups.parse_payloads(
-        raw.select("tweet_id", F.unix_micros("requested_at").alias("requested_us"), found.alias("_found"), F.when(found, F.col("payload")).alias("payload")),
-        keep=["requested_us", "_found"],
-        fields=["lang", "screen_name", "created_at"],
-    ).withColumn("name_key", name_key("screen_name"))
-    right = scores.where(F.col("english_score").isNotNull()).select("name_key", "english_score")
-    counted = F.coalesce(
-        F.col("_found") & (F.col("lang") == "en") & F.col("created_at").isNotNull() & F.col("english_score").isNotNull(), F.lit(False)
-    )
-    rows = answers.join(right, "name_key", "left").select(
-        "tweet_id",
-        "requested_us",
-        "_found",
-        counted.alias("counted"),
-        F.when(counted, F.unix_micros("created_at")).otherwise(F.lit(0)).cast("bigint").alias("created_us"),
-        (counted & F.coalesce(is_bot("english_score", threshold), F.lit(False))).alias("is_bot"),
-    )
-    changes = rows.groupBy("tweet_id").applyInPandasWithState(
-        _advance_first, _FIRST_CHANGES, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    scored = scores.where(F.col("english_score").isNotNull()).select("name_key", "english_score")
+    counted = (F.col("lang") == "en") & F.col("english_score").isNotNull()
     closes_at = F.col("hour_start") + F.expr("INTERVAL '1 hour'") + F.expr(f"INTERVAL '{lateness}'")
     hours_path, late_path, times_path = f"{out_dir}/hourly_bot_share", f"{out_dir}/late_tweets", f"{out_dir}/request_times"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(batch.agg(F.max("requested_us").alias("requested_us")), times_path, batch_id)
-        latest = _written(spark, times_path, "requested_us bigint").agg(F.max("requested_us")).first()[0]
+        _write_batch(batch.agg(F.max("requested_at").alias("requested_at")), times_path, batch_id)
+        latest = _written(spark, times_path, "requested_at timestamp").agg(F.max(F.unix_micros("requested_at"))).first()[0]
+        found = batch.where((F.col("http_status") == 200) & F.col("payload").isNotNull())
+        answers = lookups.parse_payloads(found, keep=["requested_at"], fields=["lang", "screen_name", "created_at"])
+        # Answers that do not count have no created_at, but still come first.
+        answers = answers.withColumn("name_key", name_key("screen_name")).join(scored, "name_key", "left").select(
+            "tweet_id",
+            "requested_at",
+            F.when(counted, F.col("created_at")).alias("created_at"),
+            F.coalesce(counted & is_bot("english_score", threshold), F.lit(False)).alias("is_bot"),
+        )
+        earliest = -F.unix_micros("requested_at")
         tweets = (
-            batch.where((F.col("sign") != 0) & F.col("counted"))
-            .withColumn("created_at", F.timestamp_micros("created_us"))
-            .withColumn("requested_at", F.timestamp_micros("requested_us"))
+            _record_answers(spark, answers, earliest, f"{out_dir}/first_answers", _FIRST_ANSWERS, batch_id)
+            .where(F.col("created_at").isNotNull())
             .withColumn("hour_start", F.date_trunc("hour", "created_at"))
             .withColumn("_late", F.col("requested_at") >= closes_at)
         )
@@ -402,9 +388,8 @@ def hourly_bot_share_watermarked(
             .where(F.col("_changed") | (F.col("closed") & ~F.col("_was_closed")))
         )
         _write_batch(hours.select("hour_start", "tweets", "bot_tweets", "closed"), hours_path, batch_id)
-        batch.unpersist()
 
-    return _run(changes.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(_status_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -127,3 +127,24 @@ def test_later_found_answer_replaces_earlier_one_across_batches(spark):
     assert reports[2] == reports[1]
     totals = streams.read_latest_snapshot(spark, f"{out}/daily_totals").collect()
     assert [(r.tweets, r.bot_tweets, r.bot_retweets) for r in totals] == [(2, 2, 2)]
+
+
+def _changes(spark, path, rank, batches):
+    """What each batch changes; ``batches`` are lists of made-up (tweet_id, hour of the request)."""
+    schema = "tweet_id string, sign int, hour int"
+    return [
+        sorted(
+            tuple(r)
+            for r in streams._record_answers(
+                spark, spark.createDataFrame(rows, "tweet_id string, hour int"), rank, path, schema, number
+            ).collect()
+        )
+        for number, rows in batches
+    ]
+
+
+def test_only_an_earlier_answer_replaces_a_first_answer(spark, tmp_path):
+    batches = [(0, [("a", 5), ("a", 7), ("b", 3)]), (1, [("a", 4), ("b", 3), ("b", 9)])]
+    # The last batch is run again, as after a crash.
+    got = _changes(spark, str(tmp_path / "first"), -F.col("hour"), [*batches, batches[-1]])
+    assert got == [[("a", 1, 5), ("b", 1, 3)], [("a", -1, 5), ("a", 1, 4)], [("a", -1, 5), ("a", 1, 4)]]
