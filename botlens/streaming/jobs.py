@@ -20,7 +20,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from botlens.functions.common import BOT_THRESHOLD, count_where, is_bot, name_key, percent
 from botlens.operators import enrich, ids, lookups, report
@@ -175,58 +174,12 @@ def _record_answers(spark: SparkSession, answers: DataFrame, rank: Column, path:
     return _written(spark, path, schema).where(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH)
 
 
-# Per tweet, the fields of its final answer that the daily report needs.
-_FINAL_FIELDS = ["_found", "requested_at", "lang", "screen_name", "is_retweet", "created_at"]
-_FINAL_STATE = (
-    "_found boolean, requested_at timestamp, lang string, screen_name string, is_retweet boolean, "
-    "created_at timestamp"
+_FINAL_ANSWERS = (
+    "tweet_id string, sign int, requested_at timestamp, lang string, screen_name string, is_retweet boolean, created_at timestamp"
 )
-_FINAL_CHANGES = "tweet_id string, sign int, " + _FINAL_STATE
 _DAILY_TOTALS = "date date, tweets bigint, bot_tweets bigint, bot_retweets bigint"
 
 
-def _plain(value):
-    """A pandas cell as a plain Python value for the state (None for missing)."""
-    import pandas as pd
-
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _advance_final(key, batches, state):
-    """Fold new answers into a tweet's final answer; emit a retraction and an addition on change.
-
-    The final answer is the latest found one, else the latest one. Answers
-    that do not beat the stored final (older, or a copy of the same request)
-    change nothing and emit nothing. Chunks of the group are folded one at a
-    time, so memory stays bounded however many answers one ID receives.
-    """
-    import pandas as pd
-
-    best = None
-    for chunk in batches:
-        top = chunk.sort_values(["_found", "requested_at"], kind="stable").iloc[-1]
-        candidate = tuple(_plain(top[c]) for c in _FINAL_FIELDS)
-        if best is None or (bool(candidate[0]), candidate[1]) > (bool(best[0]), best[1]):
-            best = candidate
-    if best is None:
-        return
-    out = []
-    if state.exists:
-        old = state.get
-        if (bool(old[0]), old[1]) >= (bool(best[0]), best[1]):
-            return
-        out.append((key[0], -1, *old))
-    out.append((key[0], 1, *best))
-    state.update(best)
-    yield pd.DataFrame(out, columns=["tweet_id", "sign", *_FINAL_FIELDS])
-
-
 def daily_report_stream(
     spark: SparkSession,
     landing: str,
@@ -240,31 +193,24 @@ def daily_report_stream(
 ) -> StreamingQuery:
     """Keep the daily bot report current while lookup answers stream in.
 
-    Per tweet ID, streaming state holds the final answer so far (the latest
-    found answer, else the latest answer), reduced to the few fields the report
-    needs. When an answer changes a tweet's final answer (a later found answer
-    replacing a rate-limited one), the state emits the old final with sign -1
-    and the new one with sign +1. Each micro-batch turns only those changes
-    into signed per-day counts through the static ID lines and account scores,
-    and adds them to the previous batch's per-day totals, from which it writes
-    the report table anew. Each batch still joins its changes with all ID lines
-    and account scores.
+    ``{out_dir}/final_answers`` holds the latest found answer of every tweet so
+    far, reduced to the few fields the report needs; other answers never count
+    in it. When a later found answer replaces an earlier one, the old answer is
+    taken back with sign -1 and the new one added with sign +1. Each micro-batch
+    turns only those changes into signed per-day counts through the static ID
+    lines and account scores, and adds them to the previous batch's per-day
+    totals, from which it writes the report table anew. Each batch still joins
+    its changes with all ID lines, account scores and earlier answers.
     """
     use_utc(spark)
-    raw = _status_stream(spark, landing, files_per_trigger)
-    found = F.coalesce((F.col("http_status") == 200) & F.col("payload").isNotNull(), F.lit(False))
-    rows = lookups.parse_payloads(
-        raw.select("tweet_id", "requested_at", found.alias("_found"), "payload"), keep=["requested_at", "_found"]
-    ).select("tweet_id", *_FINAL_FIELDS)
-    changes = rows.groupBy("tweet_id").applyInPandasWithState(
-        _advance_final, _FINAL_CHANGES, _FINAL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    totals_path = f"{out_dir}/daily_totals"
+    answers_path, totals_path = f"{out_dir}/final_answers", f"{out_dir}/daily_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        english = batch.where(F.col("_found") & (F.col("lang") == "en")).select(
-            "tweet_id", "sign", "screen_name", "is_retweet", "created_at"
-        )
+        found = batch.where((F.col("http_status") == 200) & F.col("payload").isNotNull())
+        fields = ["lang", "screen_name", "is_retweet", "created_at"]
+        answers = lookups.parse_payloads(found, keep=["requested_at"], fields=fields)
+        changes = _record_answers(spark, answers, F.col("requested_at"), answers_path, _FINAL_ANSWERS, batch_id)
+        english = changes.where(F.col("lang") == "en").select("tweet_id", "sign", "screen_name", "is_retweet", "created_at")
         scored = enrich.scored_tweets(valid_ids, english, scores, keep=["sign"])
         clean = enrich.clean_tweets(scored, keep=["sign"])
         bot = is_bot("bot_score", threshold)
@@ -291,7 +237,7 @@ def daily_report_stream(
         )
         parts.change_table(spark, f"{out_dir}/daily_bot_report", DAILY_REPORT, F.year("date"), current, lambda _: shares)
 
-    return _run(changes.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(_status_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame:

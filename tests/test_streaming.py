@@ -148,3 +148,8 @@ def test_only_an_earlier_answer_replaces_a_first_answer(spark, tmp_path):
     # The last batch is run again, as after a crash.
     got = _changes(spark, str(tmp_path / "first"), -F.col("hour"), [*batches, batches[-1]])
     assert got == [[("a", 1, 5), ("b", 1, 3)], [("a", -1, 5), ("a", 1, 4)], [("a", -1, 5), ("a", 1, 4)]]
+
+
+def test_only_a_later_answer_replaces_a_final_answer(spark, tmp_path):
+    got = _changes(spark, str(tmp_path / "final"), F.col("hour"), [(0, [("a", 5), ("b", 3)]), (1, [("a", 4), ("b", 3)]), (2, [("a", 6)])])
+    assert got == [[("a", 1, 5), ("b", 1, 3)], [], [("a", -1, 5), ("a", 1, 6)]]
