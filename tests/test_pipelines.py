@@ -169,3 +169,23 @@ def test_cached_lines_are_unchanged(spark, data_root):
     cached = cache_ids(lines)
     assert spark_rows(cached) == spark_rows(lines)
     cached.unpersist()
+
+
+def test_runs_share_prepared_lookups_until_the_lookups_change(spark, tmp_path):
+    # Made-up answers: one tweet found, and later a second one.
+    def payload(name):
+        return '{"created_at": "Tue Mar 31 07:08:09 +0000 2020", "full_text": "hi", "lang": "en", "user": {"id": 7, "screen_name": "%s"}}' % name
+
+    def answer(tweet_id, name):
+        rows = spark.createDataFrame([(tweet_id, 200, payload(name))], "tweet_id string, http_status int, payload string")
+        rows.withColumn("requested_at", F.current_timestamp()).write.mode("append").parquet(str(tmp_path / "status_lookups.parquet"))
+
+    schema = "screen_name string, requested_at timestamp, http_status int, scores string"
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "score_lookups.parquet"))
+    answer("1", "a")
+    register = str(tmp_path / "register")
+    first, second = (pipelines._prepared_lookups(spark, str(tmp_path), register) for _ in range(2))
+    assert first.inputFiles() == second.inputFiles()
+    answer("2", "b")
+    third = pipelines._prepared_lookups(spark, str(tmp_path), register)
+    assert [r.screen_name for r in third.orderBy("tweet_id").collect()] == ["a", "b"]
