@@ -39,6 +39,8 @@ def retweet_influence(edges: DataFrame, scores: DataFrame, threshold: float = BO
     of 1 at the end. A round passes on only what reached an account in the round
     before. That soon leaves little but accounts that retweet in circles, and it
     stops when nothing that is left could still change a result noticeably.
+    Rounds are joined by sorting: copies of a table sent to every task would add
+    up over the rounds, and all of them pass through the driver.
     """
     bots = scores.where(is_bot("english_score", threshold)).select(F.col("name_key").alias("u"), F.lit(0.0).alias("_organic"))
     sums = edges.groupBy("u").agg(F.sum("tweets").alias("_all"))
@@ -58,7 +60,7 @@ def retweet_influence(edges: DataFrame, scores: DataFrame, threshold: float = BO
         moved = (
             state.where("new_influence > 0")
             .select(F.col("name_key").alias("u"), "new_influence", "new_organic")
-            .join(passing, "u")
+            .join(passing.hint("merge"), "u")
             .select(F.col("v").alias("name_key"), (F.col("new_influence") * F.col("share")).alias("new_influence"), (F.col("new_organic") * F.col("organic_share")).alias("new_organic"))
         )
         moved = moved.select("name_key", F.col("new_influence").alias("influence"), F.col("new_organic").alias("organic"), "new_influence", "new_organic")

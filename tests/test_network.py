@@ -55,3 +55,18 @@ def test_edges_count_tweets_and_leave_out_oneself(spark):
 def test_no_retweets(spark):
     nothing = spark.createDataFrame([], "u string, v string, tweets bigint")
     assert network.retweet_influence(nothing, spark.createDataFrame([], "name_key string, english_score double")).count() == 0
+
+
+def test_rounds_send_no_table_to_every_task(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        if name == "influence":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    materialize = network.materialize
+    monkeypatch.setattr(network, "materialize", noted)
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2)], "u string, v string, tweets bigint")
+    network.retweet_influence(edges, spark.createDataFrame([("a", 0.1)], "name_key string, english_score double")).collect()
+    assert len(plans) > 1 and not any("BroadcastHashJoin" in plan for plan in plans)
