@@ -35,7 +35,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botlens.schemas import SCORE_LOOKUPS, STATUS_LOOKUPS
-from botlens.session import materialize, nothing_written
+from botlens.session import fresh_dir, materialize, nothing_written
+
+_GROUP = "ask_group"
 
 
 class NoResponse(Exception):
@@ -113,6 +115,12 @@ def lookup_scores(
     return keys.mapInPandas(call, SCORE_LOOKUPS)
 
 
+def _append_answers(answers: DataFrame, path: str) -> str:
+    batch = uuid.uuid4().hex
+    answers.withColumn("answer_batch", F.lit(batch)).write.mode("append").partitionBy("answer_batch").parquet(path)
+    return batch
+
+
 def store_answers(answers: DataFrame, path: str) -> DataFrame:
     """Append answers to a stored lookup table (Parquet); returns the rows of this append.
 
@@ -120,8 +128,7 @@ def store_answers(answers: DataFrame, path: str) -> DataFrame:
     job commit, so a failed call run leaves nothing behind and earlier answers
     are never touched.
     """
-    batch = uuid.uuid4().hex
-    answers.withColumn("answer_batch", F.lit(batch)).write.mode("append").partitionBy("answer_batch").parquet(path)
+    batch = _append_answers(answers, path)
     stored = answers.sparkSession.read.parquet(path)
     return stored.where(F.col("answer_batch") == F.lit(batch)).drop("answer_batch")
 
@@ -133,6 +140,7 @@ def ask_missing(
     key: str,
     answer_key: str,
     keys_a_group: int = 20_000,
+    hints: DataFrame | None = None,
 ) -> DataFrame:
     """Get an answer for every distinct ``key`` of ``keys`` that has none at ``path``; returns all answers stored there.
 
@@ -141,6 +149,10 @@ def ask_missing(
     group's answers are stored before the next group is asked. An unexpected
     error is raised and costs the answers of one group at most; the next call
     with the same ``path`` goes on with the keys still missing.
+
+    The columns of ``hints``, a table with at most one row per ``key``, are
+    handed to ``ask`` beside the keys. All keys are joined with it and divided
+    into groups once, so that asking a group reads that group only.
     """
     spark = keys.sparkSession
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
@@ -154,8 +166,15 @@ def ask_missing(
         stored = False
     wanted = materialize(wanted, "keys-to-ask")
     groups = -(-wanted.count() // keys_a_group)
+    if hints is not None:
+        wanted = wanted.join(hints, key, "left")
     if not groups and not stored:
         return ask(wanted)
+    if groups > 1:
+        folder = fresh_dir(spark, "groups-to-ask")
+        grouped = wanted.withColumn(_GROUP, F.pmod(F.xxhash64(key), F.lit(groups)))
+        grouped.repartition(_GROUP).write.partitionBy(_GROUP).parquet(folder)
+        wanted = spark.read.parquet(folder)
     for group in range(groups):
-        store_answers(ask(wanted.where(F.pmod(F.xxhash64(key), F.lit(groups)) == group)), path)
+        _append_answers(ask(wanted.where(F.col(_GROUP) == group).drop(_GROUP) if groups > 1 else wanted), path)
     return spark.read.parquet(path).drop("answer_batch")

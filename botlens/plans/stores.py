@@ -46,11 +46,14 @@ def store_scored_tweets(spark: SparkSession, path: str, scored: DataFrame) -> Da
     return parts.read_table(spark, path, SCORED_TWEETS)
 
 
-def purge_removed_tweets(spark: SparkSession, path: str, removed_path: str, ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def purge_removed_tweets(
+    spark: SparkSession, path: str, removed_path: str, ask: Callable[[DataFrame], DataFrame], hints: DataFrame | None = None
+) -> DataFrame:
     """Ask for every stored tweet again and delete those that were removed; returns what stays.
 
     ``ask`` turns a table of tweet IDs into answers (tweet_id, requested_at,
-    http_status), as ``operators.remote.lookup_statuses`` does. A tweet answered
+    http_status), as ``operators.remote.lookup_statuses`` does; ``hints`` may hold
+    more columns for it by tweet_id. A tweet answered
     404 or 403 is gone or withheld: all its rows leave the store at ``path``, and
     its ID and nothing of its content is listed at ``removed_path``. Any other answer, or
     none, proves nothing, and the rows stay. IDs are listed before rows are
@@ -58,7 +61,7 @@ def purge_removed_tweets(spark: SparkSession, path: str, removed_path: str, ask:
     """
     use_utc(spark)
     store = parts.read_table(spark, path, SCORED_TWEETS)
-    answers = ask_missing(store, lambda ids: ask(ids).select("tweet_id", "requested_at", "http_status"), fresh_dir(spark, "purge-answers"), "tweet_id", "tweet_id")
+    answers = ask_missing(store, lambda ids: ask(ids).select("tweet_id", "requested_at", "http_status"), fresh_dir(spark, "purge-answers"), "tweet_id", "tweet_id", hints=hints)
     removed = materialize(answers.where(F.col("http_status").isin(404, 403)), "removed-tweets")
     parts.upsert(spark, removed_path, REMOVED_TWEETS, _posting_day(), removed, "tweet_id")
     parts.change_table(spark, path, SCORED_TWEETS, _posting_day(), removed, lambda rows: rows.join(removed, "tweet_id", "left_anti"))

@@ -123,3 +123,24 @@ def test_nothing_to_ask(spark, tmp_path):
         none, lambda part: remote.lookup_statuses(part, CountingTweetClient, partitions=1), str(tmp_path / "none"), "tweet_id", "tweet_id"
     )
     assert answers.columns == ["tweet_id", "requested_at", "http_status", "payload"] and answers.isEmpty()
+
+
+class NotedClient:
+    """A made-up service that answers with the note it gets beside the ID."""
+
+    def get_status(self, tweet_id, note):
+        return 200, note
+
+
+def test_each_group_gets_the_hints_of_its_keys(spark, tmp_path):
+    ids = spark.createDataFrame([(str(i),) for i in range(40)], "tweet_id string")
+    hints = spark.createDataFrame([(str(i), f"note {i}") for i in range(100)], "tweet_id string, note string")
+    groups = []
+
+    def ask(part):
+        groups.append(part.count())
+        return remote.lookup_statuses(part, NotedClient, partitions=2, hints=["note"])
+
+    answers = remote.ask_missing(ids, ask, str(tmp_path / "answers"), "tweet_id", "tweet_id", keys_a_group=10, hints=hints)
+    assert {r.tweet_id: r.payload for r in answers.collect()} == {str(i): f"note {i}" for i in range(40)}
+    assert len(groups) == 4 and sum(groups) == 40
