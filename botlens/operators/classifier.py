@@ -43,6 +43,20 @@ FEATURES = [
     "third_party_client_share",
 ]
 
+#: Parsed fields of a tweet that features are made of.
+TWEET_FIELDS = [
+    "screen_name",
+    "text",
+    "source",
+    "created_at",
+    "user_created_at",
+    "is_retweet",
+    "followers_count",
+    "friends_count",
+    "statuses_count",
+    "verified",
+]
+
 # Twitter's own clients, by the name they put in a tweet's ``source``. Posting
 # through a third-party client is a classic sign of scheduled or automated posting.
 MOBILE_CLIENT = r"^Twitter for "

@@ -27,3 +27,9 @@ def test_holdout_auc(spark, data_root):
     authors = {r.screen_name.lower() for r in jobs.english_statuses(spark, d).collect() if r.screen_name is not None}
     scored = {r.name_key for r in jobs.account_scores(spark, d).collect() if r.english_score is not None}
     assert sorted(r.name_key for r in unscored) == sorted(authors - scored)
+
+
+def test_training_set_is_written_and_lies_in_few_partitions(spark, data_root):
+    features, _, labelled = more_jobs._training_set(spark, os.path.join(data_root, "sf0.001"))
+    assert all("account-features" in path for path in features.inputFiles())
+    assert labelled.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
