@@ -54,10 +54,10 @@ def predict_unscored_accounts(spark: SparkSession, data_dir: str, model_path: st
 
     Uses the saved model at ``model_path`` when given, else trains one first.
     """
-    features, scores, _ = _training_set(spark, data_dir)
+    features, scores, labelled = _training_set(spark, data_dir)
     if model_path is None:
         model_path = fresh_dir(spark, "bot-classifier")
-        train_and_save(spark, data_dir, model_path)
+        _train_and_save(labelled, model_path)
     return classifier.predict_unscored(PipelineModel.load(model_path), features, scores)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
+from botlens.operators import classifier
 from botlens.plans import jobs, more_jobs
 
 
@@ -33,3 +36,17 @@ def test_training_set_is_written_and_lies_in_few_partitions(spark, data_root):
     features, _, labelled = more_jobs._training_set(spark, os.path.join(data_root, "sf0.001"))
     assert all("account-features" in path for path in features.inputFiles())
     assert labelled.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_prediction_makes_features_once(spark, data_root, monkeypatch):
+    made = []
+    features = classifier.account_features
+
+    def stop(labelled):
+        raise InterruptedError
+
+    monkeypatch.setattr(classifier, "account_features", lambda *tables: made.append(1) or features(*tables))
+    monkeypatch.setattr(classifier, "train", stop)
+    with pytest.raises(InterruptedError):
+        more_jobs.predict_unscored_accounts(spark, os.path.join(data_root, "sf0.001"))
+    assert made == [1]
