@@ -45,8 +45,10 @@ LONG_TEXT = 2000
 PRIOR_TEXTS = 50
 #: Neighbouring rows that are scored by one task.
 BLOCK_ROWS = 8192
-#: n-grams collected before they are counted.
+#: n-grams collected before they are counted, or before their answers are packed.
 PENDING = 2_000_000
+#: Level of zstandard for rows on their way to their block; higher ones take more time and save little more.
+PACKING = 6
 
 #: Marks for repeated words; they take turns by the word's place in the text.
 REPEATED = [bytes([mark]) for mark in range(1, 9)]
@@ -150,21 +152,36 @@ def kneser_ney(counts: DataFrame, asked: DataFrame) -> DataFrame:
     return p.select("gram", F.log10("p").alias("log_p"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """(block, rows): rows of ``docs`` that follow each other in one compressed value, so that little is shuffled."""
+def _packed(rows: DataFrame, sort: list[str] | None = None) -> DataFrame:
+    """(block, rows): rows of one block that follow each other in one compressed value, so that little is shuffled.
+
+    With ``sort``, up to ``PENDING`` rows at a time are sorted by these columns first, so that blocks come together.
+    """
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.num_rows
+            if size >= PENDING:
+                yield pa.Table.from_batches(waiting).sort_by([(name, "ascending") for name in sort])
+                waiting, size = [], 0
+        if waiting:
+            yield pa.Table.from_batches(waiting).sort_by([(name, "ascending") for name in sort])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=PACKING))
+        for part in gathered(batches) if sort else slices(batches):
             blocks = part.column(0).to_numpy()
             starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
             for start, end in zip(starts, starts[1:]):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(part.slice(start, end - start))
+                with pa.ipc.new_stream(sink, part.schema, options=options) as out:
+                    out.write(part.slice(start, end - start))
                 value = pa.array([sink.getvalue().to_pybytes()], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([blocks[start]], pa.int64()), value], ["block", "rows"])
 
-    return docs.mapInArrow(run, "block bigint, rows binary")
+    return rows.mapInArrow(run, "block bigint, rows binary")
 
 
 def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -172,15 +189,18 @@ def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     The number of n-grams of each document and their summed -log10 probability.
     """
-    requests = materialize(block_counts(docs).select("block", "gram"), "quality-requests")
-    values = kneser_ney(counts, materialize(requests.select("gram").distinct(), "quality-grams"))
-    answers = requests.join(values, "gram").select("block", "gram", F.col("log_p").cast("float").alias("log_p"))
+    # One row for each different n-gram, with the blocks that ask for it: requests are shuffled only once.
+    requests = block_counts(docs).select("block", "gram").repartition("gram")
+    asked = materialize(requests.groupBy("gram").agg(F.collect_list("block").alias("blocks")), "quality-requests")
+    values = kneser_ney(counts, asked)
+    answers = asked.join(values, "gram").select(F.explode("blocks").alias("block"), "gram", F.col("log_p").cast("float").alias("log_p"))
     schema = "doc_id bigint, lang string, tongue bigint, symbols bigint, surprisal double"
 
     def run(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        order = np.argsort(answered.column("gram").to_numpy())
-        grams = answered.column("gram").to_numpy()[order]
-        log_p = answered.column("log_p").to_numpy()[order]
+        known = pa.concat_tables([pa.ipc.open_stream(rows.as_py()).read_all().select(["gram", "log_p"]) for rows in answered.column("rows")])
+        order = np.argsort(known.column("gram").to_numpy())
+        grams = known.column("gram").to_numpy()[order]
+        log_p = known.column("log_p").to_numpy()[order]
         parts = []
         for rows in texts.column("rows"):
             part = pa.ipc.open_stream(rows.as_py()).read_all()
@@ -194,7 +214,8 @@ def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
             parts.append(pa.table([*kept, pa.array(symbols, pa.int64()), pa.array(surprisal, pa.float64())], names=["doc_id", "lang", "tongue", "symbols", "surprisal"]))
         return pa.concat_tables(parts)
 
-    return _packed(docs).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+    answered = _packed(answers, sort=["block", "gram"])
+    return _packed(docs).groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(run, schema)
 
 
 def _in_blocks(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,14 @@ def test_odd_rows(spark, documents):
     some = spark.createDataFrame([(4,), (None,), (9,)], "doc_id bigint")
     clashing = docs.withColumn("block", F.lit("a")).withColumn("tongue", F.lit("b"))
     assert quality.judge(clashing, some).count() == 6
+
+
+def test_rows_of_a_block_are_packed_together(spark):
+    rows = spark.range(20_000, numPartitions=1).select((F.col("id") % 4).alias("block"), (-F.col("id")).alias("gram"))
+    packed = quality._packed(rows, sort=["block", "gram"]).collect()
+    assert sorted(r.block for r in packed) == [0, 1, 2, 3]
+    assert sum(len(r.rows) for r in packed) < 20_000 * 4
+    for block, value in packed:
+        table = pa.ipc.open_stream(bytes(value)).read_all()
+        assert set(table.column("block").to_pylist()) == {block}
+        assert table.column("gram").to_pylist() == [-n for n in range(19_996 + block, -1, -4)]
