@@ -24,7 +24,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from botlens.llm.text import slices
+from botlens.llm.text import memory_returned, slices
+from botlens.session import use_small_batches
 
 #: What the tokenizer's white-space rule splits at: Unicode White_Space.
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -139,9 +140,11 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     One row per input row, repeated ids included. A null text counts as empty
     and has no tokens. Other columns are not read.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].alias("text"))
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value)
         for part in slices(batches):
@@ -158,6 +161,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = token_strings(shared.value)
         for part in slices(batches):

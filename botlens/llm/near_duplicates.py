@@ -30,9 +30,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botlens.llm.text import WordHashes, shingles, slices, words
+from botlens.llm.text import WordHashes, memory_returned, shingles, slices, words
 from botlens.operators.graph import connected_components
-from botlens.session import materialize
+from botlens.session import materialize, use_small_batches
 
 #: Symbols in a chunk of a signature; one of them may differ.
 CHUNK = 6
@@ -69,6 +69,7 @@ def signatures(docs: DataFrame, shingle_words: int, similarity: float) -> DataFr
     """(doc_id, n_shingles, set_key, signature); the last two are null for a text without words."""
     size = CHUNK * chunks_needed(similarity)
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, minhash = WordHashes(), MinHash(size)
         for part in slices(batches):
@@ -91,6 +92,7 @@ def signatures(docs: DataFrame, shingle_words: int, similarity: float) -> DataFr
 def chunk_keys(classes: DataFrame) -> DataFrame:
     """(key, node): each chunk of each signature with one symbol left out in turn."""
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 10_000):
             symbols = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8)
@@ -199,6 +201,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     repeated doc_id shares one component in all its rows. A row without doc_id
     is kept, with a null component. Other columns are not read.
     """
+    use_small_batches(docs.sparkSession)
     found = materialize(
         signatures(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), shingle_words, percent / 100),
         "near-signatures",

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botlens.llm.sizes import small_enough
-from botlens.llm.text import slices
-from botlens.session import materialize
+from botlens.llm.text import memory_returned, slices
+from botlens.session import materialize, use_small_batches
 
 #: Bytes of an n-gram. Its language is a number above them in the same integer.
 ORDER = 5
@@ -69,6 +69,7 @@ def ngrams(text: str | None, tongue: int = 0) -> np.ndarray:
 def block_counts(docs: DataFrame) -> DataFrame:
     """(block, gram, n): the n-grams of each block of ``docs`` (block, tongue, text), whose rows follow each other."""
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, total, size, current = [], None, 0, None
 
@@ -169,6 +170,7 @@ def _packed(rows: DataFrame, sort: list[str] | None = None) -> DataFrame:
         if waiting:
             yield pa.Table.from_batches(waiting).sort_by([(name, "ascending") for name in sort])
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=PACKING))
         for part in gathered(batches) if sort else slices(batches):
@@ -238,6 +240,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     texts count as empty. Rows that repeat a doc_id are judged each by itself,
     and so are rows without doc_id.
     """
+    use_small_batches(docs.sparkSession)
     rows = _in_blocks(docs)
     good = small_enough(trusted.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct())
     set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATING)) == 0

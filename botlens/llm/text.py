@@ -6,7 +6,8 @@ lower-cased. Hashes are 64-bit and the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,21 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Itera
             yield batch.slice(start, rows)
 
 
+def memory_returned(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, a function for ``mapInArrow``, that ends by returning what Arrow keeps of its memory to the system.
+
+    A Python worker waits for the next task, and would hold that memory
+    meanwhile, beside the executor's own.
+    """
+
+    @wraps(run)
+    def run_and_return(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run_and_return
+
+
 def words(text: str | None) -> list[bytes]:
     """The lower-cased words of a text; none for a null."""
     return (text or "").encode().lower().split()
