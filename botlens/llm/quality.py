@@ -28,6 +28,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botlens.llm.blocks import packed as _packed
+from botlens.llm.blocks import unpacked
 from botlens.llm.sizes import small_enough
 from botlens.llm.text import memory_returned, slices
 from botlens.session import materialize, use_small_batches
@@ -45,10 +47,8 @@ LONG_TEXT = 2000
 PRIOR_TEXTS = 50
 #: Neighbouring rows that are scored by one task.
 BLOCK_ROWS = 8192
-#: n-grams collected before they are counted, or before their answers are packed.
+#: n-grams collected before they are counted.
 PENDING = 2_000_000
-#: Level of zstandard for rows on their way to their block; higher ones take more time and save little more.
-PACKING = 6
 
 #: Marks for repeated words; they take turns by the word's place in the text.
 REPEATED = [bytes([mark]) for mark in range(1, 9)]
@@ -153,39 +153,6 @@ def kneser_ney(counts: DataFrame, asked: DataFrame) -> DataFrame:
     return p.select("gram", F.log10("p").alias("log_p"))
 
 
-def _packed(rows: DataFrame, sort: list[str] | None = None) -> DataFrame:
-    """(block, rows): rows of one block that follow each other in one compressed value, so that little is shuffled.
-
-    With ``sort``, up to ``PENDING`` rows at a time are sorted by these columns first, so that blocks come together.
-    """
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.num_rows
-            if size >= PENDING:
-                yield pa.Table.from_batches(waiting).sort_by([(name, "ascending") for name in sort])
-                waiting, size = [], 0
-        if waiting:
-            yield pa.Table.from_batches(waiting).sort_by([(name, "ascending") for name in sort])
-
-    @memory_returned
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=PACKING))
-        for part in gathered(batches) if sort else slices(batches):
-            blocks = part.column(0).to_numpy()
-            starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-            for start, end in zip(starts, starts[1:]):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=options) as out:
-                    out.write(part.slice(start, end - start))
-                value = pa.array([sink.getvalue().to_pybytes()], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([blocks[start]], pa.int64()), value], ["block", "rows"])
-
-    return rows.mapInArrow(run, "block bigint, rows binary")
-
-
 def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """(doc_id, lang, tongue, symbols, surprisal) for ``docs`` (block, tongue, text, doc_id, lang).
 
@@ -199,13 +166,12 @@ def surprisals(docs: DataFrame, counts: DataFrame) -> DataFrame:
     schema = "doc_id bigint, lang string, tongue bigint, symbols bigint, surprisal double"
 
     def run(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        known = pa.concat_tables([pa.ipc.open_stream(rows.as_py()).read_all().select(["gram", "log_p"]) for rows in answered.column("rows")])
+        known = pa.concat_tables([part.select(["gram", "log_p"]) for part in unpacked(answered)])
         order = np.argsort(known.column("gram").to_numpy())
         grams = known.column("gram").to_numpy()[order]
         log_p = known.column("log_p").to_numpy()[order]
         parts = []
-        for rows in texts.column("rows"):
-            part = pa.ipc.open_stream(rows.as_py()).read_all()
+        for part in unpacked(texts):
             symbols, surprisal = [], []
             for tongue, text in zip(part.column("tongue").to_pylist(), part.column("text").to_pylist()):
                 found = np.sort(ngrams(text, tongue))  # neighbours are looked up faster

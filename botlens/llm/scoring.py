@@ -10,7 +10,7 @@ follower's first occurrence to the unseen (method D).
 The trie is a table of n-grams, and the probability of a byte depends on the
 last ``ORDER`` + 1 bytes only, so each different n-gram is worked out once, by
 joins of the counts. Nothing is sent whole to a task: documents are read in
-blocks of neighbouring rows, every block asks for the n-grams and words it
+blocks of neighbouring rows, every block asks once for the n-grams and words it
 holds, and gets their figures back beside its texts.
 """
 
@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botlens.llm.text import mix, slices, words
-from botlens.session import materialize
+from botlens.llm.blocks import packed, unpacked
+from botlens.llm.text import memory_returned, mix, slices, words
+from botlens.session import materialize, use_small_batches
 
 ORDER = 5
 #: Neighbouring rows that are scored by one task.
@@ -36,16 +37,17 @@ END = b"\n"
 
 def stream(tokens: list[bytes]) -> bytes:
     """The bytes the model codes: each word and a space, then an end mark. No other words give the same bytes."""
-    return b"".join([word + b" " for word in tokens]) + END
+    return b" ".join([*tokens, END])
 
 
 def ngrams(data: bytes) -> np.ndarray:
     """Each byte with the ``ORDER`` bytes before it in one integer; before the text there are end marks."""
     codes = np.frombuffer(END * ORDER + data, np.uint8).astype(np.int64)
-    packed = np.zeros(len(data), np.int64)
+    grams = np.zeros(len(data), np.int64)
     for at in range(ORDER + 1):
-        packed = packed << 8 | codes[at : at + len(data)]
-    return packed
+        grams <<= 8
+        grams |= codes[at : at + len(data)]
+    return grams
 
 
 #: Each byte as a 64-bit number, and the multiplier of each place in a word.
@@ -67,6 +69,30 @@ def word_keys(data: bytes) -> np.ndarray:
     return -1 - (mix(sums) >> np.uint64(1)).astype(np.int64)
 
 
+class Places:
+    """Finds where integers are in ``keys``, which are sorted and distinct.
+
+    A table of hashes knows the place of most keys; the others, whose slot in it
+    went to another key, are searched for.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        bits = (2 * len(keys)).bit_length()
+        self.keys, self.shift = keys, np.uint64(64 - bits)
+        self.table = np.zeros(1 << bits, np.int64)
+        self.table[self.slots(keys)] = np.arange(len(keys))
+
+    def slots(self, values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * PLACES[0] >> self.shift).view(np.int64)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each value; of values that are no keys, any place."""
+        at = self.table[self.slots(wanted)]
+        others = np.flatnonzero(self.keys[at] != wanted)
+        at[others] = np.minimum(np.searchsorted(self.keys, wanted[others]), len(self.keys) - 1)
+        return at
+
+
 def _located(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.schema("doc_id bigint, text string").parquet(path)
     place = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
@@ -88,6 +114,7 @@ def _added(one: tuple[np.ndarray, ...] | None, other: tuple[np.ndarray, ...]) ->
 def corpus_keys(docs: DataFrame) -> DataFrame:
     """(block, key, learned, seen): n-grams and words of each block, with their counts in training texts and in all."""
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
         counts, current, size = None, None, 0
@@ -172,8 +199,11 @@ def score(spark: SparkSession, path: str) -> DataFrame:
     remainder other than 1 by 5; the others are held out, and so are rows
     without doc_id. A null text counts as empty: its only token is the end.
     """
+    use_small_batches(spark)
     docs = _located(spark, path)
-    table = materialize(corpus_keys(docs).groupBy("key").agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen")), "corpus-keys")
+    # One row for each different n-gram and word, with the blocks that ask for it: texts are cut up and requests shuffled only once.
+    requests = corpus_keys(docs).repartition("key").groupBy("key")
+    table = materialize(requests.agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen"), F.collect_list("block").alias("blocks")), "corpus-keys")
     texts = docs.where("not held_out").count()
     total, kinds = table.where("key < 0").agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count(F.when(F.col("learned") > 0, 1))).first()
     total, kinds = total + texts, kinds + (texts > 0)
@@ -181,28 +211,31 @@ def score(spark: SparkSession, path: str) -> DataFrame:
     # A word that occurs once in all is in training exactly if its document is: no need to send it back.
     frequencies = table.where("key < 0 and seen > 1").select("key", F.col("learned").cast("double").alias("value"))
     values = materialize(frequencies.unionByName(code_lengths(table.where("key >= 0"))), "corpus-values")
-    answers = corpus_keys(docs).select("block", "key").join(values, "key").select("block", "key", "value")
+    answers = table.select("key", "blocks").join(values, "key").select(F.explode("blocks").alias("block"), "key", "value")
+    schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def run(texts_: pa.Table, answers_: pa.Table) -> pa.Table:
-        order = np.argsort(answers_.column("key").to_numpy())
-        keys = answers_.column("key").to_numpy()[order]
-        figures = answers_.column("value").to_numpy()[order]
-        rows = []
-        for doc_id, text, held_out in zip(*(texts_.column(c) for c in ("doc_id", "text", "held_out"))):
-            data = stream(words(text.as_py()))
-            grams = np.sort(ngrams(data))
-            at = np.searchsorted(keys, grams)
-            if (keys[at] != grams).any():
-                raise RuntimeError("documents changed while they were being scored")
-            wanted = word_keys(data)
-            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            counts = np.where(keys[place] == wanted, figures[place], float(not held_out.as_py()))
-            counts = np.append(counts, texts)
-            base = np.log10((counts + 0.5) / (total + 0.5 * (kinds + 1))).sum()
-            rows.append((doc_id.as_py(), held_out.as_py(), len(counts), int((counts > 0).sum()), total, float(base), float(figures[at].sum())))
+        answered = pa.concat_tables([part.select(["key", "value"]) for part in unpacked(answers_)])
+        order = np.argsort(answered.column("key").to_numpy())
+        keys = answered.column("key").to_numpy()[order]
+        figures = answered.column("value").to_numpy()[order]
+        places, rows = Places(keys), []
+        for part in unpacked(texts_):
+            for doc_id, text, held_out in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "held_out"))):
+                data = stream(words(text))
+                grams = ngrams(data)
+                at = places.of(grams)
+                if (keys[at] != grams).any():
+                    raise RuntimeError("documents changed while they were being scored")
+                wanted = word_keys(data)
+                place = places.of(wanted)
+                counts = np.where(keys[place] == wanted, figures[place], float(not held_out))
+                counts = np.append(counts, texts)
+                base = np.log10((counts + 0.5) / (total + 0.5 * (kinds + 1))).sum()
+                rows.append((doc_id, held_out, len(counts), int((counts > 0).sum()), total, float(base), float(figures[at].sum())))
         return pa.table([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)] if rows else [pa.array([], t.type) for t in schema], names=schema.names)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    answered = packed(answers, sort=["block", "key"])
+    return packed(docs).groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
         run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )

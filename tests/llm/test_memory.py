@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from botlens.llm import bpe, near_duplicates, quality
+from botlens.llm import bpe, near_duplicates, quality, scoring
 from botlens.llm.queries import word_tokenizer
 from botlens.llm.text import memory_returned
-from botlens.session import BATCH_CONF, BATCH_ROWS
+from botlens.session import BATCH_CONF, BATCH_ROWS, materialize
 
 
 def near(docs):
@@ -26,12 +26,16 @@ def encoded(docs):
     return bpe.encode(docs, word_tokenizer())
 
 
+def scored(docs):
+    return scoring.score(docs.sparkSession, materialize(docs, "documents").inputFiles()[0])
+
+
 def lengths(batches):
     for batch in batches:
         yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
 
 
-@pytest.mark.parametrize("operator", [near, judged, encoded])
+@pytest.mark.parametrize("operator", [near, judged, encoded, scored])
 def test_few_rows_go_to_python_at_once(spark, documents, operator):
     spark.conf.unset(BATCH_CONF)
     operator(documents("one two three"))

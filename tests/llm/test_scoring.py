@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from botlens.llm import scoring
@@ -71,3 +72,19 @@ def test_equals_the_plain_model(spark, documents, texts, tmp_path, monkeypatch):
 def test_empty_table(spark, documents, tmp_path):
     documents().write.parquet(str(tmp_path / "none"))
     assert scoring.score(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_places_of_known_and_unknown_keys():
+    keys = np.unique(np.random.default_rng(2).integers(-(2**62), 2**62, 5000))
+    wanted = np.concatenate([keys[::-1], keys + 1])
+    at = scoring.Places(keys).of(wanted)
+    assert (at[: len(keys)] == np.arange(len(keys))[::-1]).all() and ((keys[at] == wanted) == np.isin(wanted, keys)).all()
+    assert scoring.Places(keys[:1]).of(keys[:2]).tolist() == [0, 0]
+
+
+def test_texts_are_cut_up_for_requests_only_once(spark, documents, tmp_path, monkeypatch):
+    calls, whole = [], scoring.corpus_keys
+    monkeypatch.setattr(scoring, "corpus_keys", lambda docs: calls.append(1) or whole(docs))
+    path = str(tmp_path / "documents")
+    documents("one two", "two three").write.parquet(path)
+    assert scoring.score(spark, path).count() == 2 and len(calls) == 1
