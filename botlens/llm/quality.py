@@ -137,7 +137,8 @@ def kneser_ney(counts: DataFrame, asked: DataFrame) -> DataFrame:
     wanted = {ORDER: asked.select("gram")}
     tables = {ORDER: materialize(_discounted(counts), "quality-counts")}
     for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the different bytes seen before them
-        wanted[order] = wanted[order + 1].select(_tail(order).alias("gram")).distinct()
+        # written, because every shorter order needs them again
+        wanted[order] = materialize(wanted[order + 1].select(_tail(order).alias("gram")).distinct(), "quality-wanted")
         shorter = tables[order + 1].groupBy(_tail(order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
         tables[order] = materialize(_discounted(shorter), "quality-counts")
     p = None

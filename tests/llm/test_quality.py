@@ -92,3 +92,9 @@ def test_rows_of_a_block_are_packed_together(spark):
         table = pa.ipc.open_stream(bytes(value)).read_all()
         assert set(table.column("block").to_pylist()) == {block}
         assert table.column("gram").to_pylist() == [-n for n in range(19_996 + block, -1, -4)]
+
+
+def test_shorter_ngrams_are_worked_out_once(spark, capsys):
+    grams = spark.range(1000).select(F.col("id").alias("gram"))
+    quality.kneser_ney(grams.withColumn("n", F.lit(1).cast("bigint")), grams).explain()
+    assert 0 < capsys.readouterr().out.count("HashAggregate") <= 2 * quality.ORDER
