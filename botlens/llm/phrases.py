@@ -6,16 +6,16 @@ longer prefixes. When a trie is full, it leaves the task as a sorted run.
 Runs are merged in ranges of equal prefixes, cut so that the ranges are equally
 large; the phrases of a very frequent word may fill several.
 
-A phrase is as frequent as its rarest pair of neighbouring words at most. Single
-words and pairs are therefore counted first, and longer phrases only where all
-pairs in them are frequent enough. Which pairs are is sent to the tasks as a bit
-array of fixed size; pairs that share a bit cost time, but change no result.
+A phrase is as frequent as its rarest pair of neighbouring words at most. Hashes
+of pairs are therefore counted first, in bulk, and the tries only take phrases in
+which all pairs are frequent enough. Which pairs are is sent to the tasks as a bit
+array of fixed size; pairs that share a hash or a bit cost time, but change no result.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botlens.llm.sizes import small_enough
-from botlens.llm.text import slices
+from botlens.llm.text import memory_returned, slices
 from botlens.session import materialize
 
 #: Longest phrases, in words.
@@ -39,6 +39,8 @@ BURST = 50_000
 PAIR_BITS = 1 << 26
 #: Shifts the hash of a pair's second word, so that a pair and its reverse differ.
 PAIR_SHIFT = 7
+#: Hashes of pairs collected before they are counted.
+PENDING_PAIRS = 4_000_000
 #: Sorted phrases sent to Spark at once.
 RUN_ROWS = 20_000
 
@@ -76,6 +78,10 @@ class PhraseTrie:
         #: Single words need no prefix.
         self.words: Counter[bytes] = Counter()
 
+    def add_words(self, words: Iterable[bytes]) -> None:
+        """Count single words."""
+        self.words.update(map(self.numbers.__getitem__, words))
+
     def add(self, words: list[bytes], shortest: int, longest: int) -> None:
         """Count every phrase of ``shortest`` to ``longest`` words in a stretch of words."""
         numbers = [*map(self.numbers.__getitem__, words)]
@@ -121,11 +127,11 @@ class PhraseTrie:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
 
 
-class FrequentPairs:
-    """Tells which pairs of neighbouring words may be frequent in a language."""
+class WordPairs:
+    """Hashes the pairs of neighbouring words in a language."""
 
-    def __init__(self, bits: bytes, lang: str):
-        self.bits, self.seed = np.frombuffer(bits, np.uint8), xxhash.xxh64_intdigest(lang.encode(), 42)
+    def __init__(self, lang: str):
+        self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
         self.hashes: dict[bytes, int] = {}
 
     def hashed(self, words: list[bytes]) -> np.ndarray:
@@ -136,20 +142,71 @@ class FrequentPairs:
             known[word] = xxhash.xxh64_intdigest(word, seed)
         return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
-    def stretches(self, pieces: list[list[bytes]]) -> Iterator[list[bytes]]:
-        """The stretches of three or more words of a piece in which every pair may be frequent."""
+    def of(self, pieces: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """All words of a text, the hash of each word with the next one, and whether both are in one piece."""
         words = [*chain.from_iterable(pieces)]
-        if len(words) < 3:
-            return
         hashes = self.hashed(words)
-        bit = (hashes[:-1] ^ hashes[1:] >> np.uint64(PAIR_SHIFT)) % np.uint64(8 * len(self.bits))
+        together = np.ones(len(words) + 1, bool)  # at i: words i - 1 and i
+        together[np.cumsum([len(piece) for piece in pieces])] = False
+        return words, hashes[:-1] ^ hashes[1:] >> np.uint64(PAIR_SHIFT), together[1:-1]
+
+
+class FrequentPairs(WordPairs):
+    """Tells which pairs of neighbouring words may be frequent in a language."""
+
+    def __init__(self, bits: bytes, lang: str):
+        super().__init__(lang)
+        self.bits = np.frombuffer(bits, np.uint8)
+
+    def stretches(self, pieces: list[list[bytes]]) -> Iterator[list[bytes]]:
+        """The stretches of two or more words of a piece in which every pair may be frequent."""
+        words, pairs, together = self.of(pieces)
+        if len(words) < 2:
+            return
+        bit = pairs % np.uint64(8 * len(self.bits))
         frequent = np.zeros(len(words) + 1, np.int8)  # at i: whether words i - 1 and i are such a pair
-        frequent[1:-1] = self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
-        frequent[np.cumsum([len(piece) for piece in pieces])] = 0
+        frequent[1:-1] = self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & together
         edges = np.diff(frequent)
         for start, stop in zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist()):
-            if stop - start > 1:
-                yield words[start : stop + 1]
+            yield words[start : stop + 1]
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, bytes | None]]]:
+    """(lang, text) of some rows at a time."""
+    for part in slices(batches):
+        yield [*zip(part.column(0).to_pylist(), pc.cast(part.column(1), pa.binary()).to_pylist())]
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """(pair, n): how often pairs of neighbouring words with the same hash occur. ``docs`` has lang and text."""
+
+    @memory_returned
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs: dict[str, WordPairs] = {}
+        waiting, size = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
+            for start in range(0, len(pairs), 100_000):
+                part = slice(start, start + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[part].view(np.int64)), pa.array(n[part])], ["pair", "n"])
+
+        for rows in _texts(batches):
+            for lang, text in rows:
+                if lang not in langs:
+                    langs[lang] = WordPairs(lang)
+                _, pairs, together = langs[lang].of(pieces(text))
+                waiting.append(pairs[together])
+                size += len(waiting[-1])
+            if size >= PENDING_PAIRS:
+                yield from counted()
+                waiting, size = [], 0
+        if waiting:
+            yield from counted()
+
+    # Few pairs come twice from one task, so they are summed after the shuffle only.
+    pairs = docs.select("lang", "text").mapInArrow(run, "pair bigint, n bigint").repartition("pair")
+    return pairs.groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Callable[[str], Callable] | None = None, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -157,18 +214,21 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Calla
 
     ``docs`` has lang and text. ``stretches`` gives for a language the function that
     picks the stretches to count in from a text's pieces; without it, all pieces count.
+    Single words always count in all pieces.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
         picks: dict[str, Callable] = {}
-        for part in slices(batches):
-            for lang, text in zip(part.column(0).to_pylist(), pc.cast(part.column(1), pa.binary()).to_pylist()):
+        for rows in _texts(batches):
+            for lang, text in rows:
                 if lang not in picks:
                     picks[lang] = stretches(lang) if stretches else iter
-                trie = tries[lang]
-                for words in picks[lang](pieces(text)):
-                    trie.add(words, shortest, longest)
+                trie, found = tries[lang], pieces(text)
+                if shortest == 1:
+                    trie.add_words(chain.from_iterable(found))
+                for words in picks[lang](found):
+                    trie.add(words, max(2, shortest), longest)
             sizes = {lang: trie.settle() for lang, trie in tries.items()}
             while sum(sizes.values()) >= trie_phrases:
                 largest = max(sizes, key=sizes.get)
@@ -182,9 +242,8 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Calla
 
 
 def pair_bits(pairs: DataFrame, bits: int = PAIR_BITS) -> bytes:
-    """A bit array of fixed size in which the bit of every (lang, phrase) in ``pairs`` is set."""
-    first, second = (F.xxhash64("lang", F.split_part("phrase", F.lit(" "), F.lit(i))) for i in (1, 2))
-    bit = first.bitwiseXOR(F.shiftrightunsigned(second, PAIR_SHIFT)).bitwiseAND(bits - 1) + 1
+    """A bit array of fixed size in which the bit of every hash ``pair`` in ``pairs`` is set."""
+    bit = F.col("pair").bitwiseAND(bits - 1) + 1
     parts = pairs.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("place"))
     array = bytearray(bits // 8)
     for row in parts.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")).collect():
@@ -196,13 +255,11 @@ def pair_bits(pairs: DataFrame, bits: int = PAIR_BITS) -> bytes:
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, words, a) of all phrases of up to ``LONGEST`` words that occur ``least`` times, and (lang, n) of all words."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    short = materialize(count_phrases(docs, 1, 2).where((F.col("count") >= least) | (F.col("words") == 1)), "short-phrases")
-    sizes = short.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
-    short = short.where(F.col("count") >= least)
-    shared = docs.sparkSession.sparkContext.broadcast(pair_bits(short.where("words = 2")))
-    long = count_phrases(docs, 3, LONGEST, lambda lang: FrequentPairs(shared.value, lang).stretches)
-    found = short.unionByName(long.where(F.col("count") >= least)).withColumnRenamed("count", "a")
-    return materialize(found, "frequent-phrases"), sizes
+    shared = docs.sparkSession.sparkContext.broadcast(pair_bits(count_pairs(docs).where(F.col("n") >= least)))
+    counts = count_phrases(docs, 1, LONGEST, lambda lang: FrequentPairs(shared.value, lang).stretches)
+    counts = materialize(counts.where((F.col("count") >= least) | (F.col("words") == 1)), "phrase-counts")
+    sizes = counts.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
+    return materialize(counts.where(F.col("count") >= least).withColumnRenamed("count", "a"), "frequent-phrases"), sizes
 
 
 def collocations(docs: DataFrame, least: int = 100, keep: int = 2000) -> DataFrame:

@@ -85,6 +85,18 @@ def test_runs_that_leave_early_are_merged(docs, rows):
     assert {(r.lang, *r.phrase.split(" ")): r["count"] for r in got} == dict(counts) and len(got) == len(counts)
 
 
+def test_only_phrases_of_frequent_pairs_are_counted_one_by_one(docs, rows):
+    known = docs.where("lang is not null")
+    counts, _ = plain_counts([(lang, text) for lang, text in rows if lang], 3)
+    bits = phrases.pair_bits(phrases.count_pairs(known).where("n >= 12"))
+    got = phrases.count_phrases(known, 1, 3, lambda lang: phrases.FrequentPairs(bits, lang).stretches).collect()
+    frequent = {p for p, a in counts.items() if len(p) == 3 and a >= 12}
+    expected = {p: a for p, a in counts.items() if len(p) == 2 or {(p[0], *p[i : i + 2]) for i in range(1, len(p) - 1)} <= frequent}
+    found = {(r.lang, *r.phrase.split(" ")): r["count"] for r in got}
+    assert {p: a for p, a in found.items() if len(p) < 4} == {p: a for p, a in expected.items() if len(p) < 4}
+    assert all(found[p] == a for p, a in expected.items() if a >= 12)
+
+
 def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
     million = 10**6
     found = spark.createDataFrame([("en", "a", 1, 5 * million**2 + 7), ("en", "b", 1, 3 * million**2 + 1), ("en", "a b", 2, 2 * million**2 + 9)], "lang string, phrase string, words int, a bigint")
