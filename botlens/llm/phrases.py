op13_collocations: cut many texts into words at once

Symptom: Most of the time to find collocations went to Python code that handled texts and words one by one.
Evidence: On 0.51 GB the job took 902 CPU seconds a GB, 617 of them in Python; the two steps that read the texts took 347 task seconds.
Fix: About a megabyte of text is cut into words together by Arrow, which holds each distinct word once. Words are hashed, numbered and counted once for each such megabyte instead of once for each occurrence.
Effect: at 0.6 GB of input CPU 1131 -> 781 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 12704 -> 8652 s, shuffle 20.60 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 24.50 -> 24.50 GB, longest task 193 -> 121 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 0.6 GB of input CPU 496 -> 334 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,8 +14,8 @@ array of fixed size; pairs that share a hash or a bit cost time, but change no r
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -43,14 +43,40 @@ PAIR_SHIFT = 7
 PENDING_PAIRS = 4_000_000
 #: Sorted phrases sent to Spark at once.
 RUN_ROWS = 20_000
+#: Bytes of text cut into words at once; a longer text is cut alone.
+TEXT_BYTES = 1_000_000
 
 _ENDS, _CAPITALS = b".,;:!?\n\x0b\x0c\r", bytes(range(ord("A"), ord("Z") + 1))
-_SIMPLER = bytes.maketrans(_ENDS + _CAPITALS, b"\n" * len(_ENDS) + _CAPITALS.lower())
+_SIMPLER = bytes.maketrans(_ENDS + _CAPITALS, b"." * len(_ENDS) + _CAPITALS.lower())
 
 
-def pieces(text: bytes | None) -> list[list[bytes]]:
-    """The lower-cased words of each stretch of text between punctuation or line breaks."""
-    return [piece.split() for piece in (text or b"").translate(_SIMPLER).split(b"\n")]
+class Pieces:
+    """The lower-cased words of each stretch of text between punctuation or line breaks.
+
+    ``distinct`` holds each word once, and ``places`` has the place in it of
+    every word in the texts. Place 0 is a full stop, which parts two pieces.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        text = b".".join([b"", *texts, b""]).translate(_SIMPLER).replace(b".", b" . ").strip()
+        # Texts may hold bytes that are no UTF-8; words are cut at ASCII white space only.
+        words = pc.ascii_split_whitespace(pc.cast(pa.array([text], pa.large_binary()), pa.large_string(), safe=False))
+        coded = words.flatten().dictionary_encode()
+        self.distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        self.places = coded.indices.to_numpy()
+
+    def words(self) -> list[bytes]:
+        """All words in order, with a full stop between two pieces."""
+        return self.distinct[self.places].tolist()
+
+    def __iter__(self) -> Iterator[list[bytes]]:
+        words, ends = self.words(), np.flatnonzero(self.places == 0).tolist()
+        return (words[start + 1 : end] for start, end in zip(ends, ends[1:]) if end > start + 1)
+
+
+def pieces(text: bytes | None) -> Pieces:
+    """The pieces of a single text."""
+    return Pieces([text or b""])
 
 
 class WordNumbers(dict):
@@ -76,17 +102,20 @@ class PhraseTrie:
         self.depths = [1] * 256
         self.tables: dict[bytes, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
         #: Single words need no prefix.
-        self.words: Counter[bytes] = Counter()
+        self.words: dict[bytes, int] = defaultdict(int)
 
-    def add_words(self, words: Iterable[bytes]) -> None:
+    def add_words(self, found: Pieces) -> None:
         """Count single words."""
-        self.words.update(map(self.numbers.__getitem__, words))
+        counts = np.bincount(found.places, minlength=1).tolist()
+        for word, count in zip(found.distinct[1:], counts[1:]):
+            self.words[self.numbers[word]] += count
 
     def add(self, words: list[bytes], shortest: int, longest: int) -> None:
         """Count every phrase of ``shortest`` to ``longest`` words in a stretch of words."""
         numbers = [*map(self.numbers.__getitem__, words)]
         if shortest == 1:
-            self.words.update(numbers)
+            for number in numbers:
+                self.words[number] += 1
         packed, tables, depths = b"".join(numbers), self.tables, self.depths
         for size in range(4 * max(2, shortest), min(4 * longest, len(packed)) + 4, 4):
             for start in range(0, len(packed) - size + 4, 4):
@@ -132,23 +161,12 @@ class WordPairs:
 
     def __init__(self, lang: str):
         self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
-        self.hashes: dict[bytes, int] = {}
 
-    def hashed(self, words: list[bytes]) -> np.ndarray:
-        known, seed = self.hashes, self.seed
-        if len(known) > 1_000_000:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh64_intdigest(word, seed)
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-    def of(self, pieces: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """All words of a text, the hash of each word with the next one, and whether both are in one piece."""
-        words = [*chain.from_iterable(pieces)]
-        hashes = self.hashed(words)
-        together = np.ones(len(words) + 1, bool)  # at i: words i - 1 and i
-        together[np.cumsum([len(piece) for piece in pieces])] = False
-        return words, hashes[:-1] ^ hashes[1:] >> np.uint64(PAIR_SHIFT), together[1:-1]
+    def of(self, found: Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each word with the next one, and whether both are in one piece."""
+        distinct = np.fromiter((xxhash.xxh64_intdigest(word, self.seed) for word in found.distinct), np.uint64, len(found.distinct))
+        hashes, inside = distinct[found.places], found.places > 0
+        return hashes[:-1] ^ hashes[1:] >> np.uint64(PAIR_SHIFT), inside[:-1] & inside[1:]
 
 
 class FrequentPairs(WordPairs):
@@ -158,23 +176,29 @@ class FrequentPairs(WordPairs):
         super().__init__(lang)
         self.bits = np.frombuffer(bits, np.uint8)
 
-    def stretches(self, pieces: list[list[bytes]]) -> Iterator[list[bytes]]:
+    def stretches(self, found: Pieces) -> Iterator[list[bytes]]:
         """The stretches of two or more words of a piece in which every pair may be frequent."""
-        words, pairs, together = self.of(pieces)
-        if len(words) < 2:
-            return
+        pairs, together = self.of(found)
         bit = pairs % np.uint64(8 * len(self.bits))
-        frequent = np.zeros(len(words) + 1, np.int8)  # at i: whether words i - 1 and i are such a pair
+        frequent = np.zeros(len(pairs) + 2, np.int8)  # at i: whether words i - 1 and i are such a pair
         frequent[1:-1] = self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & together
-        edges = np.diff(frequent)
+        words, edges = found.words(), np.diff(frequent)
         for start, stop in zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist()):
             yield words[start : stop + 1]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, bytes | None]]]:
-    """(lang, text) of some rows at a time."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Pieces]]:
+    """(lang, pieces) of about ``TEXT_BYTES`` of text at a time."""
+    waiting, size = defaultdict(list), 0
     for part in slices(batches):
-        yield [*zip(part.column(0).to_pylist(), pc.cast(part.column(1), pa.binary()).to_pylist())]
+        for lang, text in zip(part.column(0).to_pylist(), pc.cast(part.column(1), pa.binary()).to_pylist()):
+            if text:
+                waiting[lang].append(text)
+                size += len(text)
+            if size >= TEXT_BYTES:
+                yield from ((lang, Pieces(texts)) for lang, texts in waiting.items())
+                waiting, size = defaultdict(list), 0
+    yield from ((lang, Pieces(texts)) for lang, texts in waiting.items())
 
 
 def count_pairs(docs: DataFrame) -> DataFrame:
@@ -182,7 +206,6 @@ def count_pairs(docs: DataFrame) -> DataFrame:
 
     @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs: dict[str, WordPairs] = {}
         waiting, size = [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -191,13 +214,10 @@ def count_pairs(docs: DataFrame) -> DataFrame:
                 part = slice(start, start + 100_000)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[part].view(np.int64)), pa.array(n[part])], ["pair", "n"])
 
-        for rows in _texts(batches):
-            for lang, text in rows:
-                if lang not in langs:
-                    langs[lang] = WordPairs(lang)
-                _, pairs, together = langs[lang].of(pieces(text))
-                waiting.append(pairs[together])
-                size += len(waiting[-1])
+        for lang, found in _pieces(batches):
+            pairs, together = WordPairs(lang).of(found)
+            waiting.append(pairs[together])
+            size += len(waiting[-1])
             if size >= PENDING_PAIRS:
                 yield from counted()
                 waiting, size = [], 0
@@ -213,22 +233,22 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, stretches: Calla
     """(lang, phrase, words, count): how often each phrase of ``shortest`` to ``longest`` words occurs.
 
     ``docs`` has lang and text. ``stretches`` gives for a language the function that
-    picks the stretches to count in from a text's pieces; without it, all pieces count.
+    picks the stretches to count in from the pieces of texts; without it, all pieces count.
     Single words always count in all pieces.
     """
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
         picks: dict[str, Callable] = {}
-        for rows in _texts(batches):
-            for lang, text in rows:
-                if lang not in picks:
-                    picks[lang] = stretches(lang) if stretches else iter
-                trie, found = tries[lang], pieces(text)
-                if shortest == 1:
-                    trie.add_words(chain.from_iterable(found))
-                for words in picks[lang](found):
-                    trie.add(words, max(2, shortest), longest)
+        for lang, found in _pieces(batches):
+            if lang not in picks:
+                picks[lang] = stretches(lang) if stretches else iter
+            trie = tries[lang]
+            if shortest == 1:
+                trie.add_words(found)
+            for words in picks[lang](found):
+                trie.add(words, max(2, shortest), longest)
             sizes = {lang: trie.settle() for lang, trie in tries.items()}
             while sum(sizes.values()) >= trie_phrases:
                 largest = max(sizes, key=sizes.get)

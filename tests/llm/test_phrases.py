@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from botlens.llm import phrases
@@ -79,6 +80,22 @@ def test_bursting_changes_no_count(rows, burst):
     assert len(got) == len(counts) and got == sorted(got, key=lambda row: row[1].encode().split(b" "))
 
 
+@pytest.mark.parametrize("at_once", [1, 300, 10**6])
+def test_texts_cut_together_keep_their_own_pieces(monkeypatch, at_once):
+    monkeypatch.setattr(phrases, "TEXT_BYTES", at_once)
+    # Made up for the test: white space and ends of pieces at the edges, no text, no words, no UTF-8.
+    texts = [b" New york", b"York. ", None, b"", b" . ,", b"new\tYork,\x1ctimes\x0btimes ", "É é\u00a0É".encode(), b"\xff A\xfe a"] * 20
+    langs = ["en", "de", "en", "fr", "fr", "en", "de", "de"] * 20
+    batch = pa.RecordBatch.from_arrays([pa.array(langs), pa.array(texts, pa.binary())], ["lang", "text"])
+    found = [*phrases._pieces(iter([batch]))]
+    assert len(found) == {1: 120, 300: len(found), 10**6: 3}[at_once]
+    expected = Counter()
+    for lang, text in zip(langs, texts):
+        lower = re.sub(b"[A-Z]", lambda m: m[0].lower(), text or b"")
+        expected.update((lang, *words) for words in map(bytes.split, re.split(rb"[.,;:!?\n\x0b\x0c\r]", lower)) if words)
+    assert Counter((lang, *words) for lang, cut in found for words in cut) == expected
+
+
 def test_runs_that_leave_early_are_merged(docs, rows):
     counts, _ = plain_counts([(lang, text) for lang, text in rows if lang], 2)
     got = phrases.count_phrases(docs.where("lang is not null"), 1, 2, trie_phrases=50).collect()
