@@ -16,6 +16,7 @@ same rows again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -294,10 +295,14 @@ def hourly_bot_share_watermarked(
     hours_path, late_path, times_path = f"{out_dir}/hourly_bot_share", f"{out_dir}/late_tweets", f"{out_dir}/request_times"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.agg(F.max("requested_at").alias("requested_at")), times_path, batch_id)
+        found = F.coalesce((F.col("http_status") == 200) & F.col("payload").isNotNull(), F.lit(False))
+        rows = batch.withColumns({"_found": found, "payload": F.when(found, F.col("payload"))})
+        # Payloads are read and parsed once; the few fields wait on disk for both of their uses.
+        parsed = lookups.parse_payloads(rows, keep=["requested_at", "_found"], fields=["lang", "screen_name", "created_at"])
+        parsed.persist(StorageLevel.DISK_ONLY)
+        _write_batch(parsed.agg(F.max("requested_at").alias("requested_at")), times_path, batch_id)
         latest = _written(spark, times_path, "requested_at timestamp").agg(F.max(F.unix_micros("requested_at"))).first()[0]
-        found = batch.where((F.col("http_status") == 200) & F.col("payload").isNotNull())
-        answers = lookups.parse_payloads(found, keep=["requested_at"], fields=["lang", "screen_name", "created_at"])
+        answers = parsed.where("_found")
         # Answers that do not count have no created_at, but still come first.
         answers = answers.withColumn("name_key", name_key("screen_name")).join(scored, "name_key", "left").select(
             "tweet_id",
@@ -306,9 +311,10 @@ def hourly_bot_share_watermarked(
             F.coalesce(counted & is_bot("english_score", threshold), F.lit(False)).alias("is_bot"),
         )
         earliest = -F.unix_micros("requested_at")
+        changes = _record_answers(spark, answers, earliest, f"{out_dir}/first_answers", _FIRST_ANSWERS, batch_id)
+        parsed.unpersist()
         tweets = (
-            _record_answers(spark, answers, earliest, f"{out_dir}/first_answers", _FIRST_ANSWERS, batch_id)
-            .where(F.col("created_at").isNotNull())
+            changes.where(F.col("created_at").isNotNull())
             .withColumn("hour_start", F.date_trunc("hour", "created_at"))
             .withColumn("_late", F.col("requested_at") >= closes_at)
         )

@@ -92,6 +92,27 @@ def test_watermarked_hourly_share_counts_each_tweet_once(spark, folder, days):
     assert streams.read_late_tweets(spark, out).count() == sum(r.late_tweets for r in hourly.collect()) > 0
 
 
+def test_hourly_share_reads_each_lookup_once(spark):
+    import datetime as dt
+
+    landing, out, ck = _dirs()
+    # Made-up lookups: only answers with status 200 and a payload hold a tweet; the last request of all closes its hour.
+    payload = '{"created_at": "Tue Mar 31 07:08:09 +0000 2020", "full_text": "hi", "lang": "en", "user": {"id": 7, "screen_name": "Bot_7"}}'
+    rows = [
+        ("1", dt.datetime(2020, 6, 3), 200, payload),
+        ("1", dt.datetime(2020, 6, 2), 404, payload),
+        ("2", dt.datetime(2020, 6, 1), None, payload),
+        ("3", dt.datetime(2020, 6, 1), 200, None),
+        ("4", dt.datetime(2021, 6, 1), 429, None),
+    ]
+    spark.createDataFrame(rows, "tweet_id string, requested_at timestamp, http_status int, payload string").coalesce(1).write.parquet(landing)
+    scores = spark.createDataFrame([("bot_7", 0.9)], "name_key string, english_score double")
+    query = streams.hourly_bot_share_watermarked(spark, landing, scores, out, ck)
+    query.awaitTermination()
+    assert [tuple(r) for r in streams.read_hourly_bot_share(spark, out).collect()] == [(dt.datetime(2020, 3, 31, 7), 1, 1, 100.0, 0, True)]
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(rows)
+
+
 def test_later_found_answer_replaces_earlier_one_across_batches(spark):
     import datetime as dt
 
